@@ -82,3 +82,49 @@ def version_texts(page_texts: DataFrame, runs: DataFrame, pdf_style: str = "revi
     pdf = assemble_pages(page_texts, (pdf_style,)).select("version_id", "text", F.lit("pdf").alias("kind"))
     word = accepted_text(runs).select("version_id", "text", F.lit("word").alias("kind"))
     return pdf.unionByName(word)
+
+
+def document_outline(page_texts: DataFrame, runs: DataFrame, max_lines: int = 30, title_chars: int = 100) -> DataFrame:
+    """Flat outline per version: page nodes for PDFs over five pages, the first non-blank
+    lines of Word documents (cut to ``title_chars``)."""
+    pages = distinct_pages(page_texts).select("document_id", "version_id", "page")
+    counts = pages.groupBy("version_id").agg(F.count(F.lit(1)).alias("_n"))
+    pdf = pages.join(counts.where(F.col("_n") > 5), "version_id").select(
+        "document_id", "version_id", F.concat(F.lit("page-"), F.col("page").cast("string")).alias("node_id"),
+        F.concat(F.lit("Page "), F.col("page").cast("string")).alias("title"), F.lit(1).alias("level"),
+        F.col("page").alias("page_number"),
+    )
+    lines = F.filter(F.split(F.col("text"), "\n"), lambda l: ws_trim(l) != F.lit(""))
+    word = accepted_text(runs).select("document_id", "version_id", F.posexplode(F.slice(lines, 1, max_lines)).alias("i", "line"))
+    word = word.select(
+        "document_id", "version_id", F.concat(F.lit("h1-"), F.col("i").cast("string")).alias("node_id"),
+        F.substring("line", 1, title_chars).alias("title"), F.lit(1).alias("level"),
+        F.lit(None).cast("int").alias("page_number"),
+    )
+    return pdf.unionByName(word)
+
+
+_HEADING_MARK = "\ue000"  # a private-use character, never present in page text
+
+
+def html_to_markdown_col(html) -> F.Column:
+    """Light Markdown from HTML with a fixed sequence of rewrites (tag names in any case,
+    element bodies shortest-first and within one line): headings, strong, list items,
+    paragraphs, other tags removed, four entities decoded, newline runs capped, trimmed."""
+    s = html
+    # Headings in one left-to-right pass; the level is kept as a marker, then expanded.
+    s = F.regexp_replace(s, r"(?i)<h([1-6])[^>]*>(.*?)</h\1>", _HEADING_MARK + "$1" + _HEADING_MARK + " $2\n\n")
+    for level in range(1, 7):
+        s = F.regexp_replace(s, _HEADING_MARK + str(level) + _HEADING_MARK, "#" * level)
+    s = F.regexp_replace(s, r"(?i)<strong[^>]*>(.*?)</strong>", "**$1**")
+    s = F.regexp_replace(s, r"(?i)<li[^>]*>(.*?)</li>", "- $1\n")
+    s = F.regexp_replace(s, r"(?i)<p[^>]*>(.*?)</p>", "$1\n\n")
+    s = F.regexp_replace(s, r"<[^>]+>", "")
+    for entity, ch in (("&nbsp;", " "), ("&amp;", "&"), ("&lt;", "<"), ("&gt;", ">")):
+        s = F.replace(s, F.lit(entity), F.lit(ch))
+    s = F.regexp_replace(s, r"\n{3,}", "\n\n")
+    return ws_trim(s)
+
+
+def html_to_markdown(pages: DataFrame) -> DataFrame:
+    return pages.select("page_id", "url", html_to_markdown_col(F.col("html")).alias("markdown"))
