@@ -162,3 +162,207 @@ def recent_items(projects, profiles, messages, limit: int = 20) -> DataFrame:
         "user_id", F.lit("chat").alias("kind"), F.col("rank").cast("int"), F.col("chat_id").alias("item_id"),
         F.col("chat_created_at").alias("at"))
     return proj.unionByName(ch)
+
+
+# ------------------------------------------------------------------ changes to the catalog
+
+def _trim200(c) -> F.Column:
+    return F.substring(ws_trim(c), 1, 200)
+
+
+def counted_max_version(versions: DataFrame) -> DataFrame:
+    """Highest version number among counted sources (upload, user_upload, assistant_edit)."""
+    return versions.where(F.col("source").isin(*COUNTED_SOURCES)).groupBy("document_id").agg(
+        F.max("version_number").alias("_hi"))
+
+
+def append_versions(catalog: DataFrame, versions: DataFrame, uploads: DataFrame) -> DataFrame:
+    """New uploaded versions (document_id, file_name, display_name): the extension must match
+    the document's type; numbered after the highest counted version; optional rename."""
+    u = uploads.join(catalog.select("document_id", "filename", "file_type"), "document_id").join(
+        counted_max_version(versions), "document_id", "left")
+    suffix = F.lower(F.when(F.instr("file_name", ".") > 0, F.substring_index("file_name", ".", -1)).otherwise(F.lit("")))
+    rejected = F.col("file_type").isNotNull() & (suffix != "") & (suffix != F.col("file_type"))
+    given = F.when(~is_blank(F.col("display_name")), _trim200(F.col("display_name")))
+    up_ext = F.when(suffix != "", F.concat(F.lit("."), F.substring_index("file_name", ".", -1)))
+    _, old_ext = split_extension("filename")
+    ext = F.coalesce(up_ext, F.when(old_ext != "", old_ext))
+    renamed = F.when(given.isNotNull(), F.when(has_short_extension(given), given).otherwise(F.concat(given, F.coalesce(ext, F.lit("")))))
+    ok = ~rejected
+    return u.select(
+        "document_id", ok.alias("accepted"),
+        F.when(ok, F.coalesce("_hi", F.lit(1)) + 1).cast("int").alias("version_number"),
+        F.when(ok, F.lit("user_upload")).alias("source"),
+        F.when(ok, F.coalesce(given, F.col("file_name"))).alias("version_display_name"),
+        F.when(ok, renamed).alias("new_filename"),
+    )
+
+
+_FINAL_SEGMENT = r"(\.[^./\\]*)$"
+
+
+def replicate_documents(catalog: DataFrame, versions: DataFrame, requests: DataFrame) -> DataFrame:
+    """Copies (1 to 20) of each requested document's active version, named with ' (copy)'
+    or ' (n)' suffixes; every copy is a new document at version 1."""
+    r = requests.where((F.col("count") >= 1) & (F.col("count") <= 20)).join(
+        catalog.select("document_id", "filename", "current_version_id"), "document_id")
+    ext = F.regexp_extract("filename", _FINAL_SEGMENT, 1)
+    base = F.coalesce(F.col("name"), F.col("filename"))
+    stem = F.regexp_replace(base, _FINAL_SEGMENT, "")
+    r = r.select(F.col("document_id").alias("source_document_id"), "count", "name", stem.alias("stem"), ext.alias("ext"),
+                 F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy_no"))
+    suffix = (F.when(F.col("count") > 1, F.concat(F.lit(" ("), F.col("copy_no").cast("string"), F.lit(")")))
+              .when(F.col("name").isNull(), F.lit(" (copy)")).otherwise(F.lit("")))
+    return r.select("source_document_id", F.col("copy_no").cast("int"), F.concat("stem", suffix, "ext").alias("filename"),
+                    F.lit(1).alias("version_number"))
+
+
+def assign_to_project(catalog: DataFrame, versions: DataFrame, requests: DataFrame) -> DataFrame:
+    """Assign documents (document_id, target_project_id): noop when already there, moved when
+    standalone, else an independent copy of the current version keeping its number."""
+    v = versions.select(F.col("version_id").alias("_vid"), F.col("document_id").alias("_vdoc"),
+                        F.col("version_number").alias("_vn"))
+    c = catalog.select("document_id", "project_id", "current_version_id")
+    j = requests.join(c, "document_id").join(
+        v, (F.col("current_version_id") == F.col("_vid")) & (F.col("document_id") == F.col("_vdoc")), "left")
+    outcome = (F.when(F.col("project_id") == F.col("target_project_id"), "noop")
+               .when(F.col("project_id").isNull(), "moved").otherwise("copied"))
+    return j.select("document_id", "target_project_id", outcome.alias("outcome"),
+                    F.when(outcome == "copied", F.col("_vn")).cast("int").alias("copied_version_number"))
+
+
+def rename_documents(catalog: DataFrame, versions: DataFrame, renames: DataFrame) -> DataFrame:
+    """Renames (document_id, new_name): trimmed and cut to 200, the old extension kept when
+    none is given; the current version's display name follows."""
+    j = renames.join(catalog.select("document_id", "filename", "current_version_id"), "document_id")
+    v = versions.select(F.col("version_id").alias("_vid"), F.col("document_id").alias("_vdoc"))
+    j = j.join(v, (F.col("current_version_id") == F.col("_vid")) & (F.col("document_id") == F.col("_vdoc")), "left")
+    name = _trim200(F.coalesce("new_name", F.lit("")))
+    old_ext = F.regexp_extract("filename", r"(\.[A-Za-z0-9]{1,6})$", 1)
+    final = F.when(F.regexp_like(name, F.lit(r"\.[A-Za-z0-9]{1,6}$")), name).otherwise(F.concat(name, old_ext))
+    ok = name != ""
+    return j.select("document_id", ok.alias("accepted"), F.when(ok, final).alias("new_filename"),
+                    F.when(ok, F.col("_vid")).alias("synced_version_id"))
+
+
+def folder_chains(folders: DataFrame) -> DataFrame:
+    """(folder_id, ancestor_id) for every folder and each folder on its walk to the top
+    (itself included), with the same stopping rules as folder_paths."""
+    f = folders.select("folder_id", "project_id", "parent_folder_id")
+    parents = f.select(F.col("folder_id").alias("_pid"), F.col("project_id").alias("_pproj"),
+                       F.col("parent_folder_id").alias("_pparent"))
+    state = f.select("folder_id", "project_id", F.array("folder_id").alias("visited"), F.col("parent_folder_id").alias("next_id"))
+    finished = []
+    while True:
+        j = state.join(parents, (F.col("next_id") == F.col("_pid")) & (F.col("project_id") == F.col("_pproj")), "left")
+        stop = F.col("_pid").isNull() | F.array_contains("visited", F.col("_pid"))
+        finished.append(j.where(stop).select("folder_id", "visited"))
+        state = cut_lineage(j.where(~stop).select("folder_id", "project_id", F.concat("visited", F.array("_pid")).alias("visited"),
+                                                  F.col("_pparent").alias("next_id")))
+        if state.isEmpty():
+            break
+    out = finished[0]
+    for part in finished[1:]:
+        out = out.unionByName(part)
+    return out.select("folder_id", F.explode("visited").alias("ancestor_id"))
+
+
+def move_items(folders: DataFrame, catalog: DataFrame, moves: DataFrame) -> DataFrame:
+    """Validate moves (item_kind 'folder' or 'document', item_id, target_folder_id): the
+    target must be in the item's project; a folder cannot move into itself or its subtree.
+    A null target is the project root."""
+    fproj = folders.select(F.col("folder_id").alias("target_folder_id"), F.col("project_id").alias("_tproj"))
+    items = (moves.where(F.col("item_kind") == "folder").join(
+        folders.select(F.col("folder_id").alias("item_id"), F.col("project_id").alias("_proj")), "item_id", "left")
+        .unionByName(moves.where(F.col("item_kind") == "document").join(
+            catalog.select(F.col("document_id").alias("item_id"), F.col("project_id").alias("_proj")), "item_id", "left")))
+    chains = folder_chains(folders).select(F.col("folder_id").alias("target_folder_id"), F.col("ancestor_id").alias("item_id"),
+                                           F.lit(True).alias("_under"))
+    j = items.join(fproj, "target_folder_id", "left").join(chains, ["target_folder_id", "item_id"], "left")
+    other = F.col("target_folder_id").isNotNull() & ~F.coalesce(F.col("_tproj") == F.col("_proj"), F.lit(False))
+    cycle = (F.col("item_kind") == "folder") & F.col("_under").isNotNull()
+    reason = F.when(cycle, "cycle").when(other, "other_project")
+    return j.select("item_kind", "item_id", "target_folder_id", reason.isNull().alias("accepted"), reason.alias("reason"))
+
+
+def apply_project_moves(folders: DataFrame, catalog: DataFrame, results: DataFrame):
+    """The folder and catalog tables with accepted moves applied."""
+    acc = results.where("accepted")
+    fm = acc.where(F.col("item_kind") == "folder").select(F.col("item_id").alias("folder_id"), F.col("target_folder_id").alias("_t"), F.lit(True).alias("_m"))
+    dm = acc.where(F.col("item_kind") == "document").select(F.col("item_id").alias("document_id"), F.col("target_folder_id").alias("_t"), F.lit(True).alias("_m"))
+    nf = folders.join(fm, "folder_id", "left").withColumn("parent_folder_id", F.when(F.col("_m").isNotNull(), F.col("_t")).otherwise(F.col("parent_folder_id"))).drop("_t", "_m")
+    nc = catalog.join(dm, "document_id", "left").withColumn("folder_id", F.when(F.col("_m").isNotNull(), F.col("_t")).otherwise(F.col("folder_id"))).drop("_t", "_m")
+    return nf.select(*folders.columns), nc.select(*catalog.columns)
+
+
+CASCADE_TABLES = ["projects", "folders", "doc_catalog", "doc_versions", "page_texts", "doc_runs", "edit_requests",
+                  "reviews", "review_cells", "grid_replies", "chat_messages"]
+
+
+def cascade_delete(tables: dict[str, DataFrame], deleted_projects: DataFrame):
+    """Delete projects and everything beneath them.
+
+    Returns (summary, remaining, purge): per table the removed and remaining row counts;
+    every table without the removed rows (documents filed in a removed folder but outside
+    the projects lose only their folder); and the storage paths of removed versions."""
+    gone = deleted_projects.select("project_id").distinct()
+    t = tables
+    rm_docs = t["doc_catalog"].join(gone, "project_id", "left_semi").select("document_id").distinct()
+    rm_reviews = t["reviews"].join(gone, "project_id", "left_semi").select("review_id").distinct()
+    rm_folders = t["folders"].join(gone, "project_id", "left_semi").select("folder_id").distinct()
+    gone_chat = gone.select(F.col("project_id").alias("chat_project_id"))
+    remaining = {
+        "projects": t["projects"].join(gone, "project_id", "left_anti"),
+        "folders": t["folders"].join(gone, "project_id", "left_anti"),
+        "doc_catalog": t["doc_catalog"].join(gone, "project_id", "left_anti")
+        .join(rm_folders.withColumn("_rf", F.lit(True)), "folder_id", "left")
+        .withColumn("folder_id", F.when(F.col("_rf").isNotNull(), F.lit(None).cast("long")).otherwise(F.col("folder_id")))
+        .drop("_rf").select(*t["doc_catalog"].columns),
+        "doc_versions": t["doc_versions"].join(rm_docs, "document_id", "left_anti"),
+        "page_texts": t["page_texts"].join(rm_docs, "document_id", "left_anti"),
+        "doc_runs": t["doc_runs"].join(rm_docs, "document_id", "left_anti"),
+        "edit_requests": t["edit_requests"].join(rm_docs, "document_id", "left_anti"),
+        "reviews": t["reviews"].join(gone, "project_id", "left_anti"),
+        "review_cells": t["review_cells"].join(rm_docs, "document_id", "left_anti").join(rm_reviews, "review_id", "left_anti"),
+        "grid_replies": t["grid_replies"].join(rm_reviews, "review_id", "left_anti"),
+        "chat_messages": t["chat_messages"].join(gone_chat, "chat_project_id", "left_anti"),
+    }
+    rows = None
+    for name in CASCADE_TABLES:
+        before = t[name].agg(F.count(F.lit(1)).alias("_b"))
+        after = remaining[name].agg(F.count(F.lit(1)).alias("_a"))
+        row = before.crossJoin(after).select(F.lit(name).alias("table_name"), (F.col("_b") - F.col("_a")).alias("removed"),
+                                             F.col("_a").alias("remaining"))
+        rows = row if rows is None else rows.unionByName(row)
+    purge = t["doc_versions"].join(rm_docs, "document_id", "left_semi").select("document_id", "version_id", "storage_path",
+                                                                                "pdf_storage_path")
+    return rows, remaining, purge
+
+
+def apply_changes(projects: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge changes (project_id, op, requested_by, name, owner_id, cm_number, shared_with,
+    at) into projects: 'update' sets the name (owner only), 'delete' removes the row (owner
+    only, else refused), 'insert' adds a row whose key is new.  Changes to missing keys are
+    ignored, so applying a batch twice gives the same table.
+
+    Returns (merged table, refused changes)."""
+    cols = ["project_id", "owner_id", "name", "cm_number", "shared_with", "updated_at"]
+    p = projects.select(*cols)
+    ch = changes.select(F.col("project_id"), "op", "requested_by", F.col("name").alias("_n"), F.col("owner_id").alias("_o"),
+                        F.col("cm_number").alias("_cm"), F.col("shared_with").alias("_sw"), F.col("at").alias("_at"))
+    j = p.withColumn("_exists", F.lit(True)).join(ch, "project_id", "full")
+    exists = F.coalesce("_exists", F.lit(False))
+    owner_ok = F.col("requested_by") == F.col("owner_id")
+    is_update = exists & (F.col("op") == "update") & owner_ok
+    is_delete = exists & (F.col("op") == "delete") & owner_ok
+    is_insert = ~exists & (F.col("op") == "insert")
+    merged = j.where((exists & ~F.coalesce(is_delete, F.lit(False))) | F.coalesce(is_insert, F.lit(False))).select(
+        "project_id",
+        F.when(is_insert, F.col("_o")).otherwise(F.col("owner_id")).alias("owner_id"),
+        F.when(is_insert | is_update, F.col("_n")).otherwise(F.col("name")).alias("name"),
+        F.when(is_insert, F.col("_cm")).otherwise(F.col("cm_number")).alias("cm_number"),
+        F.when(is_insert, F.col("_sw")).otherwise(F.col("shared_with")).alias("shared_with"),
+        F.when(is_insert | is_update, F.col("_at")).otherwise(F.col("updated_at")).alias("updated_at"),
+    )
+    refused = j.where(exists & (F.col("op") == "delete") & ~owner_ok).select("project_id", "op", "requested_by")
+    return merged, refused

@@ -404,20 +404,30 @@ def regenerate_cells(replies: DataFrame) -> DataFrame:
                          reasoning.alias("reasoning"))
 
 
-def edit_columns(reviews: DataFrame) -> DataFrame:
-    """Apply the standard batch of column edits to every review: remove the lowest index,
-    mark the highest remaining as revised, append a 'Notes' column after the highest index."""
-    cols = review_columns(reviews)
-    lowest = cols.groupBy("review_id").agg(F.min("column_index").alias("_lo"))
-    remaining = cols.join(lowest, "review_id").where(F.col("column_index") != F.col("_lo")).drop("_lo")
-    highest = remaining.groupBy("review_id").agg(F.max("column_index").alias("_hi"))
-    revised = remaining.join(highest, "review_id").select(
-        "review_id", "column_index",
-        F.when(F.col("column_index") == F.col("_hi"), F.concat(F.col("name"), F.lit(" (revised)"))).otherwise(F.col("name")).alias("name"),
-        "prompt", "format",
-    )
-    appended = reviews.select("review_id").join(highest, "review_id", "left").select(
-        "review_id", F.coalesce(F.col("_hi") + 1, F.lit(0)).cast("int").alias("column_index"),
-        F.lit("Notes").alias("name"), F.lit("Add notes.").alias("prompt"), F.lit("text").alias("format"),
-    )
-    return revised.unionByName(appended)
+def edit_columns(reviews: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply column edits (review_id, seq, op, column_index, name, prompt, format, tags) in
+    seq order: 'remove' drops an index, 'replace' overwrites the given fields of an index
+    (nulls keep the old value), 'append' adds a column at the highest index + 1 (0 when the
+    list is empty).  Indexes are never renumbered.  One row per resulting column."""
+    col_t = "struct<index:int,name:string,prompt:string,format:string,tags:array<string>>"
+    ops = changes.groupBy("review_id").agg(F.array_sort(F.collect_list(F.struct(
+        "seq", "op", "column_index", "name", "prompt", "format", "tags"))).alias("_ops"))
+    j = reviews.select("review_id", F.coalesce("columns_config", F.array().cast(f"array<{col_t}>")).alias("_cols")).join(
+        ops, "review_id", "left")
+
+    def step(cols, o):
+        removed = F.filter(cols, lambda c: c["index"] != o["column_index"])
+        replaced = F.transform(cols, lambda c: F.when(c["index"] == o["column_index"], F.struct(
+            c["index"].alias("index"), F.coalesce(o["name"], c["name"]).alias("name"),
+            F.coalesce(o["prompt"], c["prompt"]).alias("prompt"), F.coalesce(o["format"], c["format"]).alias("format"),
+            F.coalesce(o["tags"], c["tags"]).alias("tags"))).otherwise(c))
+        nxt = F.coalesce(F.array_max(F.transform(cols, lambda c: c["index"])) + 1, F.lit(0))
+        appended = F.concat(cols, F.array(F.struct(nxt.alias("index"), o["name"].alias("name"), o["prompt"].alias("prompt"),
+                                                   o["format"].alias("format"), o["tags"].alias("tags"))))
+        return F.when(o["op"] == "remove", removed).when(o["op"] == "replace", replaced).when(
+            o["op"] == "append", appended).otherwise(cols)
+
+    result = F.aggregate(F.coalesce("_ops", F.array().cast(ops.schema["_ops"].dataType.simpleString())), F.col("_cols"), step)
+    return j.select("review_id", F.explode(result).alias("c")).select(
+        "review_id", F.col("c.index").alias("column_index"), F.col("c.name").alias("name"),
+        F.col("c.prompt").alias("prompt"), F.col("c.format").alias("format"))
