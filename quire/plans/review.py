@@ -67,3 +67,12 @@ def read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def regenerate_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return grid.regenerate_cells(t.grid_replies)
+
+
+def extract_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every pending extraction request with the rule backend."""
+    from quire.operators import extraction
+
+    t = Tables(spark, data_dir)
+    reqs = grid.build_requests(t.reviews, t.review_cells, t.doc_catalog, t.projects, t.profiles, t.page_texts, t.doc_runs)
+    return extraction.rule_responses(reqs, t.reviews)
