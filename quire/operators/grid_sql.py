@@ -6,9 +6,10 @@ from quire.operators.access_sql import REVIEW_ACCESS_CTE
 
 _LINE = sql_trim("line")
 
-FILL_REVIEW_GRID_SQL = f"""
+PENDING_CTES = f"""
 WITH cur AS ({CURRENT_CELLS_SQL}),
-cols AS (SELECT review_id, c.index AS column_index FROM (SELECT review_id, unnest(columns_config) AS c FROM reviews)),
+cols AS (SELECT review_id, c.index AS column_index, c.format AS format
+         FROM (SELECT review_id, unnest(columns_config) AS c FROM reviews)),
 pa AS ({PROJECT_ACCESS_CTE}),
 cell_docs AS (SELECT DISTINCT c.review_id, c.document_id, r.owner_id FROM review_cells c JOIN reviews r USING (review_id)),
 readable AS (
@@ -20,10 +21,13 @@ whole AS (
   WHERE NOT EXISTS (SELECT 1 FROM review_cells c WHERE c.review_id = r.review_id)),
 docs AS (SELECT * FROM readable UNION SELECT * FROM whole),
 pending AS (
-  SELECT d.review_id, d.document_id, c.column_index
+  SELECT d.review_id, d.document_id, c.column_index, c.format
   FROM docs d JOIN cols c USING (review_id)
   LEFT JOIN cur ON cur.review_id = d.review_id AND cur.document_id = d.document_id AND cur.column_index = c.column_index
-  WHERE NOT coalesce(cur.status = 'done' AND cur.content IS NOT NULL AND cur.content <> '', false)),
+  WHERE NOT coalesce(cur.status = 'done' AND cur.content IS NOT NULL AND cur.content <> '', false))
+"""
+
+FILL_REVIEW_GRID_SQL = PENDING_CTES + f""",
 reply AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY review_id, document_id ORDER BY received_at DESC, reply_id DESC) AS rn
@@ -233,3 +237,23 @@ SELECT review_id, document_id, column_index,
   CASE WHEN ok THEN coalesce(json_extract_string(body, '$.reasoning'), '') WHEN raw_trim <> '' THEN '' END AS reasoning
 FROM p
 """
+
+
+def _build_requests_sql() -> str:
+    from quire.operators.documents_sql import ACCEPTED_TEXT_CTE, ASSEMBLE_PAGES_CTE
+
+    return PENDING_CTES + f""",
+pdf AS (SELECT version_id, text FROM ({ASSEMBLE_PAGES_CTE}) WHERE style = 'review'),
+word AS (SELECT version_id, text FROM ({ACCEPTED_TEXT_CTE})),
+txt AS (SELECT version_id, arg_min(text, k) AS text FROM (SELECT version_id, text, 0 AS k FROM pdf
+                                                          UNION ALL SELECT version_id, text, 1 FROM word) GROUP BY ALL),
+req AS (SELECT review_id, document_id, list(column_index ORDER BY column_index) AS columns,
+               list(format ORDER BY column_index) AS formats FROM pending GROUP BY ALL),
+full_text AS (SELECT r.*, coalesce(t.text, '') AS t FROM req r JOIN doc_catalog d USING (document_id)
+              LEFT JOIN txt t ON t.version_id = d.current_version_id)
+SELECT review_id, document_id, columns, formats, length(t)::INTEGER AS full_chars, length(t) > 120000 AS truncated,
+       left(t, 120000) AS text FROM full_text
+"""
+
+
+BUILD_REQUESTS_SQL = _build_requests_sql()
