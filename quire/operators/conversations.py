@@ -277,8 +277,9 @@ def prior_activity(messages: DataFrame, context: DataFrame) -> DataFrame:
     latest = messages.where(F.col("role") == "assistant").groupBy("chat_id").agg(
         F.max(F.struct("created_at", "message_id")).alias("_m")).select("chat_id", F.col("_m.message_id").alias("message_id"))
     ev = assistant_events(messages).join(latest, ["chat_id", "message_id"], "left_semi").where(F.col("e.type").isin(*ACTIVITY_TYPES))
-    labels = context.groupBy("chat_id", "document_id").agg(F.min_by("label", _label_no("label")).alias("label"))
-    j = ev.join(labels, (ev.chat_id == labels.chat_id) & (F.col("e.document_id") == labels.document_id), "left").drop(labels.chat_id)
+    labels = context.groupBy(F.col("chat_id").alias("_lc"), F.col("document_id").alias("_ld")).agg(
+        F.min_by("label", _label_no("label")).alias("label"))
+    j = ev.join(labels, (F.col("chat_id") == F.col("_lc")) & (F.col("e.document_id") == F.col("_ld")), "left")
     t = F.col("e.type")
     return j.select(
         "chat_id", "message_id", F.col("event_pos").cast("int"), t.alias("type"), "label", F.col("e.filename").alias("filename"),

@@ -170,3 +170,83 @@ SELECT user_id, document_id,
   CASE WHEN known AND coalesce(can, false) AND has_text THEN text END AS text
 FROM j
 """
+
+_LABELS = f"SELECT *, CAST(regexp_extract(label, '^doc-(\\d+)$', 1) AS BIGINT) AS n FROM ({DOCUMENT_CONTEXT_CTE})"
+
+RESOLVE_HANDLES_SQL = f"""
+WITH lab AS ({_LABELS}),
+ev AS (SELECT chat_id, unnest(events) AS e FROM chat_messages WHERE role = 'assistant'),
+h AS (SELECT DISTINCT chat_id, handle FROM (
+        SELECT chat_id, 'doc-0' AS handle FROM chat_messages
+        UNION ALL SELECT chat_id, e.filename FROM ev WHERE e.type = 'doc_read'
+        UNION ALL SELECT chat_id, CAST(e.document_id AS VARCHAR) FROM ev WHERE e.type = 'doc_find')
+      WHERE handle IS NOT NULL),
+by_name AS (SELECT chat_id, filename, arg_min(label, n) AS label FROM lab GROUP BY ALL),
+by_id AS (SELECT chat_id, CAST(document_id AS VARCHAR) AS d, arg_min(label, n) AS label FROM lab GROUP BY ALL)
+SELECT h.chat_id, h.handle, coalesce(l1.label, l2.label, l3.label) AS label,
+  CASE WHEN l1.label IS NOT NULL THEN 'label' WHEN l2.label IS NOT NULL THEN 'filename'
+       WHEN l3.label IS NOT NULL THEN 'document_id' END AS matched_by
+FROM h LEFT JOIN lab l1 ON l1.chat_id = h.chat_id AND l1.label = h.handle
+LEFT JOIN by_name l2 ON l2.chat_id = h.chat_id AND l2.filename = h.handle
+LEFT JOIN by_id l3 ON l3.chat_id = h.chat_id AND l3.d = h.handle
+"""
+
+PRIOR_ACTIVITY_SQL = f"""
+WITH lab AS ({_LABELS}),
+bydoc AS (SELECT chat_id, document_id, arg_min(label, n) AS label FROM lab GROUP BY ALL),
+lm AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY chat_id ORDER BY created_at DESC, message_id DESC) AS rn
+                      FROM chat_messages WHERE role = 'assistant') WHERE rn = 1),
+ev AS (SELECT chat_id, message_id, unnest(events) AS e, generate_subscripts(events, 1) - 1 AS event_pos FROM lm)
+SELECT ev.chat_id, ev.message_id, ev.event_pos::INTEGER AS event_pos, e.type AS type, b.label, e.filename AS filename,
+  CASE WHEN e.type = 'doc_replicated' THEN e.count END AS "count",
+  CASE WHEN e.type = 'workflow_applied' THEN e.workflow_id END AS workflow_id,
+  CASE WHEN e.type = 'workflow_applied' THEN e.title END AS title,
+  CASE WHEN e.type IN ('doc_created', 'doc_edited') THEN e.version_number END AS version_number
+FROM ev LEFT JOIN bydoc b ON b.chat_id = ev.chat_id AND b.document_id = e.document_id
+WHERE e.type IN ('doc_read', 'doc_created', 'doc_edited', 'doc_replicated', 'workflow_applied')
+"""
+
+RESOLVE_ANNOTATIONS_SQL = f"""
+WITH pc AS ({PARSE_CITATIONS_SQL}),
+ctx AS ({DOCUMENT_CONTEXT_CTE}),
+c AS (SELECT pc.message_id, 0 AS k, pc.ordinal AS o, 'citation' AS kind, pc.doc_label, x.document_id, x.version_id,
+             coalesce(x.filename, pc.doc_label) AS filename, NULL::BIGINT AS edit_request_id, NULL::VARCHAR AS status
+      FROM pc JOIN chat_messages m USING (message_id) LEFT JOIN ctx x ON x.chat_id = m.chat_id AND x.label = pc.doc_label),
+a AS (SELECT message_id, unnest(annotations) AS a, generate_subscripts(annotations, 1) AS i FROM chat_messages),
+e AS (SELECT a.message_id, 1 AS k, a.i AS o, 'edit' AS kind, a.a.doc_label, a.a.document_id, a.a.version_id, d.filename,
+             a.a.edit_request_id, a.a.status
+      FROM a LEFT JOIN doc_catalog d ON d.document_id = a.a.document_id WHERE a.a.kind = 'edit')
+SELECT message_id, (row_number() OVER (PARTITION BY message_id ORDER BY k, o) - 1)::INTEGER AS ordinal, kind, doc_label,
+       document_id, version_id, filename, edit_request_id, status
+FROM (SELECT * FROM c UNION ALL SELECT * FROM e)
+"""
+
+
+def _grid_citations_sql() -> str:
+    from quire.operators.grid_sql import ROW_DOCUMENTS_CTE
+
+    return f"""
+WITH ans AS (SELECT message_id, chat_review_id AS review_id, {ANSWER} AS answer FROM chat_messages
+             WHERE role = 'assistant' AND chat_review_id IS NOT NULL),
+blk AS (SELECT message_id, review_id, regexp_extract(answer, '{_BLOCK}', 1) AS b FROM ans WHERE regexp_matches(answer, '{_BLOCK}')),
+arr AS (SELECT message_id, review_id, json_extract(b, '$[*]') AS items FROM blk WHERE left(b, 1) = '[' AND json_valid(b)),
+el AS (SELECT message_id, review_id, unnest(items) AS e, generate_subscripts(items, 1) AS i FROM arr),
+k AS (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY i) - 1 AS ordinal,
+             trunc(CAST(json_extract(e, '$.col_index') AS DOUBLE))::INTEGER AS col_index,
+             trunc(CAST(json_extract(e, '$.row_index') AS DOUBLE))::INTEGER AS row_index
+      FROM el WHERE json_type(e, '$.col_index') IN {_NUM} AND json_type(e, '$.row_index') IN {_NUM}),
+docs AS (SELECT d.review_id, c.filename, row_number() OVER (PARTITION BY d.review_id ORDER BY c.created_at, d.document_id) - 1 AS pos
+         FROM ({ROW_DOCUMENTS_CTE}) d JOIN doc_catalog c USING (document_id))
+SELECT k.message_id, k.ordinal::INTEGER AS ordinal,
+  CASE WHEN json_type(e, '$.ref') IN {_NUM} THEN trunc(CAST(json_extract(e, '$.ref') AS DOUBLE))::INTEGER END AS ref,
+  k.col_index, k.row_index,
+  coalesce(CASE WHEN k.col_index >= 0 AND k.col_index < len(r.columns_config) THEN r.columns_config[k.col_index + 1].name END,
+           'Col ' || k.col_index) AS col_name,
+  coalesce(d.filename, 'Row ' || k.row_index) AS doc_name,
+  CASE WHEN json_type(e, '$.quote') = 'VARCHAR' THEN json_extract_string(e, '$.quote') END AS quote
+FROM k LEFT JOIN reviews r ON r.review_id = k.review_id
+LEFT JOIN docs d ON d.review_id = k.review_id AND d.pos = k.row_index
+"""
+
+
+RESOLVE_GRID_CITATIONS_SQL = _grid_citations_sql()

@@ -42,3 +42,14 @@ FROM pg JOIN n USING (version_id) WHERE n.n > 5
 UNION ALL
 SELECT document_id, version_id, 'h1-' || k, left(line, 100), 1, NULL::INTEGER FROM kept WHERE k < 30
 """
+
+LIST_TRACKED_CHANGES_SQL = """
+WITH r AS (SELECT DISTINCT ON (version_id, para_idx, run_idx) * FROM doc_runs WHERE kind IN ('ins', 'del')),
+g AS (SELECT document_id, version_id, kind, w_id, min(CAST(para_idx AS BIGINT) * 1000000000 + run_idx) AS pos,
+             string_agg(coalesce(text, ''), '' ORDER BY para_idx, run_idx) AS text
+      FROM r GROUP BY ALL)
+SELECT document_id, version_id,
+       (row_number() OVER (PARTITION BY version_id ORDER BY pos, kind, w_id) - 1)::INTEGER AS ordinal, kind, w_id,
+       (pos // 1000000000)::INTEGER AS para_idx, text
+FROM g
+"""

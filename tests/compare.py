@@ -56,6 +56,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return v
     if v is pd.NaT:
         return None
     try:
@@ -73,18 +75,32 @@ def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     return sorted(out, key=repr)
 
 
-def compare(spark_df, duck_pdf: pd.DataFrame, max_show: int = 5) -> tuple[bool, str]:
-    cols = spark_df.columns
-    missing = [c for c in cols if c not in duck_pdf.columns]
+def _reference_rows(ref, cols: list[str]) -> list[tuple] | str:
+    """Rows of a DuckDB result (exact Python values) or of a pandas frame."""
+    if hasattr(ref, "fetchall"):
+        names = [d[0] for d in ref.description]
+        missing = [c for c in cols if c not in names]
+        if missing:
+            return f"reference lacks columns {missing}"
+        idx = [names.index(c) for c in cols]
+        return sorted((tuple(_norm(r[i]) for i in idx) for r in ref.fetchall()), key=repr)
+    missing = [c for c in cols if c not in ref.columns]
     if missing:
-        return False, f"reference lacks columns {missing}"
-    a = rows_of(spark_df.toPandas(), cols)
-    b = rows_of(duck_pdf, cols)
+        return f"reference lacks columns {missing}"
+    return rows_of(ref, cols)
+
+
+def compare(spark_df, reference, max_show: int = 5) -> tuple[bool, str]:
+    """Compare a Spark result with a reference result (DuckDB cursor or pandas frame) as
+    multisets of rows over the Spark result's columns."""
+    cols = spark_df.columns
+    b = _reference_rows(reference, cols)
+    if isinstance(b, str):
+        return False, b
+    a = sorted((tuple(_norm(v) for v in r) for r in spark_df.select(*cols).collect()), key=repr)
     if a == b:
         return True, f"{len(a)} rows equal"
     sa, sb = set(a), set(b)
     only_a = [r for r in a if r not in sb][:max_show]
     only_b = [r for r in b if r not in sa][:max_show]
-    return False, (
-        f"spark {len(a)} rows, reference {len(b)} rows\nonly spark: {only_a}\nonly reference: {only_b}"
-    )
+    return False, f"spark {len(a)} rows, reference {len(b)} rows\nonly spark: {only_a}\nonly reference: {only_b}"
