@@ -327,13 +327,13 @@ def cascade_delete(tables: dict[str, DataFrame], deleted_projects: DataFrame):
         "grid_replies": t["grid_replies"].join(rm_reviews, "review_id", "left_anti"),
         "chat_messages": t["chat_messages"].join(gone_chat, "chat_project_id", "left_anti"),
     }
-    rows = None
+    counts = None
     for name in CASCADE_TABLES:
-        before = t[name].agg(F.count(F.lit(1)).alias("_b"))
-        after = remaining[name].agg(F.count(F.lit(1)).alias("_a"))
-        row = before.crossJoin(after).select(F.lit(name).alias("table_name"), (F.col("_b") - F.col("_a")).alias("removed"),
-                                             F.col("_a").alias("remaining"))
-        rows = row if rows is None else rows.unionByName(row)
+        part = (t[name].select(F.lit(name).alias("table_name"), F.lit(1).alias("_b"), F.lit(0).alias("_a"))
+                .unionByName(remaining[name].select(F.lit(name).alias("table_name"), F.lit(0).alias("_b"), F.lit(1).alias("_a"))))
+        counts = part if counts is None else counts.unionByName(part)
+    rows = counts.groupBy("table_name").agg(F.sum("_b").alias("_b"), F.sum("_a").alias("_a")).select(
+        "table_name", (F.col("_b") - F.col("_a")).alias("removed"), F.col("_a").alias("remaining"))
     purge = t["doc_versions"].join(rm_docs, "document_id", "left_semi").select("document_id", "version_id", "storage_path",
                                                                                 "pdf_storage_path")
     return rows, remaining, purge

@@ -369,3 +369,47 @@ def read_documents(messages, catalog, versions, projects, profiles, page_texts,
     return j.select("user_id", "document_id", status.alias("status"),
                     F.when(status == "ok", F.col("version_id")).alias("version_id"),
                     F.when(status == "ok", F.col("text")).alias("text"))
+
+
+def _activity_line(t: Column, label: Column, filename: Column, count: Column, title: Column, vn: Column) -> Column:
+    who = F.coalesce(label, filename, F.lit("a document"))
+    return (F.when(t == "doc_read", F.concat(F.lit("read "), who))
+            .when(t == "doc_created", F.concat(F.lit("created "), who, F.lit(" v"), F.coalesce(vn.cast("string"), F.lit("?"))))
+            .when(t == "doc_edited", F.concat(F.lit("edited "), who, F.lit(" to v"), F.coalesce(vn.cast("string"), F.lit("?"))))
+            .when(t == "doc_replicated", F.concat(F.lit("copied "), who, F.lit(" x"), F.coalesce(count.cast("string"), F.lit("1"))))
+            .otherwise(F.concat(F.lit("applied workflow "), F.coalesce(title, F.lit("")))))
+
+
+def build_turns(messages: DataFrame, context: DataFrame, reviews: DataFrame, cells: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Ordered model input per chat (chat_id, turn, role, content): turn 0 lists the chat's
+    documents (or, for review chats, the grid's columns and rows); user turns carry their
+    attachments; the last assistant turn carries the prior tool activity."""
+    from quire.operators.grid import grid_positions
+
+    docs = context.select("chat_id", F.struct(_label_no("label").alias("n"), F.concat(
+        F.col("label"), F.lit(": "), F.col("filename"),
+        F.when(F.col("folder_path").isNotNull(), F.concat(F.lit(" (in "), F.col("folder_path"), F.lit(")"))).otherwise(F.lit(""))
+    ).alias("line")).alias("x")).groupBy("chat_id").agg(F.array_sort(F.collect_list("x")).alias("xs")).select(
+        "chat_id", F.concat(F.lit("Documents:\n"), F.array_join(F.col("xs.line"), "\n")).alias("content"))
+    cols, rows = grid_positions(reviews, cells, catalog)
+    col_list = cols.groupBy("review_id").agg(F.array_sort(F.collect_list(F.struct("col_pos", "name"))).alias("c"))
+    row_list = rows.groupBy("review_id").agg(F.array_sort(F.collect_list(F.struct("row_pos", "filename"))).alias("r"))
+    grid_ctx = chat_headers(messages).where(F.col("chat_review_id").isNotNull()).select(
+        "chat_id", F.col("chat_review_id").alias("review_id")).join(col_list, "review_id", "left").join(row_list, "review_id", "left")
+    grid_ctx = grid_ctx.select("chat_id", F.concat(
+        F.lit("Columns:\n"), F.coalesce(F.array_join(F.transform("c", lambda x: F.concat(x["col_pos"].cast("string"), F.lit(": "), x["name"])), "\n"), F.lit("")),
+        F.lit("\nRows:\n"), F.coalesce(F.array_join(F.transform("r", lambda x: F.concat(x["row_pos"].cast("string"), F.lit(": "), x["filename"])), "\n"), F.lit(""))
+    ).alias("content"))
+    first = docs.unionByName(grid_ctx).select("chat_id", F.lit(0).alias("turn"), F.lit("context").alias("role"), "content")
+    t = transcripts(messages).join(messages.select("message_id", "files"), "message_id")
+    attach = F.when(F.size(F.coalesce("files", F.array())) > 0, F.concat(
+        F.lit("[Attached: "), F.array_join(F.transform("files", lambda f: F.coalesce(f["filename"], F.lit("?"))), ", "), F.lit("]\n")))
+    act = prior_activity(messages, context).select("message_id", F.struct("event_pos", _activity_line(
+        F.col("type"), F.col("label"), F.col("filename"), F.col("count"), F.col("title"), F.col("version_number")).alias("l")).alias("a"))
+    act = act.groupBy("message_id").agg(F.array_sort(F.collect_list("a")).alias("acts")).select(
+        "message_id", F.concat(F.lit("\n\nPrior activity:\n"), F.array_join(F.col("acts.l"), "\n")).alias("_act"))
+    t = t.join(act, "message_id", "left")
+    content = F.when(F.col("role") == "user", F.concat(F.coalesce(attach, F.lit("")), F.coalesce("text", F.lit("")))).otherwise(
+        F.concat(F.coalesce("text", F.lit("")), F.coalesce("_act", F.lit(""))))
+    turns = t.select("chat_id", (F.col("pos") + 1).cast("int").alias("turn"), "role", content.alias("content"))
+    return first.unionByName(turns)

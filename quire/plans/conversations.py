@@ -73,3 +73,15 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return conv.read_documents(t.chat_messages, t.doc_catalog, t.doc_versions, t.projects, t.profiles,
                                t.page_texts, t.doc_runs)
+
+
+def build_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return conv.build_turns(t.chat_messages, _context(t), t.reviews, t.review_cells, t.doc_catalog)
+
+
+def workflow_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quire.operators import workflows
+
+    t = Tables(spark, data_dir)
+    return workflows.workflow_catalog(t.reviews, t.profiles)

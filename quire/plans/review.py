@@ -76,3 +76,15 @@ def extract_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     reqs = grid.build_requests(t.reviews, t.review_cells, t.doc_catalog, t.projects, t.profiles, t.page_texts, t.doc_runs)
     return extraction.rule_responses(reqs, t.reviews)
+
+
+def resolve_presets(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quire.operators import presets
+
+    return presets.resolve_presets(Tables(spark, data_dir).reviews)
+
+
+def draft_column_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quire.operators import presets
+
+    return presets.draft_column_prompts(Tables(spark, data_dir).reviews)
