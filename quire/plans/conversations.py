@@ -85,3 +85,11 @@ def workflow_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = Tables(spark, data_dir)
     return workflows.workflow_catalog(t.reviews, t.profiles)
+
+
+def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quire.operators import answers
+
+    t = Tables(spark, data_dir)
+    texts = conv.document_texts(t.doc_catalog, t.doc_versions, t.page_texts, t.doc_runs, "chat")
+    return answers.answer_questions(t.chat_messages, _context(t), texts)
