@@ -25,6 +25,7 @@ from quire.functions.cells import (
     decode_content,
     number_column_index,
 )
+from quire.functions.positions import positions
 from quire.functions.text import ws_trim
 from quire.operators.access import project_access, readable_by, review_access
 from quire.operators.documents import version_texts
@@ -356,9 +357,8 @@ def grid_positions(reviews, cells, catalog):
     docs = listed_documents(reviews, cells, catalog).join(
         catalog.select("document_id", "filename", "created_at"), "document_id"
     )
-    docs = docs.withColumn(
-        "row_pos", F.row_number().over(Window.partitionBy("review_id").orderBy("created_at", "document_id")) - 1
-    )
+    # One review may hold a large share of all documents: number rows without a single-task window.
+    docs = positions(docs, ["review_id"], ["created_at", "document_id"], "row_pos", start=0)
     return cols, docs
 
 

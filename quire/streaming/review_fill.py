@@ -62,10 +62,18 @@ def fill_state(answers: DataFrame) -> DataFrame:
                     F.col("best.reasoning").alias("reasoning"))
 
 
+def starting_state(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
+    """The open columns as of the first start, written once into the run folder so that
+    micro-batches join a plain scan and restarts keep the same starting state."""
+    path = os.path.join(run_dir, "open_columns.parquet")
+    if not os.path.exists(path):
+        open_columns(Tables(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_review_fill(spark: SparkSession, data_dir: str, run_dir: str, max_files_per_trigger: int | None = None):
-    t = Tables(spark, data_dir)
     replies = stream_table(spark, data_dir, "grid_replies", max_files_per_trigger)
-    q = run_to_log(fill_state(reply_answers(replies, open_columns(t))), os.path.join(run_dir, "log"),
+    q = run_to_log(fill_state(reply_answers(replies, starting_state(spark, data_dir, run_dir))), os.path.join(run_dir, "log"),
                    os.path.join(run_dir, "checkpoint"))
     q.awaitTermination()
     return q
