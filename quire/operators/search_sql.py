@@ -36,3 +36,64 @@ SELECT review_id, document_id, column_index, ordinal::INTEGER AS ordinal, cited_
   CASE WHEN cited THEN 'cited' WHEN first_page IS NOT NULL THEN 'elsewhere' ELSE 'missing' END AS status
 FROM g
 """
+
+_NUM = r"-?(?:\d{1,3}(?:,\d{3})+|\d+)(?:\.\d+)?"
+_MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august", "september", "october",
+           "november", "december"]
+_DATE = r"(\d{1,2}) (" + "|".join(_MONTHS) + r") (\d{4})"
+_MONEY = r"^(?:(\p{Sc})|([A-Za-z]{3}))? ?(" + _NUM + r")$"
+_RANGE = "(?i)^" + _DATE + " ?— ?" + _DATE + "$"
+_SINGLE = "(?i)^" + _DATE + "$"
+_MONTH_LIST = "[" + ", ".join(f"'{m}'" for m in _MONTHS) + "]"
+
+
+def _date(pattern: str, d: int, m: int, y: int) -> str:
+    return (f"TRY_CAST(regexp_extract(v, '{pattern}', {y}) || '-' || "
+            f"lpad(CAST(list_position({_MONTH_LIST}, lower(regexp_extract(v, '{pattern}', {m}))) AS VARCHAR), 2, '0') || '-' || "
+            f"lpad(regexp_extract(v, '{pattern}', {d}), 2, '0') AS DATE)")
+
+
+TYPED_VALUES_SQL = f"""
+WITH dec AS ({DONE_SUMMARIES_CTE}),
+cols AS (SELECT DISTINCT ON (review_id, c.index) review_id, c.index AS column_index, c.format AS format, c.tags AS tags
+         FROM (SELECT review_id, unnest(columns_config) AS c FROM reviews)),
+x AS (SELECT d.review_id, d.document_id, d.column_index, c.format, c.tags,
+             {sql_trim(f"regexp_replace(d.summary, '{CITATION_RE2}', '', 'g')")} AS v
+      FROM dec d LEFT JOIN cols c USING (review_id, column_index))
+SELECT review_id, document_id, column_index, format,
+  CASE WHEN format = 'yes_no' AND regexp_matches(v, '(?i)^\\[\\[(yes|no)\\]\\]$')
+       THEN lower(regexp_extract(v, '(?i)^\\[\\[(yes|no)\\]\\]$', 1)) = 'yes' END AS flag_value,
+  CASE WHEN format = 'tag' AND regexp_matches(v, '^\\[\\[([^\\]]+)\\]\\]$')
+       THEN list_filter(coalesce(tags, []::VARCHAR[]), lambda t: lower(t) = lower(regexp_extract(v, '^\\[\\[([^\\]]+)\\]\\]$', 1)))[1]
+       WHEN format IN ('text', 'bulleted_list') THEN v END AS text_value,
+  CASE WHEN format = 'currency' AND regexp_matches(v, '^\\[\\[[A-Za-z]{{3}}\\]\\](?:[ ,]+\\[\\[[A-Za-z]{{3}}\\]\\])*$')
+       THEN list_transform(regexp_extract_all(v, '\\[\\[([A-Za-z]{{3}})\\]\\]', 1), lambda c: upper(c))
+       WHEN format = 'monetary_amount' AND regexp_matches(v, '{_MONEY}') AND regexp_extract(v, '{_MONEY}', 2) <> ''
+       THEN [upper(regexp_extract(v, '{_MONEY}', 2))] END AS codes,
+  CASE WHEN format = 'number' AND regexp_matches(v, '^{_NUM}$') THEN TRY_CAST(replace(v, ',', '') AS DECIMAL(38, 6))
+       WHEN format = 'percentage' AND regexp_matches(v, '^{_NUM}%$')
+       THEN TRY_CAST(replace(regexp_extract(v, '^({_NUM})%$', 1), ',', '') AS DECIMAL(38, 6))
+       WHEN format = 'monetary_amount' AND regexp_matches(v, '{_MONEY}')
+       THEN TRY_CAST(replace(regexp_extract(v, '{_MONEY}', 3), ',', '') AS DECIMAL(38, 6)) END AS number_value,
+  CASE WHEN format = 'date' THEN CASE WHEN regexp_matches(v, '{_RANGE}') THEN {_date(_RANGE, 1, 2, 3)}
+                                     WHEN regexp_matches(v, '{_SINGLE}') THEN {_date(_SINGLE, 1, 2, 3)} END END AS date_value,
+  CASE WHEN format = 'date' AND regexp_matches(v, '{_RANGE}') THEN {_date(_RANGE, 4, 5, 6)} END AS date_end
+FROM x
+"""
+
+FUZZY_JOIN_SQL = """
+WITH d AS (SELECT owner_id, document_id, filename, regexp_replace(lower(filename), '[^a-z0-9]', '', 'g') AS c FROM doc_catalog),
+g AS (SELECT document_id, bg, count(*) AS n
+      FROM (SELECT document_id, substr(c, i, 2) AS bg FROM d, range(1, length(c)) AS t(i) WHERE length(c) >= 2) GROUP BY ALL),
+tot AS (SELECT document_id, sum(n) AS tn FROM g GROUP BY ALL),
+inter AS (SELECT ga.document_id AS l, gb.document_id AS r, sum(least(ga.n, gb.n)) AS i
+          FROM g ga JOIN g gb ON ga.bg = gb.bg AND ga.document_id < gb.document_id GROUP BY ALL),
+pairs AS (SELECT a.owner_id, a.document_id AS l, b.document_id AS r, a.filename AS af, b.filename AS bf, a.c AS ac, b.c AS bc
+          FROM d a JOIN d b ON a.owner_id = b.owner_id AND a.document_id < b.document_id),
+s AS (SELECT p.owner_id, p.l, p.r,
+        CASE WHEN af = '' OR bf = '' THEN 0.0 WHEN ac = bc THEN 1.0 WHEN length(ac) < 2 OR length(bc) < 2 THEN 0.0
+             ELSE 2.0 * coalesce(i.i, 0) / (ta.tn + tb.tn) END AS score
+      FROM pairs p LEFT JOIN inter i ON i.l = p.l AND i.r = p.r
+      LEFT JOIN tot ta ON ta.document_id = p.l LEFT JOIN tot tb ON tb.document_id = p.r)
+SELECT owner_id, l AS left_id, r AS right_id, score FROM s WHERE score >= 0.7
+"""
