@@ -99,3 +99,14 @@ def test_member_can_open_but_not_list(spark):
     msgs = frame(spark, "chat_messages", [(100, 50, 2, 10, None, None, T0, "user", "hi", None, None, None, T0)])
     rows = {r.user_id: (r.can_open, r.listed) for r in access.chat_access(msgs, projects, profiles).collect()}
     assert rows == {2: (True, True), 1: (True, True), 3: (True, False)}
+
+
+def test_html_to_markdown(spark):
+    from quire.operators.documents import html_to_markdown_col
+
+    # Made-up page for the test.
+    html = "<h2>Title</h2><p>Hello &amp;lt; <strong>World</strong></p><ul><li>a</li></ul><script>x</script>"
+    df = spark.createDataFrame([(html,), ("<h1>A</h1><h3 class='x'>B</h1>\n\n\n\n<P>c</P>",)], "h string")
+    out = [r[0] for r in df.select(html_to_markdown_col(F.col("h"))).collect()]
+    assert out[0] == "## Title\n\nHello < **World**\n\n- a\nx"
+    assert out[1] == "# A\n\nB\n\nc"
