@@ -53,3 +53,21 @@ SELECT document_id, version_id,
        (pos // 1000000000)::INTEGER AS para_idx, text
 FROM g
 """
+
+
+def _html_sql() -> str:
+    from quire.functions.sql_text import sql_trim
+
+    s = "html"
+    for n in range(1, 7):
+        s = f"regexp_replace({s}, '(?i)<h{n}[^>]*>(.*?)</h{n}>', '{'#' * n} \\1' || chr(10) || chr(10), 'g')"
+    s = f"regexp_replace({s}, '(?i)<strong[^>]*>(.*?)</strong>', '**\\1**', 'g')"
+    s = f"regexp_replace({s}, '(?i)<li[^>]*>(.*?)</li>', '- \\1' || chr(10), 'g')"
+    s = f"regexp_replace({s}, '(?i)<p[^>]*>(.*?)</p>', '\\1' || chr(10) || chr(10), 'g')"
+    s = f"regexp_replace({s}, '<[^>]+>', '', 'g')"
+    s = f"replace(replace(replace(replace({s}, '&nbsp;', ' '), '&amp;', '&'), '&lt;', '<'), '&gt;', '>')"
+    s = f"regexp_replace({s}, '\\n{{3,}}', chr(10) || chr(10), 'g')"
+    return f"SELECT page_id, url, {sql_trim(s)} AS markdown FROM pages"
+
+
+HTML_TO_MARKDOWN_SQL = _html_sql()

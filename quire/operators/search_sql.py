@@ -97,3 +97,53 @@ s AS (SELECT p.owner_id, p.l, p.r,
       LEFT JOIN tot ta ON ta.document_id = p.l LEFT JOIN tot tb ON tb.document_id = p.r)
 SELECT owner_id, l AS left_id, r AS right_id, score FROM s WHERE score >= 0.7
 """
+
+
+def _find_phrases_sql() -> str:
+    from quire.functions.sql_text import WS_CHARS_SQL
+    from quire.functions.text import WS_CLASS_RE2
+    from quire.operators.documents_sql import ACCEPTED_TEXT_CTE, ASSEMBLE_PAGES_CTE
+
+    return f"""
+WITH req AS (SELECT DISTINCT e.document_id, e.query FROM (SELECT unnest(events) AS e FROM chat_messages WHERE role = 'assistant')
+             WHERE e.type = 'doc_find' AND e.query IS NOT NULL AND {sql_trim("e.query")} <> ''),
+pdf AS (SELECT version_id, text FROM ({ASSEMBLE_PAGES_CTE}) WHERE style = 'chat'),
+word AS (SELECT version_id, text FROM ({ACCEPTED_TEXT_CTE})),
+txt AS (SELECT version_id, arg_min(text, k) AS text FROM (SELECT version_id, text, 0 AS k FROM pdf
+                                                          UNION ALL SELECT version_id, text, 1 FROM word) GROUP BY ALL),
+docs AS (SELECT c.document_id, t.text FROM doc_catalog c
+         JOIN doc_versions v ON v.version_id = c.current_version_id AND v.document_id = c.document_id
+         JOIN txt t ON t.version_id = v.version_id
+         WHERE c.document_id IN (SELECT document_id FROM req)),
+ch AS (SELECT document_id, i, substr(text, i, 1) AS c FROM docs, range(1, length(text) + 1) AS t(i)),
+ch2 AS (SELECT *, contains({WS_CHARS_SQL}, c) AS ws FROM ch),
+ch3 AS (SELECT *, coalesce(lag(ws) OVER (PARTITION BY document_id ORDER BY i), false) AS prev_ws FROM ch2),
+norm AS (SELECT document_id, string_agg(CASE WHEN ws THEN ' ' ELSE lower(c) END, '' ORDER BY i) AS hay,
+                list(i - 1 ORDER BY i) AS idx
+         FROM ch3 WHERE NOT (ws AND prev_ws) GROUP BY ALL),
+q AS (SELECT r.document_id, r.query, lower(regexp_replace({sql_trim("r.query")}, '{WS_CLASS_RE2}+', ' ', 'g')) AS q,
+             n.hay, n.idx, d.text
+      FROM req r JOIN norm n USING (document_id) JOIN docs d USING (document_id)),
+m AS (
+  WITH RECURSIVE s(document_id, query, k, pos) AS (
+    SELECT document_id, query, 0, strpos(hay, q) - 1 FROM q WHERE strpos(hay, q) > 0
+    UNION ALL
+    SELECT s.document_id, s.query, s.k + 1, s.pos + length(q.q) + strpos(substr(q.hay, s.pos + length(q.q) + 1), q.q) - 1
+    FROM s JOIN q ON q.document_id = s.document_id AND q.query = s.query
+    WHERE strpos(substr(q.hay, s.pos + length(q.q) + 1), q.q) > 0)
+  SELECT * FROM s),
+tot AS (SELECT document_id, query, count(*) AS total FROM m GROUP BY ALL),
+h AS (SELECT m.document_id, m.query, m.k, q.idx[m.pos + 1] AS st, q.idx[m.pos + length(q.q)] + 1 AS en, q.text
+      FROM m JOIN q USING (document_id, query) WHERE m.k < 20),
+c AS (SELECT *, greatest(st - 80, 0) AS cs, least(en + 80, length(text)) AS ce FROM h)
+SELECT c.document_id, c.query, c.k::INTEGER AS hit, c.st::INTEGER AS start, c.en::INTEGER AS "end",
+  substr(text, st + 1, en - st) AS excerpt,
+  CASE WHEN cs > 0 THEN '…' ELSE '' END
+    || {sql_trim(f"regexp_replace(substr(text, cs + 1, ce - cs), '{WS_CLASS_RE2}+', ' ', 'g')")}
+    || CASE WHEN ce < length(text) THEN '…' ELSE '' END AS context,
+  t.total::INTEGER AS total, t.total > least(t.total, 20) AS truncated
+FROM c JOIN tot t USING (document_id, query)
+"""
+
+
+FIND_PHRASES_SQL = _find_phrases_sql()
