@@ -192,8 +192,11 @@ def build_requests(reviews, cells, catalog, projects, profiles, page_texts, runs
     per_doc = pending.groupBy("review_id", "document_id").agg(
         F.array_sort(F.collect_list(F.struct("column_index", "format"))).alias("_c")
     )
-    texts = version_texts(page_texts, runs, "review").groupBy("version_id").agg(F.first("text").alias("text"))
     pointer = catalog.select("document_id", F.col("current_version_id").alias("version_id"))
+    # Text is assembled only for the versions of documents with pending work.
+    needed = per_doc.select("document_id").distinct().join(pointer, "document_id").select("version_id").distinct()
+    texts = version_texts(page_texts.join(needed, "version_id", "left_semi"), runs.join(needed, "version_id", "left_semi"),
+                          "review").groupBy("version_id").agg(F.min_by("text", F.col("kind") != "pdf").alias("text"))
     with_text = per_doc.join(pointer, "document_id", "left").join(texts, "version_id", "left")
     full = F.coalesce("text", F.lit(""))
     return with_text.select(
