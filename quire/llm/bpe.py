@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from .common import map_texts
 
 # Words kept with their ids inside one task; the memory is emptied when it is full.
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 200_000
 
 
 def _byte_symbols() -> list[str]:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,23 +73,25 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
-def map_texts(df: DataFrame, outputs: str, per_batch: Callable[[], Callable[[list[str]], Iterable[tuple]]],
-              text_col: str = "text") -> DataFrame:
-    """Replace column ``text_col`` by the columns of the DDL string ``outputs``.
+def map_texts(df: DataFrame, outputs: str, start: Callable[[], Callable], text_col: str = "text",
+              also: tuple[str, ...] = ()) -> DataFrame:
+    """Replace column ``text_col``, and those in ``also``, by the columns of the DDL string
+    ``outputs``.
 
-    ``per_batch()`` runs once per task and returns a function from a list of texts to one
-    tuple of outputs per text; other columns pass through as Arrow data."""
+    ``start()`` runs once per task and returns a function from a list of texts (and one list
+    for each column in ``also``) to one tuple of outputs per text; other columns pass through
+    as Arrow data."""
     added = T.StructType.fromDDL(outputs)
-    kept = [c for c in df.columns if c != text_col]
+    kept = [c for c in df.columns if c != text_col and c not in also]
     schema = T.StructType([df.schema[c] for c in kept] + list(added))
     arrow_types = [_arrow_type(f.dataType) for f in added]
     names = kept + [f.name for f in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        work = per_batch()
+        work = start()
         for batch in batches:
             for part in _slices(batch, text_col):
-                rows = list(work(part.column(text_col).to_pylist()))
+                rows = list(work(*(part.column(c).to_pylist() for c in (text_col, *also))))
                 columns = list(zip(*rows)) if rows else [()] * len(arrow_types)
                 arrays = [part.column(c) for c in kept]
                 arrays += [pa.array(v, t) for v, t in zip(columns, arrow_types)]
@@ -97,7 +100,25 @@ def map_texts(df: DataFrame, outputs: str, per_batch: Callable[[], Callable[[lis
     return df.mapInArrow(run, schema)
 
 
-def _slices(batch: pa.RecordBatch, text_col: str, target: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def flat_map_texts(df: DataFrame, outputs: str, start: Callable[[], Callable]) -> DataFrame:
+    """Rows (key, outputs...) for ``df`` (key, text): ``start()`` runs once per task and returns
+    a function from a text to equally long numpy arrays, one for each output column."""
+    schema = T.StructType([df.schema["key"], *T.StructType.fromDDL(outputs)])
+    types = [_arrow_type(f.dataType) for f in schema]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work = start()
+        for batch in batches:
+            for part in _slices(batch, "text"):
+                found = [work(t) for t in part.column("text").to_pylist()]
+                keys = np.repeat(part.column("key").to_numpy(zero_copy_only=False), [len(f[0]) for f in found])
+                columns = [keys, *(np.concatenate(c) for c in zip(*found))] if found else [[]] * len(types)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], schema.names)
+
+    return df.mapInArrow(run, schema)
+
+
+def _slices(batch: pa.RecordBatch, text_col: str, target: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """``batch`` in pieces of about ``target`` bytes of text, so that Python holds few long
     texts at once."""
     step = max(1, int(batch.num_rows * target / max(1, batch.column(text_col).nbytes)))

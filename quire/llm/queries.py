@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontaminate, line_dedup, simhash, toxicity
+from . import (bpe, decontaminate, licenses, line_dedup, quality, secrets, simhash, substrings,
+               token_counts, toxicity)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -49,6 +51,10 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
 
 
+def _is(name: str) -> Callable[[Column], Column]:
+    return lambda kind: kind == name
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
@@ -61,3 +67,40 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                               F.sha2("token_ids", 256).alias("ids_sha256"))
     return bpe.decode(digested, path).select("doc_id", "n_tokens", "ids_sha256",
                                              F.sha2("decoded_text", 256).alias("decoded_sha256"))
+
+
+def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many words repeated passages cost it, and a digest of what is left."""
+    left = substrings.remove_repeats(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    return left.select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the licences its notices declare, with their similarity to a template."""
+    found = licenses.find_licenses(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", F.size("licenses").cast("bigint").alias("n_licenses"), "licenses")
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of direct credential matches, and all spans."""
+    found = secrets.find_secrets(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    spans = F.transform(F.arrays_zip("kinds", "starts", "ends"), lambda s: F.struct(
+        s["kinds"].alias("kind"), F.concat_ws(":", s["kinds"], s["starts"], s["ends"]).alias("span")))
+    listed = found.select("row.doc_id", "kinds", spans.alias("s"))
+    counts = [F.size(F.filter("kinds", _is(name))).cast("bigint").alias(f"n_{name}")
+              for name in ("assign", "access", "hex")]
+    direct = F.filter("s", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return listed.select("doc_id", *counts, F.sha2(F.array_join(F.transform(direct, lambda s: s["span"]), ","), 256).alias("base_sha256"),
+                         F.array_join(F.transform("s", lambda s: s["span"]), ",").alias("spans"))
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its size in bytes and tokens, and whether it exceeds 512 tokens."""
+    counted = token_counts.count_tokens(_read(spark, data_dir, "documents").select("doc_id", "text"), _tokenizer("byte_bpe_50k.json"))
+    return counted.select("row.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: word statistics, the fixed limits' verdict, and whether it is kept."""
+    return quality.judge(_read(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
