@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 
 # Rows of fixed-width keys that may be broadcast: about 64 MB in an executor.
 BROADCAST_ROWS = 1_000_000
+# Parquet files of facts about texts that may be broadcast; in memory they take some times more.
+BROADCAST_BYTES = 8 << 20
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -55,16 +57,18 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def staged(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared folder and read back.  The planner then knows its true
-    size and broadcasts it only below the session's threshold.  The files go when the
-    application ends."""
+def staged(df: DataFrame, broadcast_bytes: int = 0) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that the planner knows its true
+    size.  If the files hold at most ``broadcast_bytes``, joins are asked to broadcast it;
+    beyond that the planner decides.  The files go when the application ends."""
     spark = df.sparkSession
     path = shared_dir(spark)
     df.write.parquet(path)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
-    return spark.read.schema(df.schema).parquet(path)
+    files = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.deleteOnExit(jvm_path)
+    out = spark.read.schema(df.schema).parquet(path)
+    return F.broadcast(out) if files.getContentSummary(jvm_path).getLength() <= broadcast_bytes else out
 
 
 def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import broadcast_if_small, let, packed, staged, text_key
+from .common import BROADCAST_BYTES, broadcast_if_small, let, packed, staged, text_key
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # What parts words: every ASCII character but letters and digits.
@@ -78,7 +78,7 @@ def mark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", window:
 
     Null and empty texts, and an empty benchmark, give no hits."""
     rows = packed(docs, text_col)
-    found = staged(find_windows(rows, benchmark, window))
+    found = staged(find_windows(rows, benchmark, window), BROADCAST_BYTES)
     joined = rows.withColumn("key", text_key(F.col("text"))).join(found, "key", "left")
 
     def check(w: Column) -> Column:
