@@ -9,23 +9,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import let, packed, staged, text_key
+from .common import BROADCAST_BYTES, let, packed, staged, text_key
 
 FIELD = "<*>"
 # A token with a digit: numbers, dates, addresses, hashes.  It starts after white space.
 VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 
-def _lines(text: Column) -> Column:
-    """Lines of a text as arrays of tokens, with tokens that hold a digit generalised."""
-    return F.transform(F.split(F.regexp_replace(text, VARIABLE, FIELD), "\n"),
-                       lambda line: F.filter(F.split(line, r"\s+"), lambda t: t != ""))
+def _general(line: Column) -> Column:
+    """A line with tokens that hold a digit generalised.  Most lines have none, and a search
+    for a digit is much cheaper than a replacement."""
+    clean = F.trim(line)
+    return F.when(clean.rlike("[0-9]"), F.regexp_replace(clean, VARIABLE, FIELD)).otherwise(clean)
+
+
+def _place(line: Column, depth: int) -> Column:
+    """Hashes of a generalised line (null if blank) and of its leaf: token count and first
+    ``depth`` tokens.  Tokens are parted by spaces."""
+    gaps = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+    return F.struct(F.when(line != "", F.xxhash64(line)).alias("line"),
+                    F.xxhash64(gaps, F.substring_index(line, " ", depth)).alias("leaf"))
 
 
 def _parsed(text: Column, depth: int) -> Column:
-    """Per line: hash of its tokens (null for blank lines) and of its leaf in the tree."""
-    return F.transform(_lines(text), lambda t: F.struct(
-        F.when(F.size(t) > 0, F.xxhash64(t)).alias("line"), F.xxhash64(F.size(t), F.slice(t, 1, depth)).alias("leaf")))
+    return F.transform(F.split(text, "\n"), lambda line: let(_general(line), lambda g: _place(g, depth)))
 
 
 def _length_class(text: Column) -> Column:
@@ -34,26 +41,26 @@ def _length_class(text: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(step, F.lit(64)))
 
 
-def recurring_lines(rows: DataFrame, min_docs: int, depth: int, similarity: float) -> DataFrame:
-    """Hashes ``line`` of the lines whose template recurs.  ``rows`` has a column ``text``.
+def recurring_lines(rows: DataFrame, parsed: DataFrame, min_docs: int, depth: int, similarity: float) -> DataFrame:
+    """Hashes ``line`` of the lines whose template recurs.  ``rows`` has a column ``text``,
+    ``parsed`` each text's ``class`` and distinct ``places`` of lines.
 
     Copies of a document share all their lines without those being boilerplate.  They have
     about the same length, so a template recurs only if it occurs in documents of ``min_docs``
     clearly different lengths.  One bit per length class keeps the count in a single number,
     which adds up before the shuffle however common a line is."""
     spread = F.bit_count(F.bit_or("class"))
-    lines = rows.select(_length_class(F.col("text")).alias("class"),
-                        F.explode(F.array_distinct(_parsed(F.col("text"), depth))).alias("p")).select("class", "p.*")
-    by_line = staged(lines.where("line is not null").groupBy("line", "leaf").agg(
-        F.bit_or("class").alias("class"), F.count("*").alias("n")))
+    lines = parsed.select("class", F.inline("places"))
+    by_line = staged(lines.where("line is not null").groupBy("line", "leaf").agg(F.bit_or("class").alias("class")))
     exact = by_line.where(F.bit_count("class") >= min_docs)
     # Lines that differ in words, not only in numbers: find the tokens that a leaf's lines share.
     rest = by_line.where(F.bit_count("class") < min_docs)
     leaves = staged(rest.groupBy("leaf").agg(spread.alias("spread"), F.count("*").alias("lines"))
                     .where((F.col("spread") >= min_docs) & (F.col("lines") >= min_docs)).select("leaf", "lines"))
-    texts = rows.select(F.explode(F.arrays_zip(_lines(F.col("text")).alias("tokens"), _parsed(F.col("text"), depth).alias("p")))
-                        .alias("z")).select("z.tokens", "z.p.line", "z.p.leaf").where(F.size("tokens") > depth)
-    in_leaf = texts.join(leaves, "leaf").groupBy("leaf", "line", "lines").agg(F.max("tokens").alias("tokens"))
+    general = rows.select(F.explode(F.transform(F.split("text", "\n"), _general)).alias("general")).where("general <> ''")
+    in_leaf = (general.select("general", _place(F.col("general"), depth).alias("p")).select("general", "p.*")
+               .join(leaves, "leaf").groupBy("leaf", "line", "lines").agg(F.max(F.split("general", " ")).alias("tokens"))
+               .where(F.size("tokens") > depth))
     in_leaf = staged(in_leaf)
     placed = in_leaf.select("leaf", "line", "lines", F.size("tokens").alias("size"), F.posexplode("tokens").alias("at", "token"))
     fixed = placed.groupBy("leaf", "at", "token").agg(F.count("*").alias("n"), F.max("lines").alias("lines")).where("2 * n > lines")
@@ -75,11 +82,13 @@ def drop_recurring_lines(docs: DataFrame, text_col: str = "text", min_docs: int
     detection.  Blank lines, null texts and texts without recurring lines stay as they are.
     ``count_col`` names a column to add with the number of removed lines."""
     rows = packed(docs, text_col)
-    recurring = staged(recurring_lines(rows, min_docs, depth, similarity))
     keyed = rows.withColumn("key", text_key(F.col("text")))
-    found = (keyed.select("key", F.explode(F.array_distinct(F.transform(_parsed(F.col("text"), depth), lambda p: p["line"])))
-                          .alias("line")).join(recurring, "line").groupBy("key").agg(F.collect_set("line").alias("drop")))
-    joined = keyed.join(staged(found), "key", "left")
+    parsed = staged(keyed.select("key", _length_class(F.col("text")).alias("class"),
+                                 F.array_distinct(_parsed(F.col("text"), depth)).alias("places")))
+    recurring = staged(recurring_lines(rows, parsed, min_docs, depth, similarity))
+    found = (parsed.select("key", F.inline("places")).join(recurring, "line").groupBy("key")
+             .agg(F.collect_set("line").alias("drop")))
+    joined = keyed.join(staged(found, BROADCAST_BYTES), "key", "left")
 
     def strip(parsed: Column) -> Column:
         lines = F.split("text", "\n")
