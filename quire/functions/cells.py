@@ -49,6 +49,16 @@ def variant_text(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+def strict_json(text) -> Column:
+    """The JSON value that makes up the whole of ``text``, else null.
+
+    The parser ignores what follows the first value.  As the first of two array elements, a
+    value with anything behind it hides or moves the second."""
+    v = F.try_parse_json(F.concat(F.lit("["), col_of(text), F.lit(',"end"]')))
+    whole = (F.size(F.try_variant_get(v, "$", "array<variant>")) == 2) & (F.try_variant_get(v, "$[1]", "string") == "end")
+    return F.when(whole, F.try_variant_get(v, "$[0]", "variant"))
+
+
 def decode_content(content) -> Column:
     """Stored cell text -> struct(summary, flag, reasoning), as the detail view shows it.
 
@@ -56,7 +66,7 @@ def decode_content(content) -> Column:
     string reasoning or ''; anything else -> the raw text, grey, ''.
     """
     c = col_of(content)
-    v = F.try_parse_json(c)
+    v = strict_json(c)
     parsed = v.isNotNull() & ~F.is_variant_null(v)
     empty = c.isNull() | (c == F.lit(""))
     summary = F.coalesce(variant_text(v, "$.summary"), variant_text(v, "$.value"), F.lit(""))

@@ -35,7 +35,7 @@ def active_versions(catalog: DataFrame, versions: DataFrame) -> DataFrame:
     j = j.select("document_id", "project_id", "owner_id", "filename", "created_at",
                  *[F.col("_v_" + c).alias(c) for c in vcols],
                  F.when(F.col("project_id").isNull(), F.col("owner_id")).alias("_standalone_owner"))
-    j = positions(j, ["project_id", "_standalone_owner"], ["created_at", "document_id"], "listing_pos")
+    j = positions(j, ["project_id", "_standalone_owner"], "created_at", "document_id", "listing_pos")
     return j.select("document_id", "project_id", "owner_id", "filename", *vcols, "listing_pos")
 
 
@@ -143,7 +143,7 @@ def project_summary(projects, profiles, catalog, messages, reviews) -> DataFrame
     j = (pa.join(projects.select("project_id", "created_at"), "project_id")
          .join(docs, "project_id", "left").join(chats, "project_id", "left").join(revs, "project_id", "left")
          .fillna(0, ["documents", "chats", "reviews"]))
-    j = positions(j, ["user_id"], [F.col("created_at").desc(), "project_id"], "pos")
+    j = positions(j, ["user_id"], "created_at", "project_id", "pos", newest_first=True)
     return j.select("user_id", "project_id", "is_owner", "documents", "chats", "reviews", "pos")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.functions.cells import strict_json
 from quire.functions.positions import positions
 from quire.functions.text import WS_CLASS, ws_trim
 from quire.operators.access import chat_headers, project_access, readable_by
@@ -133,7 +134,7 @@ def citation_block(answer) -> Column:
     a = F.col(answer) if isinstance(answer, str) else answer
     inner = F.regexp_extract(a, CITATIONS_BLOCK, 1)
     has = F.regexp_like(a, F.lit(CITATIONS_BLOCK))
-    v = F.try_parse_json(inner)
+    v = strict_json(inner)
     return F.when(has & inner.startswith("["), F.try_variant_get(v, "$", "array<variant>"))
 
 
@@ -143,19 +144,19 @@ def parse_citations(messages: DataFrame) -> DataFrame:
         obj = F.schema_of_variant(e).startswith("OBJECT")
         marker = F.when(_vtype(e, "$.marker") == "STRING",
                         F.regexp_extract(F.try_variant_get(e, "$.marker", "string"), r"^\[(\d+)\]$", 1))
-        ref = F.when(_is_number(_vtype(e, "$.ref")), F.try_variant_get(e, "$.ref", "double").cast("int")).otherwise(
-            F.when(marker != "", marker.cast("int")))
+        ref = F.when(_is_number(_vtype(e, "$.ref")), F.try_variant_get(e, "$.ref", "double").try_cast("int")).otherwise(
+            F.when(marker != "", marker.try_cast("int")))
         doc = F.when(_vtype(e, "$.doc_id") == "STRING", F.try_variant_get(e, "$.doc_id", "string"))
         quote = F.when(_vtype(e, "$.quote") == "STRING", F.try_variant_get(e, "$.quote", "string")).otherwise(
             F.when(_vtype(e, "$.text") == "STRING", F.try_variant_get(e, "$.text", "string")))
         pt = _vtype(e, "$.page")
         ptext = F.try_variant_get(e, "$.page", "string")
-        num = F.try_variant_get(e, "$.page", "double").cast("int")
+        num = F.try_variant_get(e, "$.page", "double").try_cast("int")
         is_range = (pt == "STRING") & F.regexp_like(ptext, F.lit(PAGE_RANGE))
         lead = F.regexp_extract(F.coalesce(ptext, F.lit("")), LEADING_INT, 1)
-        single = F.when(_is_number(pt), num).when(lead != "", lead.cast("int")).otherwise(F.lit(1))
-        start = F.when(is_range, F.regexp_extract(ptext, PAGE_RANGE, 1).cast("int")).otherwise(single)
-        end = F.when(is_range, F.regexp_extract(ptext, PAGE_RANGE, 2).cast("int")).otherwise(single)
+        single = F.when(_is_number(pt), num).when(lead != "", lead.try_cast("int")).otherwise(F.lit(1))
+        start = F.when(is_range, F.regexp_extract(ptext, PAGE_RANGE, 1).try_cast("int")).otherwise(single)
+        end = F.when(is_range, F.regexp_extract(ptext, PAGE_RANGE, 2).try_cast("int")).otherwise(single)
         keep = obj & ref.isNotNull() & doc.isNotNull() & quote.isNotNull() & (quote != "")
         return F.struct(keep.alias("keep"), ref.alias("ref"), doc.alias("doc_label"), start.alias("page_start"),
                         end.alias("page_end"), quote.alias("quote"))
@@ -175,13 +176,13 @@ def split_page_spans(messages: DataFrame) -> DataFrame:
     is_range = F.coalesce(F.regexp_like(page, F.lit(PAGE_RANGE)), F.lit(False)) & F.contains(quote, F.lit("[[PAGE_BREAK]]"))
     parts = F.split(quote, r"\[\[PAGE_BREAK\]\]", -1)
     spans = F.array(
-        F.struct(F.lit(0).alias("part"), F.regexp_extract(page, PAGE_RANGE, 1).cast("int").alias("page"),
+        F.struct(F.lit(0).alias("part"), F.regexp_extract(page, PAGE_RANGE, 1).try_cast("int").alias("page"),
                  ws_trim(F.try_element_at(parts, F.lit(1))).alias("quote")),
-        F.struct(F.lit(1).alias("part"), F.regexp_extract(page, PAGE_RANGE, 2).cast("int").alias("page"),
+        F.struct(F.lit(1).alias("part"), F.regexp_extract(page, PAGE_RANGE, 2).try_cast("int").alias("page"),
                  ws_trim(F.try_element_at(parts, F.lit(2))).alias("quote")),
     )
     lead = F.regexp_extract(F.coalesce(page, F.lit("")), LEADING_INT, 1)
-    single = F.array(F.struct(F.lit(0).alias("part"), lead.cast("int").alias("page"), quote.alias("quote")))
+    single = F.array(F.struct(F.lit(0).alias("part"), lead.try_cast("int").alias("page"), quote.alias("quote")))
     none = F.array().cast("array<struct<part:int,page:int,quote:string>>")
     entries = F.when(is_range, F.filter(spans, lambda s: s["quote"] != "")).when(lead != "", single).otherwise(none)
     return a.select("message_id", F.col("annotation_pos").cast("int"), F.explode(entries).alias("s")).select(
@@ -195,7 +196,7 @@ def link_markers(messages: DataFrame) -> DataFrame:
                          F.posexplode(F.regexp_extract_all("answer", F.lit(MARKER_PATTERN), 1)).alias("marker_pos", "refs"))
     nums = markers.select("message_id", "annotations", "marker_pos",
                           F.posexplode(F.split("refs", ",")).alias("number_pos", "r"))
-    ref = ws_trim("r").cast("int")
+    ref = ws_trim("r").try_cast("int")
     hit = F.try_element_at(F.filter("annotations", lambda a: (a["kind"] == "citation") & (a["ref"] == ref)), F.lit(1))
     nums = nums.select("message_id", F.col("marker_pos").cast("int"), F.col("number_pos").cast("int"),
                        ref.alias("ref"), hit.alias("h"))
@@ -227,10 +228,10 @@ def document_context(messages: DataFrame, catalog: DataFrame, versions: DataFram
     cand = files.unionByName(made).where(F.col("document_id").isNotNull()).distinct().join(
         general.select("chat_id", F.col("chat_user_id").alias("owner_id")), "chat_id")
     gen = cand.join(ready, ["document_id", "owner_id"])
-    gen = positions(gen, ["chat_id"], ["created_at", "document_id"], "_n", start=0).select(
+    gen = positions(gen, ["chat_id"], "created_at", "document_id", "_n", start=0).select(
         "chat_id", "document_id", "filename", "_n", F.lit(None).cast("string").alias("folder_path"))
     # Project chats: one numbering per project, shared by all its chats.
-    proj_docs = positions(ready.where(F.col("project_id").isNotNull()), ["project_id"], ["created_at", "document_id"],
+    proj_docs = positions(ready.where(F.col("project_id").isNotNull()), ["project_id"], "created_at", "document_id",
                           "_n", start=0)
     paths = folder_paths(folders).select("folder_id", F.col("path").alias("folder_path"))
     proj_docs = proj_docs.join(paths, "folder_id", "left")
@@ -320,9 +321,9 @@ def resolve_grid_citations(messages: DataFrame, reviews: DataFrame, cells: DataF
         ok = _is_number(_vtype(e, "$.col_index")) & _is_number(_vtype(e, "$.row_index"))
         return F.struct(
             ok.alias("keep"),
-            F.when(_is_number(_vtype(e, "$.ref")), F.try_variant_get(e, "$.ref", "double").cast("int")).alias("ref"),
-            F.try_variant_get(e, "$.col_index", "double").cast("int").alias("col_index"),
-            F.try_variant_get(e, "$.row_index", "double").cast("int").alias("row_index"),
+            F.when(_is_number(_vtype(e, "$.ref")), F.try_variant_get(e, "$.ref", "double").try_cast("int")).alias("ref"),
+            F.try_variant_get(e, "$.col_index", "double").try_cast("int").alias("col_index"),
+            F.try_variant_get(e, "$.row_index", "double").try_cast("int").alias("row_index"),
             F.when(_vtype(e, "$.quote") == "STRING", F.try_variant_get(e, "$.quote", "string")).alias("quote"),
         )
 

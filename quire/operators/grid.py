@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.functions.cells import strict_json
 from quire.functions.cells import (
     CELL_KEY,
     CITATION_PATTERN,
@@ -113,7 +114,7 @@ def reply_lines(replies: DataFrame, keys: list[str]) -> DataFrame:
     lines = replies.select(*keys, F.posexplode(F.split(F.coalesce("reply_text", F.lit("")), "\n")).alias("line_no", "line"))
     trimmed = ws_trim("line")
     parsed = lines.select(*keys, "line_no", trimmed.alias("line")).where(F.col("line").startswith("{")).select(
-        *keys, "line_no", F.try_parse_json("line").alias("v")
+        *keys, "line_no", strict_json("line").alias("v")
     )
     return parsed.where(F.col("v").isNotNull()).select(*keys, "line_no", number_column_index(F.col("v")).alias("col_num"), "v").where(
         F.col("col_num").isNotNull()
@@ -361,7 +362,7 @@ def grid_positions(reviews, cells, catalog):
         catalog.select("document_id", "filename", "created_at"), "document_id"
     )
     # One review may hold a large share of all documents: number rows without a single-task window.
-    docs = positions(docs, ["review_id"], ["created_at", "document_id"], "row_pos", start=0)
+    docs = positions(docs, ["review_id"], "created_at", "document_id", "row_pos", start=0)
     return cols, docs
 
 
@@ -392,7 +393,7 @@ def regenerate_cells(replies: DataFrame) -> DataFrame:
     )
     unfenced = F.regexp_replace(F.regexp_replace("raw", r"(?i)^```(?:json)?\n?", ""), r"\n?```\z", "")
     body = ws_trim(unfenced)
-    v = F.try_parse_json(body)
+    v = strict_json(body)
     ok = v.isNotNull() & ~F.is_variant_null(v)
     s = ws_trim(F.coalesce(F.try_variant_get(v, "$.summary", "string"), F.try_variant_get(v, "$.value", "string"), F.lit("")))
     from quire.functions.cells import flag_or

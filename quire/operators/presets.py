@@ -1,76 +1,64 @@
 """Column presets and prompt drafting for review columns.
 
-A new column titled, say, "Governing law" takes its prompt, answer format and tags from
-the first preset whose title pattern matches (case-insensitive); columns matching none
-get a generic prompt.  The presets below are our own samples; teams replace them with
-their house templates.  The preset table has a fixed, small size, so it is broadcast.
+What a column should hold shows in its title: "Signing date" asks for a date, "Is subletting
+allowed" for a yes or no.  A column without a prompt takes the answer format of the first kind
+of question whose words occur in its title, and a prompt that fits it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import ws_trim
 from quire.operators.grid import review_columns
 
-# (name, title pattern, format, tags, prompt) in priority order.
+# (kind of question, words that signal it, format, tags, prompt), in order of precedence.
 PRESETS = [
-    ("Parties", r"\bpart(y|ies)\b", "bulleted_list", None,
-     "List every party with its legal name and its role in the agreement."),
-    ("Governing law", r"\bgoverning law\b|\bjurisdiction\b", "text", None,
-     "Name the law that governs the agreement and any courts given jurisdiction."),
-    ("Effective date", r"\beffective date\b|\bcommencement\b", "date", None,
-     "Give the date on which the agreement takes effect."),
-    ("Term", r"\bterm\b|\bduration\b", "text", None,
-     "State how long the agreement lasts and how it can be renewed."),
-    ("Termination", r"\bterminat", "text", None,
-     "Summarise who may end the agreement, on what grounds and with what notice."),
-    ("Change of control", r"\bchange of control\b", "yes_no", None,
-     "Does a change of control of a party trigger consent, notice or termination rights?"),
-    ("Assignment", r"\bassign", "yes_no", None,
-     "May a party assign or transfer the agreement without the other party's consent?"),
-    ("Liability cap", r"\bliabilit|\bcap\b", "monetary_amount", None,
-     "Give the maximum aggregate liability under the agreement."),
-    ("Fees", r"\bfee|\bprice|\bconsideration\b|\bpayment\b", "monetary_amount", None,
-     "Give the fees or price payable under the agreement."),
-    ("Interest rate", r"\binterest\b|\brate\b", "percentage", None,
-     "Give the interest or default rate that applies."),
-    ("Currency", r"\bcurrenc", "currency", None,
-     "List the currencies in which amounts are stated."),
-    ("Confidentiality", r"\bconfidential", "yes_no", None,
-     "Does the agreement impose confidentiality obligations?"),
-    ("Risk rating", r"\brisk\b|\brating\b", "tag", ["Low", "Medium", "High"],
-     "Rate the overall legal risk of the agreement."),
+    ("currency", ["currency", "currencies"], "currency", None, "In which currencies is \"{title}\" stated?"),
+    ("date", ["date", "deadline", "expiry", "when"], "date", None, "Which date does the document set for \"{title}\"?"),
+    ("percentage", ["percent", "percentage", "rate", "ratio"], "percentage", None,
+     "Which percentage applies to \"{title}\"?"),
+    ("amount", ["amount", "cap", "cost", "costs", "fee", "fees", "price", "rent", "salary"], "monetary_amount", None,
+     "Which sum of money does the document give for \"{title}\"?"),
+    ("count", ["count", "days", "months", "number", "quantity", "years"], "number", None,
+     "Which number does the document give for \"{title}\"?"),
+    ("assessment", ["exposure", "priority", "rating", "risk", "severity"], "tag", ["Low", "Medium", "High"],
+     "Assess \"{title}\" from what the document says."),
+    ("decision", ["allowed", "are", "can", "does", "is", "may", "permitted", "required", "whether"], "yes_no", None,
+     "Answer yes or no, with the clause that decides it: \"{title}\"."),
+    ("list", ["conditions", "exceptions", "list", "names", "obligations", "parties", "who"], "bulleted_list", None,
+     "List everything the document names under \"{title}\", one item a line."),
 ]
 
-FALLBACK = "Extract from each document what it says about \"{title}\", briefly and with citations; answer Not addressed when it is silent."
+FALLBACK = "Summarise what the document says about \"{title}\" and cite it; if it says nothing, answer Not addressed."
 
 
-def preset_table(spark: SparkSession) -> DataFrame:
-    rows = [(i, n, "(?i)" + p, f, t, pr) for i, (n, p, f, t, pr) in enumerate(PRESETS)]
-    return spark.createDataFrame(rows, "priority INT, preset STRING, pattern STRING, format STRING, tags ARRAY<STRING>, prompt STRING")
+def _matching_preset(title: Column) -> Column:
+    """The first preset with a word of ``title``, as a struct; null if none has."""
+    words = F.split(F.lower(title), r"[^\p{L}]+")
+    kind = "struct<preset:string,format:string,tags:array<string>,prompt:string>"
+    found = F.lit(None).cast(kind)
+    for name, signals, answer, tags, prompt in reversed(PRESETS):
+        preset = F.struct(F.lit(name), F.lit(answer), F.array(*map(F.lit, tags)) if tags else F.lit(None), F.lit(prompt))
+        found = F.when(F.arrays_overlap(words, F.array(*map(F.lit, signals))), preset.cast(kind)).otherwise(found)
+    return found
 
 
 def resolve_presets(reviews: DataFrame) -> DataFrame:
-    """Every column with its resolved prompt, format and tags: stored values win; a column
-    without a prompt takes the first matching preset, else the generic prompt."""
-    spark = reviews.sparkSession
-    cols = review_columns(reviews)
-    presets = F.broadcast(preset_table(spark))
+    """Every column with its prompt, format and tags.  Stored prompts win, with the format and
+    tags beside them; a column without a prompt takes the first matching preset, else a generic
+    prompt.  Columns without a title and a prompt have none."""
     title = ws_trim(F.coalesce("name", F.lit("")))
-    m = cols.join(presets, F.expr("regexp_like(trim(coalesce(name, '')), pattern)"), "left")
-    best = m.groupBy("review_id", "col_pos").agg(
-        F.min_by(F.struct("preset", presets["format"].alias("p_format"), presets["tags"].alias("p_tags"),
-                          presets["prompt"].alias("p_prompt")), "priority").alias("p"))
-    j = cols.join(best, ["review_id", "col_pos"])
+    cols = review_columns(reviews).withColumn("p", _matching_preset(title))
     needs = F.coalesce(ws_trim("prompt"), F.lit("")) == ""
-    fallback = F.when(title != "", F.replace(F.lit(FALLBACK), F.lit("{title}"), title))
-    return j.select(
+    matched = needs & F.col("p").isNotNull()
+    template = F.coalesce(F.col("p.prompt"), F.lit(FALLBACK))
+    return cols.select(
         "review_id", "column_index", "name",
-        F.when(needs, F.coalesce(F.col("p.p_prompt"), fallback)).otherwise(F.col("prompt")).alias("prompt"),
-        F.when(needs & F.col("p.preset").isNotNull(), F.col("p.p_format")).otherwise(F.col("format")).alias("format"),
-        F.when(needs & F.col("p.preset").isNotNull(), F.col("p.p_tags")).otherwise(F.col("tags")).alias("tags"),
+        F.when(~needs, F.col("prompt")).when(title != "", F.replace(template, F.lit("{title}"), title)).alias("prompt"),
+        F.when(matched, F.col("p.format")).otherwise(F.col("format")).alias("format"),
+        F.when(matched, F.col("p.tags")).otherwise(F.col("tags")).alias("tags"),
         F.when(needs, F.coalesce(F.col("p.preset"), F.lit("generic"))).alias("preset"),
     )
 

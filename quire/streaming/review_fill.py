@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.functions.cells import strict_json
 from quire.functions.cells import CELL_KEY, answer_fields, number_column_index
 from quire.functions.text import ws_trim
 from quire.operators import grid
@@ -39,7 +40,7 @@ def reply_answers(replies: DataFrame, open_cols: DataFrame) -> DataFrame:
     r = r.join(open_cols, ["review_id", "document_id"])  # replies outside the grid are ignored
     lines = F.transform(F.split(F.coalesce("reply_text", F.lit("")), "\n"), lambda l: ws_trim(l))
     parsed = F.transform(lines, lambda l, i: F.struct(
-        i.alias("i"), F.when(l.startswith("{"), F.try_parse_json(l)).alias("v")))
+        i.alias("i"), F.when(l.startswith("{"), strict_json(l)).alias("v")))
     parsed = F.transform(parsed, lambda p: F.struct(p["i"].alias("i"), number_column_index(p["v"]).alias("c"), p["v"].alias("v")))
     r = r.withColumn("_lines", F.filter(parsed, lambda p: p["c"].isNotNull()))
     per_col = F.transform("open_cols", lambda c: F.struct(

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from quire.operators import access, catalog, conversations, drafting, grid
+from quire.operators import access, catalog, conversations, drafting, grid, presets
 from quire.schemas import TABLE_SCHEMAS
 
 T0 = dt.datetime(2026, 1, 1)
@@ -67,14 +67,22 @@ def test_link_markers(spark):
 
 
 def test_clause_labels(spark):
-    sections = spark.createDataFrame([(1, 0, "Services Agreement", "Term", 1, "one\ntwo\nthree")],
-                                     "version_id long, section_idx int, title string, heading string, level int, content string")
-    blocks = drafting.classify_clauses(sections).orderBy("line_idx").collect()
-    assert [(b.kind, b.level, b.text) for b in blocks] == [("heading", 0, "TERM"), ("body", 1, "one"), ("body", 2, "two"),
-                                                          ("body", 2, "three")]
-    leveled = spark.createDataFrame([(1, i, b.level) for i, b in enumerate(blocks)], "version_id long, para_idx int, level int")
-    labels = [r.label for r in drafting.number_clauses(leveled).orderBy("para_idx").collect()]
-    assert labels == ["1.", "1.1", "(a)", "(b)"]
+    # Made-up draft for the test.
+    listed = "Terms apply:\n(a) one\n(b) two\n(c) three\n(d) four\n(i) inner\n(ii) inner\n2.1 Typed"
+    letters = "\n".join(f"({c}) x" for c in "ghijuvwxy")
+    sections = spark.createDataFrame(
+        [(1, 0, "Services Agreement", "Services agreement", 1, None), (1, 1, "Services Agreement", "1. Term", 1, listed),
+         (1, 2, "Services Agreement", "Letters", 2, letters), (1, 3, "Services Agreement", "Signature page", 1, "For the buyer\nName: ____"),
+         (2, 0, None, None, None, "By:\nDate: ...")],
+        "version_id long, section_idx int, title string, heading string, level int, content string")
+    blocks = drafting.classify_clauses(sections).orderBy("version_id", "section_idx", "line_idx").collect()
+    got = [(b.section_idx, b.level, b.numbered, b.text) for b in blocks if b.version_id == 1]
+    assert got[:10] == [
+        (0, 0, False, "Services agreement"), (1, 0, True, "Term"), (1, 1, True, "Terms apply:"), (1, 2, True, "one"), (1, 2, True, "two"),
+        (1, 2, True, "three"), (1, 2, True, "four"), (1, 3, True, "inner"), (1, 3, True, "inner"), (1, 1, True, "Typed")]
+    assert [x[1] for x in got if x[0] == 2] == [1] + [3] * 9
+    assert [x[1:] for x in got if x[0] == 3] == [(0, False, "Signature page"), (None, False, "For the buyer"), (None, False, "Name: ____")]
+    assert [(b.numbered, b.text) for b in blocks if b.version_id == 2] == [(False, "By:"), (False, "Date: ...")]
     deep = spark.createDataFrame([(2, i, l) for i, l in enumerate([0, 1, 2, 3, 3, 4, 2, 1, 0, 1])], "version_id long, para_idx int, level int")
     assert [r.label for r in drafting.number_clauses(deep).orderBy("para_idx").collect()] == [
         "1.", "1.1", "(a)", "(i)", "(ii)", "(A)", "(b)", "1.2", "2.", "2.1"]
@@ -110,3 +118,48 @@ def test_html_to_markdown(spark):
     out = [r[0] for r in df.select(html_to_markdown_col(F.col("h"))).collect()]
     assert out[0] == "## Title\n\nHello < **World**\n\n- a\nx"
     assert out[1] == "# A\n\nB\n\nc"
+
+
+def test_presets_by_kind_of_question(spark):
+    columns = [{"index": i, "name": n, "prompt": p, "format": f, "tags": None} for i, (n, p, f) in enumerate([
+        ("Signing date", None, None), ("Is subletting allowed", " ", "text"), ("Scope", None, "text"), ("Rent", "Own prompt", "text"), (None, None, None)])]
+    reviews = frame(spark, "reviews", [(1, None, 1, None, columns, None, None, None, [], T0, T0)])
+    rows = {r.column_index: r for r in presets.resolve_presets(reviews).collect()}
+    assert [(rows[i].preset, rows[i].format) for i in range(5)] == [
+        ("date", "date"), ("decision", "yes_no"), ("generic", "text"), (None, "text"), ("generic", None)]
+    assert rows[3].prompt == "Own prompt" and "Scope" in rows[2].prompt and rows[4].prompt is None
+
+
+def test_only_whole_json_is_decoded(spark):
+    from quire.functions.cells import decode_content
+
+    # Made-up cell contents: JSON, text that starts like JSON, and JSON with something behind it.
+    texts = ['{"summary":"a"}', "30 days notice", "true story", '{"summary":"a"} trailing', '1],[2', "null", ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(decode_content("t")["summary"]).collect()] == ["a", *texts[1:6], None]
+
+
+def test_large_numbers_in_answers(spark):
+    # Made-up assistant answer with numbers that no page or marker can have.
+    text = 'See [12345678901]. <CITATIONS>[{"ref":1,"doc_id":"d","page":"99999999999","quote":"w"}]</CITATIONS>'
+    message = _assistant(spark, 1, text, [])
+    assert [(r.ref, r.linked) for r in conversations.link_markers(message).collect()] == [(None, False)]
+    assert [(r.ref, r.page_start) for r in conversations.parse_citations(message).collect()] == [(1, None)]
+
+
+def test_positions_do_not_depend_on_partitions(spark):
+    from pyspark.sql import Window
+
+    from quire.functions.positions import positions
+
+    rows = spark.range(120_000).select(
+        F.col("id"), F.when(F.col("id") % 7 > 0, F.pmod(F.hash("id"), F.lit(3)) * 0 + F.col("id") % 2).alias("g"),
+        F.timestamp_seconds(1_750_000_000 + F.pmod(F.xxhash64("id"), F.lit(900_000))).alias("t"), F.repeat(F.lit("x"), 40).alias("pad"))
+    for coalesce in ("true", "false"):
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+        for newest in (False, True):
+            first = F.col("t").desc() if newest else F.col("t")
+            both = positions(rows.repartition(40), ["g"], "t", "id", "pos", newest_first=newest).withColumn(
+                "want", F.row_number().over(Window.partitionBy("g").orderBy(first, "id")))
+            assert both.agg(F.count("*"), F.count_if(F.col("pos") != F.col("want")), F.count("pad")).first() == (120_000, 0, 120_000)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
