@@ -62,7 +62,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_labels: int = 40_000, max_featur
         return lambda texts: map(one, texts)
 
     kept = map_texts(rows.select("toxic", "text"), "a bigint, b bigint, words array<string>", start)
-    kept = kept.dropDuplicates(["a"]).dropDuplicates(["b"])
+    for sketch in ("a", "b"):  # of texts with the same sketch, always the same one stays
+        kept = kept.groupBy(sketch).agg(F.max(F.struct(*kept.columns)).alias("one")).select("one.*")
     counted = kept.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
         F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
     stems = [F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("-"))) for n in STEM_LETTERS]
