@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import map_texts, packed, shared_dir
+from .common import map_texts, packed, shared_dir, staged
 
 # White space in the sense of Unicode, as the vocabulary's splitter has it.
 OTHER_SPACES = (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -78,5 +78,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str | None =
     misses = distinct.join(cached(), "digest", "left_anti")
     counted = map_texts(misses, "n_tokens bigint", lambda: _counter(shared.value))
     counted.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache_path)
-    return rows.select("row", "digest", F.octet_length("text").cast("bigint").alias("n_bytes")).join(cached(), "digest").select(
+    # Read from files, the counts leave the planner free to split the rows of a much-copied text.
+    counts = staged(cached())
+    return rows.select("row", "digest", F.octet_length("text").cast("bigint").alias("n_bytes")).join(counts, "digest").select(
         "row", "n_bytes", "n_tokens")
