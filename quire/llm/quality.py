@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import cut, map_texts, staged
+from .common import BROADCAST_BYTES, map_texts, staged
 
 SYMBOLS = "#*$%&|<>"
 STATISTICS = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, n_lines bigint, n_upper bigint, n_marks bigint"
@@ -83,6 +83,12 @@ def _estimates(moments: DataFrame, size: int) -> DataFrame:
     return moments.mapInArrow(run, "g string, start int, mean array<double>, inverse array<double>, volume double")
 
 
+def _per_group(facts: DataFrame) -> DataFrame:
+    """``facts`` (a few numbers per group) computed once; broadcast if its files are small, so
+    that the rows of a large group stay where they are."""
+    return staged(facts, BROADCAST_BYTES)
+
+
 def tightest_majority(vectors: DataFrame, names: list[str], share: float = 0.75, steps: int = 4) -> DataFrame:
     """(g, mean, inverse, middle) per group ``g`` of ``vectors``: the minimum-covariance-
     determinant estimate over ``share`` of its rows, and the median distance from it.
@@ -91,7 +97,7 @@ def tightest_majority(vectors: DataFrame, names: list[str], share: float = 0.75,
     concentration steps over all rows: keep the nearest share, estimate anew.  The start with the
     smaller determinant wins.  Every step is an aggregate, so groups may have any size."""
     middle = F.percentile_approx
-    centre = vectors.groupBy("g").agg(*[middle(n, 0.5, 1000).alias(f"m_{n}") for n in names])
+    centre = _per_group(vectors.groupBy("g").agg(*[middle(n, 0.5, 1000).alias(f"m_{n}") for n in names]))
     near = vectors.join(centre, "g")
     off = [F.abs(F.col(n) - F.col(f"m_{n}")) / floor for n, floor in zip(names, FLOORS)]
     rows = near.select("g", *names, F.posexplode(F.array(sum((x * x for x in off), F.lit(0.0)), F.greatest(*off))).alias("start", "d"))
@@ -100,15 +106,16 @@ def tightest_majority(vectors: DataFrame, names: list[str], share: float = 0.75,
         if estimate is not None:
             both = vectors.join(estimate, "g")
             rows = both.select("g", *names, "start", _distance(names).alias("d"))
-        limit = rows.groupBy("g", "start").agg(middle("d", share, 1000).alias("limit"))
+        limit = _per_group(rows.groupBy("g", "start").agg(middle("d", share, 1000).alias("limit")))
         inner = rows.join(limit, ["g", "start"]).where("d <= limit")
         moments = inner.groupBy("g", "start").agg(
             F.count("*").alias("n"), F.array(*[F.sum(n) for n in names]).alias("sums"),
             F.array(*[F.sum(F.col(a) * F.col(b)) for a in names for b in names]).alias("products"))
-        estimate = cut(_estimates(moments, len(names)))
-    best = estimate.groupBy("g").agg(F.min_by(F.struct("mean", "inverse"), F.struct("volume", "start")).alias("e")).select("g", "e.*")
+        estimate = _per_group(_estimates(moments, len(names)))
+    best = _per_group(
+        estimate.groupBy("g").agg(F.min_by(F.struct("mean", "inverse"), F.struct("volume", "start")).alias("e")).select("g", "e.*"))
     medians = vectors.join(best, "g").groupBy("g").agg(middle(_distance(names), 0.5, 1000).alias("middle"))
-    return cut(best.join(medians, "g"))
+    return _per_group(best.join(medians, "g"))
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
@@ -128,11 +135,11 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     names = [f"x{i}" for i in range(len(FLOORS))]
     rows = staged(counted.withColumn("base_failed", failed).select("*", *[x.alias(n) for x, n in zip(_vector(), names)]))
     by_source = F.to_json(F.struct("lang", "source"))
-    sizes = rows.where("not base_failed").groupBy(by_source.alias("s")).agg(F.count("*").alias("size"))
+    sizes = _per_group(rows.where("not base_failed").groupBy(by_source.alias("s")).agg(F.count("*").alias("size")))
     grouped = (rows.withColumn("s", by_source).join(sizes, "s", "left")
-               .withColumn("g", F.when(F.col("size") >= min_group, F.col("s")).otherwise(F.to_json(F.struct("lang")))).drop("s", "size"))
+               .withColumn("g", F.when(F.col("size") >= min_group, F.col("s")).otherwise(F.concat(F.lit("pool "), F.to_json(F.struct("lang"))))).drop("s", "size"))
     sound = grouped.where("not base_failed").select("g", *names)
-    large = sound.groupBy("g").agg(F.count("*").alias("size")).where(F.col("size") >= min_group).select("g")
+    large = _per_group(sound.groupBy("g").agg(F.count("*").alias("size")).where(F.col("size") >= min_group).select("g"))
     estimate = tightest_majority(staged(sound.join(large, "g")), names)
     scale = F.col("middle") / chi_square(0.5, len(names))
     judged = grouped.join(estimate, "g", "left").withColumn("distance", _distance(names) / F.greatest(scale, F.lit(1.0)))
