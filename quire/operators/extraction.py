@@ -82,7 +82,7 @@ def rule_responses(requests: DataFrame, reviews: DataFrame) -> DataFrame:
     match = F.coalesce(first["m"], F.lit(""))
     found = match != ""
     page = first["page"]
-    quote = F.trim(F.substring(match, 1, 160))
+    quote = F.trim(match)
     cite = F.concat(F.lit(" [[page:"), page.cast("string"), F.lit("||quote:"), quote, F.lit("]]"))
     summary = (F.when(fmt == "yes_no", F.when(found, F.concat(F.lit("[[Yes]]"), cite)).otherwise(F.lit("[[No]]")))
                .when(fmt == "tag", F.when(tag_hit.isNotNull(), F.concat(F.lit("[[") , tag_hit, F.lit("]]"))).otherwise(F.lit("Not found")))

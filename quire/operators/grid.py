@@ -183,9 +183,10 @@ def fill_review_grid(reviews, cells, catalog, projects, profiles, replies) -> Da
 
 
 def build_requests(reviews, cells, catalog, projects, profiles, page_texts, runs,
-                   max_chars: int = MAX_REQUEST_CHARS) -> DataFrame:
+                   max_chars: int | None = MAX_REQUEST_CHARS) -> DataFrame:
     """One extraction request per (review, document) with pending columns: the pending
-    column indexes and formats in index order, and the active text cut at ``max_chars``."""
+    column indexes and formats in index order, and the active text cut at ``max_chars``
+    (whole if None)."""
     current = current_cells(cells)
     columns = review_columns(reviews)
     docs = fill_documents(reviews, cells, catalog, projects, profiles)
@@ -203,8 +204,8 @@ def build_requests(reviews, cells, catalog, projects, profiles, page_texts, runs
     return with_text.select(
         "review_id", "document_id",
         F.col("_c.column_index").alias("columns"), F.col("_c.format").alias("formats"),
-        F.length(full).alias("full_chars"), (F.length(full) > max_chars).alias("truncated"),
-        F.substring(full, 1, max_chars).alias("text"),
+        F.length(full).alias("full_chars"), (F.lit(False) if max_chars is None else F.length(full) > max_chars).alias("truncated"),
+        (full if max_chars is None else F.substring(full, 1, max_chars)).alias("text"),
     )
 
 
@@ -222,10 +223,10 @@ def create_grid(reviews, catalog, projects, profiles) -> DataFrame:
     )
 
 
-def reconcile_grid(reviews, cells, catalog, projects, profiles) -> DataFrame:
-    """Align each review's cells with its document list: listed documents with cells stay,
-    new listed documents are admitted if readable, unlisted ones lose their cells; every
-    kept or admitted document gets the pending cells it lacks."""
+def reconciled_documents(reviews, cells, catalog, projects, profiles) -> DataFrame:
+    """Documents each review keeps or admits, with ``mult``, the times its list names them:
+    listed documents with cells stay, new ones are admitted if readable.  Reviews without a
+    list keep the documents of their cells."""
     pa = project_access(projects, profiles)
     with_cells = cells.select("review_id", "document_id").distinct()
     listed_mult = (
@@ -237,11 +238,17 @@ def reconcile_grid(reviews, cells, catalog, projects, profiles) -> DataFrame:
     listed_new = readable_by(listed_mult.join(with_cells, ["review_id", "document_id"], "left_anti"), catalog, pa)
     unlisted_reviews = reviews.where(F.col("document_ids").isNull()).select("review_id")
     kept_unlisted = with_cells.join(unlisted_reviews, "review_id", "left_semi").withColumn("mult", F.lit(1))
-    docs = (
+    return (
         listed_with_cells.select("review_id", "document_id", "mult")
         .unionByName(listed_new.select("review_id", "document_id", "mult"))
         .unionByName(kept_unlisted)
     )
+
+
+def reconcile_grid(reviews, cells, catalog, projects, profiles) -> DataFrame:
+    """Align each review's cells with its document list: documents no longer listed lose
+    their cells; every kept or admitted document gets the pending cells it lacks."""
+    docs = reconciled_documents(reviews, cells, catalog, projects, profiles)
     existing = cells.join(docs.select("review_id", "document_id"), ["review_id", "document_id"], "left_semi").select(
         *CELL_KEY
     ).distinct().withColumn("origin", F.lit("kept")).withColumn("n_added", F.lit(0))

@@ -3,7 +3,7 @@
 from quire.functions.sql_text import sql_trim
 from quire.operators.grid_sql import CITATION_RE2, DECODED_CELLS_CTE
 
-DONE_SUMMARIES_CTE = f"SELECT review_id, document_id, column_index, summary FROM ({DECODED_CELLS_CTE}) WHERE status = 'done' AND summary IS NOT NULL"
+DONE_SUMMARIES_CTE = f"SELECT review_id, document_id, column_index, summary FROM ({DECODED_CELLS_CTE}) WHERE status = 'done'"
 
 CELL_CITATIONS_CTE = f"""
 SELECT review_id, document_id, column_index,
@@ -11,7 +11,7 @@ SELECT review_id, document_id, column_index,
   list_transform(regexp_extract_all(summary, '{CITATION_RE2}', 2), lambda x: {sql_trim("x")}) AS quotes,
   coalesce(list_aggregate(list_transform(regexp_split_to_array(summary, '{CITATION_RE2}'),
       lambda x, i: CASE WHEN i = 1 THEN x ELSE '§' || (i - 2) || '§' || x END), 'string_agg', ''), '') AS processed
-FROM ({DONE_SUMMARIES_CTE})
+FROM ({DONE_SUMMARIES_CTE}) WHERE summary IS NOT NULL
 """
 
 CELL_CITATIONS_SQL = CELL_CITATIONS_CTE

@@ -35,6 +35,19 @@ def new_cell_id(key_cols=CELL_KEY) -> F.Column:
     return -(F.abs(F.xxhash64(*[F.col(c) for c in key_cols], F.lit("cell"))) + 1)
 
 
+def merge_cells(cells: DataFrame, results: DataFrame) -> DataFrame:
+    """``cells`` with new results (same columns, one row per key): every stored row of a key
+    takes its result; keys without rows are inserted."""
+    keyed = results.select(*CELL_KEY, F.col("status").alias("_s"), F.col("content").alias("_c"), F.lit(True).alias("_hit"))
+    rewritten = cells.join(keyed, CELL_KEY, "left").select(
+        "cell_id", *CELL_KEY,
+        F.when(F.col("_hit").isNotNull(), F.col("_c")).otherwise(F.col("content")).alias("content"),
+        F.when(F.col("_hit").isNotNull(), F.col("_s")).otherwise(F.col("status")).alias("status"), "created_at")
+    inserted = results.join(cells.select(*CELL_KEY).distinct(), CELL_KEY, "left_anti").select(
+        "cell_id", *CELL_KEY, "content", "status", "created_at")
+    return rewritten.unionByName(inserted)
+
+
 def run_fill_review_grid(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     as_of = as_of or dt.datetime.now(dt.timezone.utc)
     ts = F.lit(as_of).cast("timestamp")
@@ -49,16 +62,7 @@ def run_fill_review_grid(spark: SparkSession, data_dir: str, out_dir: str, as_of
     result.select("cell_id", *CELL_KEY, "status", content.alias("content"), ts.alias("created_at")).write.parquet(
         os.path.join(updates, "step=result"))
     res = spark.read.parquet(os.path.join(updates, "step=result"))
-    # Every stored row of a pending key takes the result; keys without rows are inserted.
-    keyed = res.select(*CELL_KEY, F.col("status").alias("_s"), F.col("content").alias("_c"), F.lit(True).alias("_hit"))
-    cells = t.review_cells.join(keyed, CELL_KEY, "left")
-    rewritten = cells.select(
-        "cell_id", *CELL_KEY,
-        F.when(F.col("_hit").isNotNull(), F.col("_c")).otherwise(F.col("content")).alias("content"),
-        F.when(F.col("_hit").isNotNull(), F.col("_s")).otherwise(F.col("status")).alias("status"), "created_at")
-    inserted = res.join(t.review_cells.select(*CELL_KEY).distinct(), CELL_KEY, "left_anti").select(
-        "cell_id", *CELL_KEY, "content", "status", "created_at")
-    rewritten.unionByName(inserted).write.parquet(os.path.join(out_dir, "review_cells.parquet"))
+    merge_cells(t.review_cells, res).write.parquet(os.path.join(out_dir, "review_cells.parquet"))
     out = os.path.join(out_dir, "fill_result.parquet")
     grid.merge_answers(pending, answers).drop("current_cell_id").write.parquet(out)
     return spark.read.parquet(out)

@@ -70,11 +70,12 @@ def regenerate_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every pending extraction request with the rule backend."""
+    """Answer every pending extraction request with the rule backend, which reads whole documents."""
     from quire.operators import extraction
 
     t = Tables(spark, data_dir)
-    reqs = grid.build_requests(t.reviews, t.review_cells, t.doc_catalog, t.projects, t.profiles, t.page_texts, t.doc_runs)
+    reqs = grid.build_requests(t.reviews, t.review_cells, t.doc_catalog, t.projects, t.profiles, t.page_texts, t.doc_runs,
+                               max_chars=None)
     return extraction.rule_responses(reqs, t.reviews)
 
 

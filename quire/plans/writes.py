@@ -13,7 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.functions.cells import CELL_KEY
 from quire.operators import access, catalog, conversations, grid
+from quire.plans.fill_job import merge_cells, new_cell_id
 from quire.sources import uploads as upload_ops
 from quire.sources.tables import Tables, write_table
 
@@ -140,3 +142,59 @@ def replicate_documents(spark: SparkSession, data_dir: str, requests: DataFrame,
     write_table(t.doc_catalog.unionByName(new_cat), out_dir, "doc_catalog")
     write_table(t.doc_versions.unionByName(new_ver), out_dir, "doc_versions")
     return copies
+
+
+def reconcile_grid(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Cells without those of documents dropped from their review's list and with the missing
+    pending ones, and reviews whose lists hold only the admitted documents, each once."""
+    t = Tables(spark, data_dir)
+    inputs = (t.reviews, t.review_cells, t.doc_catalog, t.projects, t.profiles)
+    docs = grid.reconciled_documents(*inputs)
+    result = grid.reconcile_grid(*inputs)
+    added = result.where("origin = 'added'").select(*CELL_KEY, F.explode(F.sequence(F.lit(1), F.col("n_added"))).alias("copy"))
+    pending = added.select(
+        new_cell_id([*CELL_KEY, "copy"]).alias("cell_id"), *CELL_KEY, F.lit(None).cast("string").alias("content"),
+        F.lit("pending").alias("status"), _now(as_of).alias("created_at"))
+    kept = t.review_cells.join(docs, ["review_id", "document_id"], "left_semi")
+    write_table(kept.unionByName(pending), out_dir, "review_cells")
+    admitted = docs.groupBy("review_id").agg(F.collect_set("document_id").alias("_d"))
+    listed = F.array_intersect("document_ids", F.coalesce("_d", F.array().cast("array<bigint>")))
+    write_table(t.reviews.join(admitted, "review_id", "left").withColumn("document_ids", listed).select(*t.reviews.columns),
+                out_dir, "reviews")
+    return result
+
+
+def regenerate_cells(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """The cells table with the outcome of every single-cell rerun."""
+    t = Tables(spark, data_dir)
+    result = grid.regenerate_cells(t.grid_replies)
+    content = F.when(F.col("status") == "done", F.to_json(F.struct("summary", "flag", "reasoning")))
+    cells = result.select(new_cell_id().alias("cell_id"), *CELL_KEY, content.alias("content"), "status", _now(as_of).alias("created_at"))
+    write_table(merge_cells(t.review_cells, cells), out_dir, "review_cells")
+    return result
+
+
+def assign_to_project(spark: SparkSession, data_dir: str, requests: DataFrame, out_dir: str,
+                      as_of: dt.datetime | None = None) -> DataFrame:
+    """Catalog and versions after assigning documents (document_id, target_project_id): moved
+    ones change their project; copies are new documents whose only version repeats the source's
+    current one.  A copy of a document whose current version is missing has no version."""
+    t = Tables(spark, data_dir)
+    result = catalog.assign_to_project(t.doc_catalog, t.doc_versions, requests)
+    ts = _now(as_of)
+    moved = result.where("outcome = 'moved'").select("document_id", F.col("target_project_id").alias("_p"))
+    stored = t.doc_catalog.join(moved, "document_id", "left").withColumn("project_id", F.coalesce("_p", "project_id")).withColumn(
+        "updated_at", F.when(F.col("_p").isNotNull(), ts).otherwise(F.col("updated_at"))).select(*t.doc_catalog.columns)
+    sources = result.where("outcome = 'copied'").select(
+        "document_id", "target_project_id", F.abs(F.xxhash64(F.lit("assigned"), "document_id", "target_project_id")).alias("_doc"),
+        F.abs(F.xxhash64(F.lit("assigned-version"), "document_id", "target_project_id")).alias("_ver"))
+    current = t.doc_catalog.select("document_id", F.col("current_version_id").alias("version_id"))
+    versions = t.doc_versions.join(current, ["document_id", "version_id"]).join(sources, "document_id").withColumn(
+        "document_id", F.col("_doc")).withColumn("version_id", F.col("_ver")).withColumn("created_at", ts).select(*t.doc_versions.columns)
+    has_version = versions.select(F.col("document_id").alias("_doc"), F.col("version_id").alias("_copied"))
+    copies = t.doc_catalog.join(sources, "document_id").join(has_version, "_doc", "left").withColumns({
+        "document_id": F.col("_doc"), "project_id": F.col("target_project_id"), "folder_id": F.lit(None).cast("bigint"),
+        "current_version_id": F.col("_copied"), "created_at": ts, "updated_at": ts}).select(*t.doc_catalog.columns)
+    write_table(stored.unionByName(copies), out_dir, "doc_catalog")
+    write_table(t.doc_versions.unionByName(versions), out_dir, "doc_versions")
+    return result

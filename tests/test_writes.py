@@ -3,7 +3,8 @@ import os
 from pyspark.sql import functions as F
 
 from quire.plans import writes
-from quire.sources.tables import Tables
+from quire.schemas import TABLE_SCHEMAS
+from quire.sources.tables import Tables, read_table, write_table
 
 
 def test_writers(spark, sf01_dir, scratch_dir):
@@ -25,3 +26,59 @@ def test_writers(spark, sf01_dir, scratch_dir):
     copies = writes.replicate_documents(spark, sf01_dir, reqs, out("copies"))
     cat = spark.read.parquet(os.path.join(out("copies"), "doc_catalog.parquet"))
     assert cat.count() > t.doc_catalog.count() and copies.count() > 0
+
+
+def stored(spark, folder, **tables):
+    """A table folder holding the given rows (dicts; absent fields are null)."""
+    for name, rows in tables.items():
+        write_table(spark.createDataFrame(rows, TABLE_SCHEMAS[name]), folder, name)
+    return folder
+
+
+def values(spark, folder, name, *columns):
+    return sorted((tuple(r) for r in read_table(spark, folder, name).select(*columns).collect()), key=repr)
+
+
+def test_reconciled_cells_are_written(spark, scratch_dir):
+    columns = [{"index": 0, "name": "a"}, {"index": 2, "name": "b"}]
+    data = stored(
+        spark, os.path.join(scratch_dir, "in"), profiles=[{"user_id": 1, "email": "a@example.com"}], projects=[],
+        doc_catalog=[{"document_id": d, "owner_id": 2 if d == 9 else 1} for d in (11, 12, 13, 9)],
+        # 13 was dropped from the list; 12 is new and listed twice; 9 belongs to someone else.
+        reviews=[{"review_id": 5, "owner_id": 1, "columns_config": columns, "document_ids": [12, 9, 11, 12]}],
+        review_cells=[{"cell_id": i, "review_id": 5, "document_id": d, "column_index": 0, "status": "done", "content": "x"}
+                      for i, d in ((1, 11), (2, 13))])
+    out = os.path.join(scratch_dir, "out")
+    writes.reconcile_grid(spark, data, out)
+    assert values(spark, out, "reviews", "document_ids") == [([12, 11],)]
+    assert values(spark, out, "review_cells", "document_id", "column_index", "status") == [
+        (11, 0, "done"), (11, 2, "pending"), (12, 0, "pending"), (12, 0, "pending"), (12, 2, "pending"), (12, 2, "pending")]
+    assert read_table(spark, out, "review_cells").select("cell_id").distinct().count() == 6
+
+
+def test_rerun_cells_are_written_back(spark, scratch_dir):
+    data = stored(
+        spark, os.path.join(scratch_dir, "in"),
+        review_cells=[{"cell_id": i, "review_id": 5, "document_id": i, "column_index": 0, "status": "done", "content": "old"} for i in (1, 2, 3)],
+        grid_replies=[{"reply_id": i, "review_id": 5, "document_id": i, "column_index": 0, "reply_text": text}
+                      for i, text in ((1, '{"summary": "new", "flag": "red"}'), (2, None))])
+    out = os.path.join(scratch_dir, "out")
+    writes.regenerate_cells(spark, data, out)
+    assert values(spark, out, "review_cells", "cell_id", "status", "content") == [
+        (1, "done", '{"summary":"new","flag":"red","reasoning":""}'), (2, "error", None), (3, "done", "old")]
+
+
+def test_assigned_documents_are_written(spark, scratch_dir):
+    data = stored(
+        spark, os.path.join(scratch_dir, "in"),
+        doc_catalog=[{"document_id": d, "project_id": p, "filename": f"{d}.pdf", "current_version_id": 10 * d}
+                     for d, p in ((1, 7), (2, None), (3, 8), (4, 8))],
+        doc_versions=[{"version_id": 10 * d, "document_id": d, "version_number": d, "storage_path": f"v{d}"} for d in (1, 2, 3)])
+    out = os.path.join(scratch_dir, "out")
+    requests = spark.createDataFrame([(d, 7) for d in (1, 2, 3, 4)], "document_id bigint, target_project_id bigint")
+    writes.assign_to_project(spark, data, requests, out)
+    assert values(spark, out, "doc_catalog", "filename", "project_id") == [
+        ("1.pdf", 7), ("2.pdf", 7), ("3.pdf", 7), ("3.pdf", 8), ("4.pdf", 7), ("4.pdf", 8)]
+    new = read_table(spark, out, "doc_catalog").where("filename = '3.pdf' and project_id = 7").select("document_id", "current_version_id")
+    copied = read_table(spark, out, "doc_versions").join(new, "document_id")
+    assert [(r.version_id == r.current_version_id, r.version_number, r.storage_path) for r in copied.collect()] == [(True, 3, "v3")]
