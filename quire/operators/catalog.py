@@ -25,6 +25,12 @@ def pointed_versions(catalog: DataFrame, versions: DataFrame, cols: list[str]) -
     return j.drop(v.current_version_id).drop("_vdoc")
 
 
+def active_pointers(catalog: DataFrame, versions: DataFrame) -> DataFrame:
+    """(document_id, version_id) of every document whose pointer names one of its own versions."""
+    pointed = catalog.select("document_id", F.col("current_version_id").alias("version_id"))
+    return pointed.join(versions.select("document_id", "version_id"), ["document_id", "version_id"], "left_semi")
+
+
 def active_versions(catalog: DataFrame, versions: DataFrame) -> DataFrame:
     """Every document with its active version and its position in its project's listing
     (standalone documents: one listing per owner), oldest first."""

@@ -15,7 +15,7 @@ from quire.functions.cells import strict_json
 from quire.functions.positions import positions
 from quire.functions.text import WS_CLASS, ws_trim
 from quire.operators.access import chat_headers, project_access, readable_by
-from quire.operators.catalog import folder_paths
+from quire.operators.catalog import active_pointers, folder_paths
 from quire.operators.documents import accepted_text, assemble_pages
 
 CITATION_OPEN = "<CITATIONS>"
@@ -347,9 +347,10 @@ def document_texts(catalog: DataFrame, versions: DataFrame, page_texts: DataFram
                    pdf_style: str = "chat") -> DataFrame:
     """(document_id, version_id, text) for documents whose pointer names one of their own
     versions with content: PDF pages in ``pdf_style`` or the accepted Word text."""
-    ptr = _valid_pointer(catalog, versions).select("document_id", "version_id")
-    pdf = assemble_pages(page_texts, (pdf_style,)).select("version_id", "text", F.lit(0).alias("_k"))
-    word = accepted_text(runs).select("version_id", "text", F.lit(1).alias("_k"))
+    ptr = active_pointers(catalog, versions)
+    needed = ptr.select("version_id")  # other versions are left out before any text is put together
+    pdf = assemble_pages(page_texts.join(needed, "version_id", "left_semi"), (pdf_style,)).select("version_id", "text", F.lit(0).alias("_k"))
+    word = accepted_text(runs.join(needed, "version_id", "left_semi")).select("version_id", "text", F.lit(1).alias("_k"))
     texts = pdf.unionByName(word).groupBy("version_id").agg(F.min_by("text", "_k").alias("text"))
     return ptr.join(texts, "version_id").select("document_id", "version_id", "text")
 
@@ -362,7 +363,7 @@ def read_documents(messages, catalog, versions, projects, profiles, page_texts,
         "user_id", F.col("e.document_id").alias("document_id")).distinct()
     known = req.join(catalog.select("document_id"), "document_id", "left_semi")
     ok_access = readable_by(known, catalog, project_access(projects, profiles)).select("user_id", "document_id").withColumn("_acc", F.lit(True))
-    texts = document_texts(catalog, versions, page_texts, runs, "chat").withColumn("_txt", F.lit(True))
+    texts = document_texts(catalog.join(ok_access, "document_id", "left_semi"), versions, page_texts, runs, "chat").withColumn("_txt", F.lit(True))
     j = (req.join(catalog.select("document_id", F.lit(True).alias("_known")), "document_id", "left")
          .join(ok_access, ["user_id", "document_id"], "left").join(texts, "document_id", "left"))
     status = (F.when(F.col("_known").isNull(), "not_found").when(F.col("_acc").isNull(), "no_access")
@@ -381,10 +382,11 @@ def _activity_line(t: Column, label: Column, filename: Column, count: Column, ti
             .otherwise(F.concat(F.lit("applied workflow "), F.coalesce(title, F.lit("")))))
 
 
-def build_turns(messages: DataFrame, context: DataFrame, reviews: DataFrame, cells: DataFrame, catalog: DataFrame) -> DataFrame:
+def build_turns(messages: DataFrame, context: DataFrame, reviews: DataFrame, cells: DataFrame, catalog: DataFrame,
+                picked: DataFrame) -> DataFrame:
     """Ordered model input per chat (chat_id, turn, role, content): turn 0 lists the chat's
-    documents (or, for review chats, the grid's columns and rows); user turns carry their
-    attachments; the last assistant turn carries the prior tool activity."""
+    documents (or, for review chats, the grid's columns and rows); user turns start with their
+    attachments and the workflow ``picked`` for them (message_id, title); the last assistant turn carries the prior tool activity."""
     from quire.operators.grid import grid_positions
 
     docs = context.select("chat_id", F.struct(_label_no("label").alias("n"), F.concat(
@@ -402,7 +404,9 @@ def build_turns(messages: DataFrame, context: DataFrame, reviews: DataFrame, cel
         F.lit("\nRows:\n"), F.coalesce(F.array_join(F.transform("r", lambda x: F.concat(x["row_pos"].cast("string"), F.lit(": "), x["filename"])), "\n"), F.lit(""))
     ).alias("content"))
     first = docs.unionByName(grid_ctx).select("chat_id", F.lit(0).alias("turn"), F.lit("context").alias("role"), "content")
-    t = transcripts(messages).join(messages.select("message_id", "files"), "message_id")
+    t = transcripts(messages).join(messages.select("message_id", "files"), "message_id").join(
+        picked.select("message_id", F.col("title").alias("_workflow")), "message_id", "left")
+    workflow = F.coalesce(F.concat(F.lit("[Workflow: "), F.col("_workflow"), F.lit("]\n")), F.lit(""))
     attach = F.when(F.size(F.coalesce("files", F.array())) > 0, F.concat(
         F.lit("[Attached: "), F.array_join(F.transform("files", lambda f: F.coalesce(f["filename"], F.lit("?"))), ", "), F.lit("]\n")))
     act = prior_activity(messages, context).select("message_id", F.struct("event_pos", _activity_line(
@@ -410,7 +414,7 @@ def build_turns(messages: DataFrame, context: DataFrame, reviews: DataFrame, cel
     act = act.groupBy("message_id").agg(F.array_sort(F.collect_list("a")).alias("acts")).select(
         "message_id", F.concat(F.lit("\n\nPrior activity:\n"), F.array_join(F.col("acts.l"), "\n")).alias("_act"))
     t = t.join(act, "message_id", "left")
-    content = F.when(F.col("role") == "user", F.concat(F.coalesce(attach, F.lit("")), F.coalesce("text", F.lit("")))).otherwise(
+    content = F.when(F.col("role") == "user", F.concat(F.coalesce(attach, F.lit("")), workflow, F.coalesce("text", F.lit("")))).otherwise(
         F.concat(F.coalesce("text", F.lit("")), F.coalesce("_act", F.lit(""))))
     turns = t.select("chat_id", (F.col("pos") + 1).cast("int").alias("turn"), "role", content.alias("content"))
     return first.unionByName(turns)

@@ -1,33 +1,31 @@
 """Document text views: Word versions as accepted text, PDF versions as assembled pages.
 
-Content rows are deduplicated on their natural keys first (stored copies of a page or a
-run are identical), then each version is folded with one ordered ``collect_list``.  A
-version's rows are bounded by one file's size, so no group grows with the corpus.
+Each version is folded with one ``collect_set``, which also drops stored copies of a page or
+run (they are identical).  A version's rows are bounded by one file's size, so no group grows
+with the corpus.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import ws_trim
 
 
-def distinct_pages(page_texts: DataFrame) -> DataFrame:
-    return page_texts.dropDuplicates(["version_id", "page"])
-
-
 def distinct_runs(runs: DataFrame) -> DataFrame:
     return runs.dropDuplicates(["version_id", "para_idx", "run_idx"])
 
 
+def _visible() -> Column:
+    return F.when(F.col("kind").isin("plain", "ins"), F.coalesce("text", F.lit(""))).otherwise(F.lit(""))
+
+
 def accepted_paragraphs(runs: DataFrame) -> DataFrame:
     """One row per (version, paragraph): the text of its plain and ins runs in run order."""
-    visible = F.when(F.col("kind").isin("plain", "ins"), F.coalesce("text", F.lit(""))).otherwise(F.lit(""))
     return (
-        distinct_runs(runs)
-        .groupBy("document_id", "version_id", "para_idx")
-        .agg(F.array_sort(F.collect_list(F.struct("run_idx", visible.alias("t")))).alias("_r"))
+        runs.groupBy("document_id", "version_id", "para_idx")
+        .agg(F.array_sort(F.collect_set(F.struct("run_idx", _visible().alias("t")))).alias("_r"))
         .select("document_id", "version_id", "para_idx", F.array_join(F.col("_r.t"), "").alias("text"))
     )
 
@@ -35,15 +33,16 @@ def accepted_paragraphs(runs: DataFrame) -> DataFrame:
 def accepted_text(runs: DataFrame) -> DataFrame:
     """Accepted view of every Word version: insertions shown, deletions hidden, paragraphs
     joined by one newline (empty paragraphs kept)."""
-    paras = accepted_paragraphs(runs)
-    return (
-        paras.groupBy("document_id", "version_id")
-        .agg(F.array_sort(F.collect_list(F.struct("para_idx", "text"))).alias("_p"))
-        .select(
-            "document_id", "version_id", F.size("_p").alias("n_paragraphs"),
-            F.array_join(F.col("_p.text"), "\n").alias("text"),
-        )
-    )
+    folded = runs.groupBy("document_id", "version_id").agg(
+        F.array_sort(F.collect_set(F.struct("para_idx", "run_idx", _visible().alias("t")))).alias("_r"))
+
+    def piece(run: Column, i: Column) -> Column:
+        opens = (i > 0) & (F.get("_r", i - 1)["para_idx"] != run["para_idx"])
+        return F.when(opens, F.concat(F.lit("\n"), run["t"])).otherwise(run["t"])
+
+    return folded.select(
+        "document_id", "version_id", F.size(F.array_distinct("_r.para_idx")).alias("n_paragraphs"),
+        F.array_join(F.transform("_r", piece), "").alias("text"))
 
 
 def assemble_pages(page_texts: DataFrame, styles: tuple[str, ...] = ("chat", "review")) -> DataFrame:
@@ -52,28 +51,20 @@ def assemble_pages(page_texts: DataFrame, styles: tuple[str, ...] = ("chat", "re
     chat: '[Page N]' + newline + text for every page, joined by a blank line.
     review: trimmed pages, empty ones dropped (not renumbered), '## Page N' headings.
     """
-    pages = distinct_pages(page_texts).select(
-        "document_id", "version_id", "page", F.coalesce("text", F.lit("")).alias("text")
-    )
-    trimmed = ws_trim("text")
-    chat_piece = F.concat(F.lit("[Page "), F.col("page").cast("string"), F.lit("]\n"), F.col("text"))
-    review_piece = F.when(trimmed != F.lit(""), F.concat(F.lit("## Page "), F.col("page").cast("string"),
-                                                         F.lit("\n\n"), trimmed))
-    grouped = pages.groupBy("document_id", "version_id").agg(
-        F.array_sort(F.collect_list(F.struct("page", chat_piece.alias("c"), review_piece.alias("r")))).alias("_p")
-    )
-    outs = []
-    if "chat" in styles:
-        outs.append(grouped.select("document_id", "version_id", F.lit("chat").alias("style"),
-                                   F.array_join(F.col("_p.c"), "\n\n").alias("text")))
-    if "review" in styles:
+    grouped = page_texts.groupBy("document_id", "version_id").agg(
+        F.array_sort(F.collect_set(F.struct("page", F.coalesce("text", F.lit("")).alias("text")))).alias("_p"))
+
+    def chat(p: Column) -> Column:
+        return F.concat(F.lit("[Page "), p["page"].cast("string"), F.lit("]\n"), p["text"])
+
+    def review(p: Column) -> Column:
         # array_join skips nulls, so dropped pages leave no separator behind.
-        outs.append(grouped.select("document_id", "version_id", F.lit("review").alias("style"),
-                                   F.array_join(F.col("_p.r"), "\n\n").alias("text")))
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
-    return out
+        body = ws_trim(p["text"])
+        return F.when(body != "", F.concat(F.lit("## Page "), p["page"].cast("string"), F.lit("\n\n"), body))
+
+    texts = [F.struct(F.lit(name).alias("style"), F.array_join(F.transform("_p", piece), "\n\n").alias("text"))
+             for name, piece in (("chat", chat), ("review", review)) if name in styles]
+    return grouped.select("document_id", "version_id", F.inline(F.array(*texts)))
 
 
 def version_texts(page_texts: DataFrame, runs: DataFrame, pdf_style: str = "review") -> DataFrame:
@@ -87,7 +78,7 @@ def version_texts(page_texts: DataFrame, runs: DataFrame, pdf_style: str = "revi
 def document_outline(page_texts: DataFrame, runs: DataFrame, max_lines: int = 30, title_chars: int = 100) -> DataFrame:
     """Flat outline per version: page nodes for PDFs over five pages, the first non-blank
     lines of Word documents (cut to ``title_chars``)."""
-    pages = distinct_pages(page_texts).select("document_id", "version_id", "page")
+    pages = page_texts.select("document_id", "version_id", "page").distinct()
     counts = pages.groupBy("version_id").agg(F.count(F.lit(1)).alias("_n"))
     pdf = pages.join(counts.where(F.col("_n") > 5), "version_id").select(
         "document_id", "version_id", F.concat(F.lit("page-"), F.col("page").cast("string")).alias("node_id"),

@@ -24,7 +24,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.operators.catalog import active_pointers
+from quire.operators.documents import version_texts
 from quire.operators.grid import latest_row_replies, review_columns
+from quire.operators.redline import quoted
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -58,45 +61,76 @@ def _pages_of(text) -> F.Column:
     return F.filter(pairs, lambda p: (F.size(numbers) == 0) | (p["body"] != ""))
 
 
-def rule_responses(requests: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Answer every requested column with its format's pattern (yes/no and tag columns look
-    for the column name or a tag in the text); found answers are green with a citation."""
-    cols = review_columns(reviews).select("review_id", "column_index", "name", "tags").dropDuplicates(["review_id", "column_index"])
-    r = requests.select("review_id", "document_id", "text",
-                        F.explode(F.arrays_zip(F.col("columns").alias("column_index"), F.col("formats").alias("format"))).alias("c"))
-    r = r.select("review_id", "document_id", "text", "c.column_index", "c.format").join(cols, ["review_id", "column_index"], "left")
+def rule_answers(questions: DataFrame) -> DataFrame:
+    """``questions`` (text, format, name, tags and any other columns) with ``text`` and ``tags``
+    replaced by the answer: summary, page, quote, flag and reasoning.
+
+    Formats with a fixed shape take the first match of their pattern.  A tag column takes its
+    first tag that the text mentions, any other column the first passage that holds the longest
+    word of its name.  Found answers are green and cite their page; else page and quote are null."""
     fmt = F.col("format")
-    pattern = F.lit(None).cast("string")
-    for f, p in FORMAT_PATTERNS.items():
-        pattern = F.when(fmt == f, F.lit(p)).otherwise(pattern)
     words = F.filter(F.split(F.lower(F.coalesce("name", F.lit(""))), r"[^a-z0-9]+"), lambda w: F.length(w) > 3)
-    key = F.try_element_at(F.array_sort(F.transform(words, lambda w: F.struct((-F.length(w)).alias("l"), w.alias("w")))), F.lit(1))["w"]
-    tag_hit = F.try_element_at(F.filter(F.coalesce("tags", F.array().cast("array<string>")),
-                                        lambda t: F.instr(F.lower("text"), F.lower(t)) > 0), F.lit(1))
-    name_pat = F.concat(F.lit("(?i)[^.\\n]*\\Q"), F.coalesce(key, F.lit("\u0000")), F.lit("\\E[^.\\n]*"))
-    pat = F.when(fmt.isin(*FORMAT_PATTERNS), pattern).otherwise(name_pat)
+    longest = F.try_element_at(F.array_sort(F.transform(words, lambda w: F.struct((-F.length(w)).alias("l"), w.alias("w")))), F.lit(1))["w"]
+    tag = F.try_element_at(F.filter(F.coalesce("tags", F.array().cast("array<string>")),
+                                    lambda t: F.instr(F.lower("text"), F.lower(t)) > 0), F.lit(1))
+    asked = questions.withColumn("_tag", F.when(fmt == "tag", tag))
+    wanted = F.when(fmt == "tag", F.col("_tag")).otherwise(longest)
+    # A text never holds the null character, so a question without a word to look for finds nothing.
+    pattern = F.concat(F.lit("(?iu)[^.\\n]*"), quoted(F.coalesce(wanted, F.lit("\u0000"))), F.lit("[^.\\n]*"))
+    for name, fixed in FORMAT_PATTERNS.items():
+        pattern = F.when(fmt == name, F.lit(fixed)).otherwise(pattern)
     hits = F.filter(F.transform(_pages_of(F.col("text")), lambda p: F.struct(
-        p["page"].alias("page"), F.call_function("regexp_extract", p["body"], pat, F.lit(0)).alias("m"))),
+        p["page"].alias("page"), F.call_function("regexp_extract", p["body"], pattern, F.lit(0)).alias("m"))),
         lambda h: h["m"] != "")
-    first = F.try_element_at(hits, F.lit(1))
-    match = F.coalesce(first["m"], F.lit(""))
-    found = match != ""
-    page = first["page"]
+    kept = [c for c in questions.columns if c not in ("text", "tags")]
+    hit = asked.select(*kept, "_tag", F.try_element_at(hits, F.lit(1)).alias("_hit"))
+    found, match, page = F.col("_hit").isNotNull(), F.col("_hit.m"), F.col("_hit.page")
     quote = F.trim(match)
+    value = (F.when(fmt == "yes_no", F.lit("[[Yes]]")).when(fmt == "tag", F.concat(F.lit("[["), F.col("_tag"), F.lit("]]")))
+             .when(fmt == "currency", F.concat(F.lit("[["), match, F.lit("]]"))).otherwise(match))
     cite = F.concat(F.lit(" [[page:"), page.cast("string"), F.lit("||quote:"), quote, F.lit("]]"))
-    summary = (F.when(fmt == "yes_no", F.when(found, F.concat(F.lit("[[Yes]]"), cite)).otherwise(F.lit("[[No]]")))
-               .when(fmt == "tag", F.when(tag_hit.isNotNull(), F.concat(F.lit("[[") , tag_hit, F.lit("]]"))).otherwise(F.lit("Not found")))
-               .when(fmt == "currency", F.when(found, F.concat(F.lit("[["), match, F.lit("]]"), cite)).otherwise(F.lit("Not found")))
-               .otherwise(F.when(found, F.concat(match, cite)).otherwise(F.lit("Not found"))))
-    flag = F.when(found | ((fmt == "tag") & tag_hit.isNotNull()), F.lit("green")).otherwise(F.lit("grey"))
-    reasoning = F.when(found, F.concat(F.lit("Matched on page "), page.cast("string"), F.lit("."))).otherwise(F.lit("No match."))
-    line = F.to_json(F.struct(F.col("column_index"), summary.alias("summary"), flag.alias("flag"), reasoning.alias("reasoning")))
-    lines = r.select("review_id", "document_id", "column_index", line.alias("line"))
-    return lines.groupBy("review_id", "document_id").agg(
-        F.array_join(F.array_sort(F.collect_list(F.struct("column_index", "line")))["line"], "\n").alias("response")).withColumn(
+    return hit.select(
+        *kept, F.when(found, F.concat(value, cite)).when(fmt == "yes_no", "[[No]]").otherwise("Not found").alias("summary"),
+        page.alias("page"), quote.alias("quote"), F.when(found, "green").otherwise("grey").alias("flag"),
+        F.when(found, F.concat(F.lit("Matched on page "), page.cast("string"), F.lit("."))).otherwise("No match.").alias("reasoning"))
+
+
+def rule_responses(requests: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Answers of :func:`rule_answers` to every requested column, as a model would reply."""
+    cols = review_columns(reviews).select("review_id", "column_index", "name", "tags").dropDuplicates(["review_id", "column_index"])
+    asked = requests.select("review_id", "document_id", "text",
+                            F.inline(F.arrays_zip(F.col("columns").alias("column_index"), F.col("formats").alias("format"))))
+    answers = rule_answers(asked.join(cols, ["review_id", "column_index"], "left"))
+    line = F.to_json(F.struct("column_index", "summary", "flag", "reasoning"))
+    return answers.groupBy("review_id", "document_id").agg(
+        F.array_join(F.array_sort(F.collect_list(F.struct("column_index", line.alias("line"))))["line"], "\n").alias("response")).withColumn(
         "error", F.lit(None).cast("string"))
 
 
+def template_runs(workflows: DataFrame, reviews: DataFrame, projects: DataFrame) -> DataFrame:
+    """One row per project and column template that a review of the project was made from."""
+    used = reviews.select("project_id", "workflow_id").distinct().join(projects.select("project_id", "owner_id"), "project_id")
+    templates = workflows.where("type = 'tabular'").select("workflow_id", "title", "columns_config", "practice", "is_system")
+    return used.join(templates.where(F.size("columns_config") > 0), "workflow_id")
+
+
+def run_templates(runs: DataFrame, catalog: DataFrame, versions: DataFrame, page_texts: DataFrame, doc_runs: DataFrame) -> DataFrame:
+    """Answers of :func:`rule_answers` for every template run, document of its project and column.
+
+    Documents without text get the answers of an empty one.  Only texts of documents in
+    projects with a run are put together, and texts are not shuffled after that."""
+    docs = catalog.join(runs.select("project_id"), "project_id", "left_semi")
+    pointers = active_pointers(docs, versions)
+    needed = pointers.select("version_id")
+    texts = version_texts(page_texts.join(needed, "version_id", "left_semi"), doc_runs.join(needed, "version_id", "left_semi"), "review")
+    one_text = texts.groupBy("version_id").agg(F.min_by("text", F.col("kind") != "pdf").alias("text"))
+    by_document = docs.select("project_id", "document_id").join(pointers, "document_id", "left").join(one_text, "version_id", "left")
+    columns = runs.select("project_id", "workflow_id", "title", F.inline("columns_config"))
+    asked = by_document.select("project_id", "document_id", F.coalesce("text", F.lit("")).alias("text")).join(columns, "project_id")
+    return rule_answers(asked).select("project_id", "workflow_id", "document_id", F.col("index").alias("column_index"), "title",
+                                      F.col("name").alias("column_name"), "summary", "page", "quote", "flag", "reasoning")
+
+
 def callable_responses(requests: DataFrame, answer: Callable[[dict], str]) -> DataFrame:
     """Run ``answer(request_dict) -> response text`` over Arrow batches; exceptions become
     per-request errors.  Parallelism (and so concurrency against a model service) follows

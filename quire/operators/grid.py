@@ -29,6 +29,7 @@ from quire.functions.cells import (
 from quire.functions.positions import positions
 from quire.functions.text import ws_trim
 from quire.operators.access import project_access, readable_by, review_access
+from quire.operators.catalog import active_pointers
 from quire.operators.documents import version_texts
 
 MAX_REQUEST_CHARS = 120_000
@@ -182,7 +183,7 @@ def fill_review_grid(reviews, cells, catalog, projects, profiles, replies) -> Da
     return merge_answers(pending, answers).drop("current_cell_id")
 
 
-def build_requests(reviews, cells, catalog, projects, profiles, page_texts, runs,
+def build_requests(reviews, cells, catalog, versions, projects, profiles, page_texts, runs,
                    max_chars: int | None = MAX_REQUEST_CHARS) -> DataFrame:
     """One extraction request per (review, document) with pending columns: the pending
     column indexes and formats in index order, and the active text cut at ``max_chars``
@@ -194,7 +195,7 @@ def build_requests(reviews, cells, catalog, projects, profiles, page_texts, runs
     per_doc = pending.groupBy("review_id", "document_id").agg(
         F.array_sort(F.collect_list(F.struct("column_index", "format"))).alias("_c")
     )
-    pointer = catalog.select("document_id", F.col("current_version_id").alias("version_id"))
+    pointer = active_pointers(catalog, versions)
     # Text is assembled only for the versions of documents with pending work.
     needed = per_doc.select("document_id").distinct().join(pointer, "document_id").select("version_id").distinct()
     texts = version_texts(page_texts.join(needed, "version_id", "left_semi"), runs.join(needed, "version_id", "left_semi"),

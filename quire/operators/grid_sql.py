@@ -250,7 +250,8 @@ txt AS (SELECT version_id, arg_min(text, k) AS text FROM (SELECT version_id, tex
 req AS (SELECT review_id, document_id, list(column_index ORDER BY column_index) AS columns,
                list(format ORDER BY column_index) AS formats FROM pending GROUP BY ALL),
 full_text AS (SELECT r.*, coalesce(t.text, '') AS t FROM req r JOIN doc_catalog d USING (document_id)
-              LEFT JOIN txt t ON t.version_id = d.current_version_id)
+              LEFT JOIN doc_versions v ON v.version_id = d.current_version_id AND v.document_id = d.document_id
+              LEFT JOIN txt t ON t.version_id = v.version_id)
 SELECT review_id, document_id, columns, formats, length(t)::INTEGER AS full_chars, length(t) > 120000 AS truncated,
        left(t, 120000) AS text FROM full_text
 """

@@ -1,52 +1,50 @@
-"""Each user's workflow list.
-
-The service keeps review templates (workflows) of three origins: built-in ones, a user's
-own, and ones shared with them.  The tables here record workflows only as the template id a
-review was created from, so a user's own workflows are those of reviews they own, and a
-workflow reaches others through the reviews shared with them directly (named by the
-sharer's display name, else email).  Built-ins are our own samples.
-"""
+"""Saved workflows (assistant prompts and column templates) as each user sees them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.text import is_blank
-
-# Built-in review templates (our own samples): (workflow_id, title, practice).
-BUILTIN_WORKFLOWS = [
-    (-1, "Commercial contract review", "Commercial"),
-    (-2, "Lease review", "Real estate"),
-    (-3, "Employment agreement review", "Employment"),
-]
-
-
-def workflow_catalog(reviews: DataFrame, profiles: DataFrame, hidden: DataFrame | None = None) -> DataFrame:
-    """(user_id, workflow_id, title, source, shared_by, priority): built-ins minus hidden,
-    own, then shared; one row per user and workflow, the highest-priority origin winning
-    (shared over own over built-in)."""
-    users = profiles.select("user_id")
-    builtins = F.array(*[F.struct(F.lit(i).cast("long").alias("workflow_id"), F.lit(t).alias("title"))
-                         for i, t, _ in BUILTIN_WORKFLOWS])
-    b = users.select("user_id", F.explode(builtins).alias("w")).select(
-        "user_id", "w.workflow_id", "w.title", F.lit("builtin").alias("source"), F.lit(None).cast("string").alias("shared_by"),
-        F.lit(0).alias("priority"))
-    if hidden is not None:
-        b = b.join(hidden.select("user_id", "workflow_id"), ["user_id", "workflow_id"], "left_anti")
-    used = reviews.where(F.col("workflow_id").isNotNull())
-    own = used.select(F.col("owner_id").alias("user_id"), "workflow_id", F.col("title")).groupBy("user_id", "workflow_id").agg(
-        F.first("title", ignorenulls=True).alias("title")).select(
-        "user_id", "workflow_id", "title", F.lit("own").alias("source"), F.lit(None).cast("string").alias("shared_by"),
-        F.lit(1).alias("priority"))
-    sharer = profiles.select(F.col("user_id").alias("owner_id"),
-                             F.when(~is_blank(F.col("display_name")), F.trim("display_name")).otherwise(F.col("email")).alias("shared_by"))
-    entries = used.select("review_id", "owner_id", "workflow_id", "title", F.explode("shared_with").alias("_e")).select(
-        "owner_id", "workflow_id", "title", F.lower("_e").alias("email_lc")).distinct()
-    emails = profiles.where(F.col("email").isNotNull()).select(F.lower("email").alias("email_lc"), "user_id")
-    shared = entries.join(emails, "email_lc").where(F.col("user_id") != F.col("owner_id")).join(sharer, "owner_id", "left").groupBy(
-        "user_id", "workflow_id").agg(F.first("title", ignorenulls=True).alias("title"), F.min("shared_by").alias("shared_by")).select(
-        "user_id", "workflow_id", "title", F.lit("shared").alias("source"), "shared_by", F.lit(2).alias("priority"))
-    allw = b.unionByName(own).unionByName(shared)
-    best = allw.groupBy("user_id", "workflow_id").agg(F.max_by(F.struct("title", "source", "shared_by", "priority"), "priority").alias("w"))
-    return best.select("user_id", "workflow_id", "w.title", "w.source", "w.shared_by", "w.priority")
+from quire.functions.text import is_blank, ws_trim
+from quire.operators.access import registered_emails
+
+
+def visible_workflows(workflows: DataFrame, hidden: DataFrame, profiles: DataFrame) -> DataFrame:
+    """(user_id, workflow_id, source, can_edit, shared_by_id), one row per registered user and
+    workflow: built-ins the user has not hidden, their own, and those shared with their email.
+
+    A workflow reached in several ways counts as own before shared.  Built-ins are a short list
+    that every user sees, so they are paired with all users."""
+    users = profiles.select("user_id").distinct()
+    nobody = F.lit(None).cast("bigint").alias("shared_by_id")
+    builtin = (users.crossJoin(workflows.where("is_system").select("workflow_id"))
+               .join(hidden.select("user_id", "workflow_id"), ["user_id", "workflow_id"], "left_anti")
+               .select("user_id", "workflow_id", F.lit(2).alias("rank"), F.lit(False).alias("can_edit"), nobody))
+    own = (workflows.where(~F.col("is_system")).select(F.col("owner_id").alias("user_id"), "workflow_id")
+           .join(users, "user_id", "left_semi")
+           .select("user_id", "workflow_id", F.lit(0).alias("rank"), F.lit(True).alias("can_edit"), nobody))
+    shared = (workflows.select("workflow_id", F.explode("shares").alias("s"))
+              .select("workflow_id", F.lower("s.shared_with_email").alias("email_lc"), "s.allow_edit", "s.shared_by_id")
+              .join(registered_emails(profiles), "email_lc")
+              .select("user_id", "workflow_id", F.lit(1).alias("rank"), F.coalesce("allow_edit", F.lit(False)).alias("can_edit"), "shared_by_id"))
+    # The smallest struct wins; of several shares, one that allows editing.
+    way = F.struct("rank", (~F.col("can_edit")).alias("read_only"), "shared_by_id")
+    best = builtin.unionByName(own).unionByName(shared).groupBy("user_id", "workflow_id").agg(F.min(way).alias("w"))
+    source = F.element_at(F.array(F.lit("own"), F.lit("shared"), F.lit("builtin")), F.col("w.rank") + 1)
+    return best.select("user_id", "workflow_id", source.alias("source"), (~F.col("w.read_only")).alias("can_edit"), "w.shared_by_id")
+
+
+def workflow_catalog(workflows: DataFrame, hidden: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each user's workflow list: title, type and practice as stored, whether they may edit it,
+    who shared it (display name, else email), and for assistant workflows the prompt.
+
+    ``priority`` orders the prompts an assistant is offered: own ones first, then shared, then
+    built-in; it is null for templates and for workflows without a prompt."""
+    sharer = profiles.select(F.col("user_id").alias("shared_by_id"),
+                             F.when(is_blank("display_name"), F.col("email")).otherwise(ws_trim("display_name")).alias("shared_by"))
+    listed = visible_workflows(workflows, hidden, profiles).join(
+        workflows.select("workflow_id", "title", "type", "practice", "prompt_md"), "workflow_id").join(sharer, "shared_by_id", "left")
+    has_prompt = (F.col("type") == "assistant") & ~is_blank("prompt_md")
+    place = F.when(F.col("source") == "own", 1).when(F.col("source") == "shared", 2).otherwise(3)
+    return listed.select("user_id", "workflow_id", "title", "type", "practice", "source", "can_edit", "shared_by",
+                         F.when(has_prompt, F.col("prompt_md")).alias("prompt"), F.when(has_prompt, place).alias("priority"))

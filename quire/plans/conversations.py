@@ -77,14 +77,14 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return conv.build_turns(t.chat_messages, _context(t), t.reviews, t.review_cells, t.doc_catalog)
+    return conv.build_turns(t.chat_messages, _context(t), t.reviews, t.review_cells, t.doc_catalog, t.message_workflows)
 
 
 def workflow_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     from quire.operators import workflows
 
     t = Tables(spark, data_dir)
-    return workflows.workflow_catalog(t.reviews, t.profiles)
+    return workflows.workflow_catalog(t.workflows, t.hidden_workflows, t.profiles)
 
 
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.operators import catalog, documents
+from quire.operators import catalog, documents, library
 from quire.sources.tables import Tables
 
 
@@ -57,3 +57,18 @@ def project_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_items(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return catalog.recent_items(t.projects, t.profiles, t.chat_messages)
+
+
+def search_library(spark: SparkSession, data_dir: str, term: str = "ter") -> DataFrame:
+    t = Tables(spark, data_dir)
+    return library.search_library(t.doc_catalog, t.reviews, t.workflows, t.hidden_workflows, t.projects, t.profiles, term)
+
+
+def library_facets(spark: SparkSession, data_dir: str, term: str = "ter") -> DataFrame:
+    """The values by which each user can narrow the hits of a library search."""
+    return library.library_facets(search_library(spark, data_dir, term))
+
+
+def work_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return library.work_listings(t.doc_catalog, t.chat_messages)

@@ -15,7 +15,7 @@ def fill_review_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return grid.build_requests(t.reviews, t.review_cells, t.doc_catalog, t.projects, t.profiles,
+    return grid.build_requests(t.reviews, t.review_cells, t.doc_catalog, t.doc_versions, t.projects, t.profiles,
                                t.page_texts, t.doc_runs)
 
 
@@ -74,7 +74,7 @@ def extract_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     from quire.operators import extraction
 
     t = Tables(spark, data_dir)
-    reqs = grid.build_requests(t.reviews, t.review_cells, t.doc_catalog, t.projects, t.profiles, t.page_texts, t.doc_runs,
+    reqs = grid.build_requests(t.reviews, t.review_cells, t.doc_catalog, t.doc_versions, t.projects, t.profiles, t.page_texts, t.doc_runs,
                                max_chars=None)
     return extraction.rule_responses(reqs, t.reviews)
 
@@ -89,3 +89,12 @@ def draft_column_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     from quire.operators import presets
 
     return presets.draft_column_prompts(Tables(spark, data_dir).reviews)
+
+
+def run_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers of every column template over the projects that use it."""
+    from quire.operators import extraction
+
+    t = Tables(spark, data_dir)
+    runs = extraction.template_runs(t.workflows, t.reviews, t.projects)
+    return extraction.run_templates(runs, t.doc_catalog, t.doc_versions, t.page_texts, t.doc_runs).drop("flag", "reasoning")

@@ -10,8 +10,10 @@ from quire.sources.tables import Tables
 
 def find_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    texts = conversations.document_texts(t.doc_catalog, t.doc_versions, t.page_texts, t.doc_runs, "chat")
-    return search.find_phrases(search.find_requests(t.chat_messages), texts)
+    requests = search.find_requests(t.chat_messages)
+    searched = t.doc_catalog.join(requests, "document_id", "left_semi")
+    texts = conversations.document_texts(searched, t.doc_versions, t.page_texts, t.doc_runs, "chat")
+    return search.find_phrases(requests, texts)
 
 
 def cell_citations(spark: SparkSession, data_dir: str) -> DataFrame:

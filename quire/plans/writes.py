@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.cells import CELL_KEY
-from quire.operators import access, catalog, conversations, grid
+from quire.operators import access, catalog, changes, conversations, extraction, grid
 from quire.plans.fill_job import merge_cells, new_cell_id
 from quire.sources import uploads as upload_ops
 from quire.sources.tables import Tables, write_table
@@ -46,22 +46,23 @@ def _csv_field(c: F.Column) -> F.Column:
 
 
 def export_review_grids(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    """One wide CSV per review under ``out_dir/grids/review_id=N``: a header file (filename,
-    then the column names in index order) and data files, one line per row document.
-    Rows of one review are written by many tasks, so a huge review is not one task's work."""
+    """One wide CSV file per review, in ``out_dir/grids/review_id=N``: the header (filename, then
+    the column names in index order) and one line per row document, by filename.
+
+    A review's lines are sorted into its file without being held in memory together."""
     t = Tables(spark, data_dir)
     long = grid.export_review_grid(t.reviews, t.review_cells, t.doc_catalog)
     rows = long.groupBy("review_id", "document_id", "filename").agg(
         F.array_sort(F.collect_list(F.struct("column_index", "value"))).alias("v"))
-    lines = rows.select("review_id", F.concat_ws(",", _csv_field(F.col("filename")),
-                                                 F.array_join(F.transform("v", lambda x: _csv_field(x["value"])), ",")).alias("value"))
-    lines.write.partitionBy("review_id").text(os.path.join(out_dir, "grids", "rows"))
     cols = grid.review_columns(t.reviews).dropDuplicates(["review_id", "column_index"]).groupBy("review_id").agg(
-        F.array_sort(F.collect_list(F.struct("column_index", "name"))).alias("c"))
-    header = cols.select("review_id", F.concat_ws(",", _csv_field(F.lit("filename")),
-                                                  F.array_join(F.transform("c", lambda x: _csv_field(x["name"])), ",")).alias("value"))
-    header.write.partitionBy("review_id").text(os.path.join(out_dir, "grids", "header"))
-    return os.path.join(out_dir, "grids")
+        F.array_sort(F.collect_list(F.struct("column_index", F.col("name").alias("value")))).alias("v"))
+    header = cols.select("review_id", F.lit(None).cast("bigint").alias("document_id"), F.lit("filename").alias("filename"), "v")
+    line = F.concat_ws(",", _csv_field(F.col("filename")), F.array_join(F.transform("v", lambda x: _csv_field(x["value"])), ","))
+    order = ["review_id", F.col("document_id").isNotNull(), "filename", "document_id"]
+    lines = header.unionByName(rows).repartition("review_id").sortWithinPartitions(*order).select("review_id", line.alias("value"))
+    path = os.path.join(out_dir, "grids")
+    lines.write.partitionBy("review_id").text(path)
+    return path
 
 
 def cascade_delete(spark: SparkSession, data_dir: str, deleted_projects: DataFrame, out_dir: str) -> DataFrame:
@@ -198,3 +199,46 @@ def assign_to_project(spark: SparkSession, data_dir: str, requests: DataFrame, o
     write_table(stored.unionByName(copies), out_dir, "doc_catalog")
     write_table(t.doc_versions.unionByName(versions), out_dir, "doc_versions")
     return result
+
+
+def delete_documents(spark: SparkSession, data_dir: str, documents: DataFrame, folders: DataFrame, out_dir: str) -> DataFrame:
+    """Every table without the rows of deleted documents and folders, the storage paths to
+    purge, and the counts."""
+    t = Tables(spark, data_dir)
+    summary, remaining, purge = changes.delete_documents({n: getattr(t, n) for n in changes.DOCUMENT_TABLES}, documents, folders)
+    for name, df in remaining.items():
+        write_table(df, out_dir, name)
+    write_table(purge, out_dir, "_purge_paths")
+    write_table(summary, out_dir, "_summary")
+    return spark.read.parquet(os.path.join(out_dir, "_summary.parquet"))
+
+
+def apply_owner_changes(spark: SparkSession, data_dir: str, requests: DataFrame, out_dir: str) -> DataFrame:
+    """Chats, reviews, cells and profiles after the requested changes; returns the refused ones."""
+    t = Tables(spark, data_dir)
+    tables, refused = changes.apply_owner_changes(t.chat_messages, t.reviews, t.review_cells, t.profiles, requests)
+    for name, df in tables.items():
+        write_table(df, out_dir, name)
+    write_table(refused, out_dir, "_refused")
+    return spark.read.parquet(os.path.join(out_dir, "_refused.parquet"))
+
+
+def run_templates(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Reviews and cells with one new, fully answered review per project and column template
+    in use.  A new review names its template unless that is built in."""
+    t = Tables(spark, data_dir)
+    ts = _now(as_of)
+    review_id = F.abs(F.xxhash64(F.lit("template-run"), "project_id", "workflow_id"))
+    runs = extraction.template_runs(t.workflows, t.reviews, t.projects)
+    answers = extraction.run_templates(runs, t.doc_catalog, t.doc_versions, t.page_texts, t.doc_runs).withColumn("review_id", review_id)
+    cells = answers.select(new_cell_id().alias("cell_id"), *CELL_KEY, F.to_json(F.struct("summary", "flag", "reasoning")).alias("content"),
+                           F.lit("done").alias("status"), ts.alias("created_at"))
+    write_table(t.review_cells.unionByName(cells), out_dir, "review_cells")
+    # Projects without documents get no review.
+    listed = t.doc_catalog.where("project_id is not null").groupBy("project_id").agg(F.array_sort(F.collect_set("document_id")).alias("document_ids"))
+    reviews = runs.join(listed, "project_id").select(
+        review_id.alias("review_id"), "project_id", "owner_id", "title", "columns_config", "document_ids",
+        F.when(~F.col("is_system"), F.col("workflow_id")).alias("workflow_id"), "practice",
+        F.array().cast("array<string>").alias("shared_with"), ts.alias("created_at"), ts.alias("updated_at"))
+    write_table(t.reviews.unionByName(reviews), out_dir, "reviews")
+    return reviews

@@ -72,6 +72,19 @@ TABLE_SCHEMAS: dict[str, str] = {
     ),
 }
 
+SHARE_STRUCT = "STRUCT<shared_by_id: BIGINT, shared_with_email: STRING, allow_edit: BOOLEAN, created_at: TIMESTAMP>"
+
+# Saved prompts and column templates (workflows) and where they are used.
+WORKFLOW_SCHEMAS: dict[str, str] = {
+    "workflows": (
+        "workflow_id BIGINT, owner_id BIGINT, title STRING, type STRING, prompt_md STRING, "
+        f"columns_config ARRAY<{COLUMN_STRUCT}>, practice STRING, is_system BOOLEAN, shares ARRAY<{SHARE_STRUCT}>, "
+        "created_at TIMESTAMP"
+    ),
+    "hidden_workflows": "hidden_id BIGINT, user_id BIGINT, workflow_id BIGINT, created_at TIMESTAMP",
+    "message_workflows": "message_id BIGINT, workflow_id BIGINT, title STRING",
+}
+
 # Closed vocabularies of the service, checked by the validation job.
 DOCUMENT_STATUSES = ("pending", "processing", "ready", "error")
 VERSION_SOURCES = ("upload", "user_upload", "assistant_edit", "user_accept", "user_reject", "generated")

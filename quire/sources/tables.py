@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.schemas import TABLE_SCHEMAS
+from quire.schemas import TABLE_SCHEMAS, WORKFLOW_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,7 +15,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table with its declared schema (no inference, column pruning intact)."""
-    schema = TABLE_SCHEMAS.get(name)
+    schema = TABLE_SCHEMAS.get(name) or WORKFLOW_SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(table_path(data_dir, name))
 

@@ -13,7 +13,8 @@ import pandas as pd
 
 TABLES = [
     "profiles", "projects", "folders", "doc_catalog", "doc_versions", "page_texts", "doc_runs",
-    "edit_requests", "reviews", "review_cells", "grid_replies", "chat_messages", "pages",
+    "edit_requests", "reviews", "review_cells", "grid_replies", "chat_messages", "pages", "workflows",
+    "hidden_workflows",
 ]
 
 

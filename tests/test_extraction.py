@@ -10,7 +10,7 @@ from tests import brute_search as brute
 @pytest.fixture(scope="module")
 def requests_and_tables(spark, sf01_dir):
     t = Tables(spark, sf01_dir)
-    reqs = grid.build_requests(t.reviews, t.review_cells, t.doc_catalog, t.projects, t.profiles, t.page_texts, t.doc_runs)
+    reqs = grid.build_requests(t.reviews, t.review_cells, t.doc_catalog, t.doc_versions, t.projects, t.profiles, t.page_texts, t.doc_runs)
     return reqs, t
 
 
