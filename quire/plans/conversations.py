@@ -92,4 +92,4 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = Tables(spark, data_dir)
     texts = conv.document_texts(t.doc_catalog, t.doc_versions, t.page_texts, t.doc_runs, "chat")
-    return answers.answer_questions(t.chat_messages, _context(t), texts)
+    return answers.answer_questions(t.chat_messages, _context(t), texts, t.reviews, t.doc_catalog, t.review_cells)

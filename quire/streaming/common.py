@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quire.schemas import TABLE_SCHEMAS
-from quire.sources.tables import table_path
+from quire.sources.tables import is_folder, table_path
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -28,7 +28,7 @@ def stream_path(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if not os.path.isdir(path) and "://" not in path:
+    if not is_folder(spark, path):
         path = path[:-1] + "[" + path[-1] + "]"
     return reader.parquet(path)
 
@@ -69,7 +69,7 @@ def run_to_log(df: DataFrame, log_dir: str, checkpoint: str, output_mode: str =
 
 def read_log(spark: SparkSession, log_dir: str, schema: str) -> DataFrame:
     """All logged rows with their batch_id (an empty frame before the first batch)."""
-    if not os.path.isdir(log_dir) and "://" not in log_dir:
+    if not is_folder(spark, log_dir):
         return spark.createDataFrame([], schema + ", batch_id BIGINT")
     return spark.read.schema(schema + ", batch_id BIGINT").parquet(log_dir)
 

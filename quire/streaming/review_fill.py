@@ -11,6 +11,7 @@ are the reply dedup and the per-cell state.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from quire.functions.cells import strict_json
 from quire.functions.cells import CELL_KEY, answer_fields, number_column_index
 from quire.functions.text import ws_trim
 from quire.operators import grid
-from quire.sources.tables import Tables
+from quire.sources.tables import Tables, matching_paths
 from quire.streaming.common import latest_by_batch, new_run_dir, read_log, run_to_log, stream_table
 
 RESULT_SCHEMA = ("review_id BIGINT, document_id BIGINT, column_index INT, status STRING, summary STRING, "
@@ -64,10 +65,15 @@ def fill_state(answers: DataFrame) -> DataFrame:
 
 
 def starting_state(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
-    """The open columns as of the first start, written once into the run folder so that
-    micro-batches join a plain scan and restarts keep the same starting state."""
-    path = os.path.join(run_dir, "open_columns.parquet")
-    if not os.path.exists(path):
+    """The open columns as of the first start, kept in the run folder so that micro-batches
+    join a plain scan and restarts have the same starting state.
+
+    Every attempt to write them has a folder of its own.  One that a stop cut short lacks its
+    success marker and is passed over."""
+    attempts = os.path.join(run_dir, "open_columns")
+    finished = matching_paths(spark, os.path.join(attempts, "*", "_SUCCESS"))
+    path = os.path.dirname(finished[0]) if finished else os.path.join(attempts, uuid.uuid4().hex)
+    if not finished:
         open_columns(Tables(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 

@@ -19,6 +19,14 @@ def test_golden_phrases(spark):
     assert len(rows) == 2
 
 
+def test_letters_are_lower_cased_one_by_one(spark):
+    # Made-up texts: a final sigma is another letter than a plain one; an astral character comes first.
+    texts = spark.createDataFrame([(1, "\U0001f600 οδος ΟΔΟΣ İzmir")], "document_id long, text string")
+    reqs = spark.createDataFrame([(1, "οδοσ"), (1, "οδος"), (1, "IZMIR")], "document_id long, query string")
+    found = {(r.query, r.start, r.excerpt) for r in search.find_phrases(reqs, texts).collect()}
+    assert found == {("οδοσ", 7, "ΟΔΟΣ"), ("οδος", 2, "οδος"), ("IZMIR", 12, "İzmir")}
+
+
 @pytest.mark.parametrize("which", ["sf01_dir", "odd_dir"])
 def test_phrases_match_brute_force(spark, request, which):
     t = Tables(spark, request.getfixturevalue(which))
@@ -38,7 +46,8 @@ def test_phrases_match_brute_force(spark, request, which):
 @pytest.mark.parametrize("which", ["sf01_dir", "odd_dir"])
 def test_cell_citations_and_audit_match_brute_force(spark, request, which):
     t = Tables(spark, request.getfixturevalue(which))
-    sums = {(r.review_id, r.document_id, r.column_index): r.summary for r in search.done_summaries(t.review_cells).collect()}
+    sums = {(r.review_id, r.document_id, r.column_index): r.summary for r in search.done_summaries(t.review_cells).collect()
+            if r.summary is not None}  # cells without content have no text to cite from
     cc = {(r.review_id, r.document_id, r.column_index): r for r in search.cell_citations(t.review_cells).collect()}
     assert set(cc) == set(sums)
     for k, s in sums.items():

@@ -90,7 +90,10 @@ def brute_review_fill(spark, data_dir):
 def test_review_fill_restart(spark, sf01_dir, data_copy, scratch_dir):
     shutil.copy(os.path.join(sf01_dir, "review_cells.parquet"), data_copy)
     staging, rest, target = split_copy(spark, sf01_dir, data_copy, "grid_replies", 4, 2)
-    run = os.path.join(scratch_dir, "run")
+    # A run folder named by its file system, with a starting state that a stop cut short.
+    run = "file://" + os.path.join(scratch_dir, "run")
+    os.makedirs(os.path.join(scratch_dir, "run", "open_columns", "0"))
+    data_copy = "file://" + data_copy
     review_fill.run_review_fill(spark, data_copy, run, max_files_per_trigger=1)
     add_rest(staging, rest, target)
     review_fill.run_review_fill(spark, data_copy, run, max_files_per_trigger=1)
