@@ -24,8 +24,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def text_key(text: Column) -> Column:
-    """64-bit key of a text.  Operators join per-text facts on it and check them against the
-    text itself afterwards, so equal keys of different texts cost time but change nothing."""
+    """64-bit key of a text, to join facts about it back.  Equal keys of different texts are
+    possible; an operator must check joined facts against the text, or say that it relies on keys."""
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 

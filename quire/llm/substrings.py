@@ -96,7 +96,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", window: int = 35) ->
     Words are runs of anything but ASCII white space.  A word goes if it lies in a window of
     ``window`` words that also starts anywhere else, in another text or the same one; all
     occurrences go, repeated rows included.  Null texts have no words.  ``window`` must be longer
-    than the period of the difference cover.  Windows are compared by 64-bit hashes."""
+    than the period of the difference cover.  Windows and texts are told apart by 64-bit hashes alone."""
     if window <= PERIOD:
         raise ValueError(f"windows need more than {PERIOD} words")
     anchor = window - PERIOD + 1
