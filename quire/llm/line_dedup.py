@@ -6,7 +6,7 @@ variable fields generalised.  Templates that recur across documents are dropped
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import BROADCAST_BYTES, let, packed, staged, text_key
@@ -36,39 +36,54 @@ def _parsed(text: Column, depth: int) -> Column:
 
 
 def _length_class(text: Column) -> Column:
-    """One bit out of 64 by the length of the text, in steps of about 5 %."""
-    step = F.floor(F.log(F.char_length(text) + F.lit(1.0)) / 0.05).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(step, F.lit(64)))
+    """One of 64 classes by the length of the text, in steps of about 5 %."""
+    return F.pmod(F.floor(F.log(F.char_length(text) + F.lit(1.0)) / 0.05), F.lit(64))
+
+
+def templates(lines: DataFrame, depth: int, similarity: float) -> DataFrame:
+    """(leaf, line, docs, size, template): the templates that each line may belong to.
+
+    ``lines`` has ``leaf``, ``line``, ``docs`` and ``tokens``.  A template is a set of ``size``
+    tokens at their places; with the leading ones, it needs ``similarity`` of all tokens.  Fixed tokens stand in all lines of a
+    template and so recur, with a neighbour, at least as often as any value of a field.  So with a line's
+    tokens in that order, the template is among the leading parts of the list, whatever else the leaf holds."""
+    tail = F.size("tokens") - depth
+    needed = F.ceil(F.size("tokens") * F.lit(similarity)).cast("int") - depth
+    # A line whose tokens must all be fixed has no field.
+    open_lines = lines.withColumn("tail", tail).withColumn("needed", needed).where("needed < tail")
+    places = F.transform(F.slice("tokens", depth + 1, F.size("tokens")), lambda t, i: F.struct(
+        F.xxhash64(i, t).alias("token"), F.xxhash64(i, F.get("tokens", i + depth - 1), t).alias("pair")))
+    words = open_lines.select("leaf", "line", "docs", "tail", "needed", F.posexplode(places).alias("at", "p")).select("*", "p.*").drop("p")
+    counted = (words.join(words.groupBy("leaf", "pair").agg(F.sum("docs").alias("pair_docs")), ["leaf", "pair"])
+               .join(words.groupBy("leaf", "token").agg(F.sum("docs").alias("token_docs")), ["leaf", "token"]))
+    line = Window.partitionBy("leaf", "line")
+    linked = counted.withColumn("linked", F.greatest("pair_docs", F.lead("pair_docs", 1, 0).over(line.orderBy("at"))))
+    order = line.orderBy(F.desc("linked"), F.desc("token_docs"), "at")
+    return linked.select("leaf", "line", "docs", "tail", "needed", F.row_number().over(order).alias("size"),
+                         F.bit_xor("token").over(order).alias("template")).where("size >= needed and size < tail").drop("tail", "needed")
 
 
 def recurring_lines(rows: DataFrame, parsed: DataFrame, min_docs: int, depth: int, similarity: float) -> DataFrame:
     """Hashes ``line`` of the lines whose template recurs.  ``rows`` has a column ``text``,
-    ``parsed`` each text's ``class`` and distinct ``places`` of lines.
-
-    Copies of a document share all their lines without those being boilerplate.  They have
-    about the same length, so a template recurs only if it occurs in documents of ``min_docs``
-    clearly different lengths.  One bit per length class keeps the count in a single number,
-    which adds up before the shuffle however common a line is."""
-    spread = F.bit_count(F.bit_or("class"))
-    lines = parsed.select("class", F.inline("places"))
-    by_line = staged(lines.where("line is not null").groupBy("line", "leaf").agg(F.bit_or("class").alias("class")))
-    exact = by_line.where(F.bit_count("class") >= min_docs)
-    # Lines that differ in words, not only in numbers: find the tokens that a leaf's lines share.
-    rest = by_line.where(F.bit_count("class") < min_docs)
-    leaves = staged(rest.groupBy("leaf").agg(spread.alias("spread"), F.count("*").alias("lines"))
-                    .where((F.col("spread") >= min_docs) & (F.col("lines") >= min_docs)).select("leaf", "lines"))
+    ``parsed`` each text's ``source`` and distinct ``places`` of lines.
+
+    Copies of a document share all their lines without those being boilerplate, so a template
+    recurs only if it occurs in texts of ``min_docs`` clearly different lengths (``source``)."""
+    seen = staged(parsed.select("source", F.inline("places")).where("line is not null").distinct())
+    by_line = staged(seen.groupBy("line", "leaf").agg(F.count("*").alias("docs"), F.min("source").alias("low"), F.max("source").alias("high")))
+    # Lines that differ in words, not only in numbers, are compared within their leaf.
+    leaves = staged(by_line.where(F.col("docs") < min_docs).groupBy("leaf").agg(F.sum("docs").alias("docs"), F.count("*").alias("lines"), F.min("low").alias("low"), F.max("high").alias("high"))
+                    .where((F.col("docs") >= min_docs) & (F.col("lines") >= min_docs) & (F.col("low") < F.col("high"))).select("leaf"), BROADCAST_BYTES)
     general = rows.select(F.explode(F.transform(F.split("text", "\n"), _general)).alias("general")).where("general <> ''")
     in_leaf = (general.select("general", _place(F.col("general"), depth).alias("p")).select("general", "p.*")
-               .join(leaves, "leaf").groupBy("leaf", "line", "lines").agg(F.max(F.split("general", " ")).alias("tokens"))
-               .where(F.size("tokens") > depth))
-    in_leaf = staged(in_leaf)
-    placed = in_leaf.select("leaf", "line", "lines", F.size("tokens").alias("size"), F.posexplode("tokens").alias("at", "token"))
-    fixed = placed.groupBy("leaf", "at", "token").agg(F.count("*").alias("n"), F.max("lines").alias("lines")).where("2 * n > lines")
-    similar = (placed.join(fixed.select("leaf", "at", "token"), ["leaf", "at", "token"]).groupBy("leaf", "line")
-               .agg((F.count("*") / F.max("size")).alias("share")).where(F.col("share") >= similarity))
-    joint = similar.join(by_line, ["leaf", "line"]).withColumn("all", F.lit(1))
-    wide = joint.groupBy("leaf").agg(spread.alias("spread")).where(F.col("spread") >= min_docs).select("leaf")
-    return exact.select("line").unionByName(joint.join(wide, "leaf").select("line")).distinct()
+               .join(leaves, "leaf").groupBy("leaf", "line").agg(F.first("general").alias("general"))
+               .join(by_line.where(F.col("docs") < min_docs).select("leaf", "line", "docs"), ["leaf", "line"]))
+    possible = staged(templates(staged(in_leaf.select("leaf", "line", "docs", F.split("general", " ").alias("tokens"))), depth, similarity))
+    template = ["leaf", "size", "template"]
+    joint = (possible.join(seen, ["leaf", "line"]).select(*template, "source").distinct().groupBy(*template)
+             .agg(F.count("*").alias("n")).where(F.col("n") >= min_docs))
+    exact = by_line.where(F.col("docs") >= min_docs)
+    return exact.select("line").unionByName(possible.join(joint, template).select("line")).distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, text_col: str = "text", min_docs: int = 5, depth: int = 3,
@@ -76,14 +91,14 @@ def drop_recurring_lines(docs: DataFrame, text_col: str = "text", min_docs: int
     """``docs`` with recurring lines removed from their texts; every row stays.
 
     A line is parsed into its number of tokens and its first ``depth`` tokens; tokens with a
-    digit count as variable fields.  Lines of one leaf that agree in at least ``similarity`` of
+    digit count as variable fields.  Lines of one leaf that agree in about ``similarity`` of
     their tokens share a template.  Templates found in documents of ``min_docs`` clearly
     different lengths are dropped everywhere; copies of one document are left to near-duplicate
     detection.  Blank lines, null texts and texts without recurring lines stay as they are.
     ``count_col`` names a column to add with the number of removed lines."""
     rows = packed(docs, text_col)
     keyed = rows.withColumn("key", text_key(F.col("text")))
-    parsed = staged(keyed.select("key", _length_class(F.col("text")).alias("class"),
+    parsed = staged(keyed.select("key", _length_class(F.col("text")).alias("source"),
                                  F.array_distinct(_parsed(F.col("text"), depth)).alias("places")))
     recurring = staged(recurring_lines(rows, parsed, min_docs, depth, similarity))
     found = (parsed.select("key", F.inline("places")).join(recurring, "line").groupBy("key")
