@@ -44,11 +44,12 @@ def templates(lines: DataFrame, depth: int, similarity: float) -> DataFrame:
     """(leaf, line, docs, size, template): the templates that each line may belong to.
 
     ``lines`` has ``leaf``, ``line``, ``docs`` and ``tokens``.  A template is a set of ``size``
-    tokens at their places; with the leading ones, it needs ``similarity`` of all tokens.  Fixed tokens stand in all lines of a
+    tokens at their places; it needs ``similarity`` of the tokens after the leading ones, to the
+    nearest whole token, and more than half of them.  Fixed tokens stand in all lines of a
     template and so recur, with a neighbour, at least as often as any value of a field.  So with a line's
     tokens in that order, the template is among the leading parts of the list, whatever else the leaf holds."""
     tail = F.size("tokens") - depth
-    needed = F.ceil(F.size("tokens") * F.lit(similarity)).cast("int") - depth
+    needed = F.greatest(F.round(tail * F.lit(similarity)).cast("int"), F.floor(tail / 2).cast("int") + 1)
     # A line whose tokens must all be fixed has no field.
     open_lines = lines.withColumn("tail", tail).withColumn("needed", needed).where("needed < tail")
     places = F.transform(F.slice("tokens", depth + 1, F.size("tokens")), lambda t, i: F.struct(
@@ -92,7 +93,7 @@ def drop_recurring_lines(docs: DataFrame, text_col: str = "text", min_docs: int
 
     A line is parsed into its number of tokens and its first ``depth`` tokens; tokens with a
     digit count as variable fields.  Lines of one leaf that agree in about ``similarity`` of
-    their tokens share a template.  Templates found in documents of ``min_docs`` clearly
+    their other tokens share a template.  Templates found in documents of ``min_docs`` clearly
     different lengths are dropped everywhere; copies of one document are left to near-duplicate
     detection.  Blank lines, null texts and texts without recurring lines stay as they are.
     ``count_col`` names a column to add with the number of removed lines."""
