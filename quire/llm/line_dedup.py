@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import BROADCAST_BYTES, let, packed, staged, text_key
+from .simhash import components
 
 FIELD = "<*>"
 # A token with a digit: numbers, dates, addresses, hashes.  It starts after white space.
@@ -35,9 +36,31 @@ def _parsed(text: Column, depth: int) -> Column:
     return F.transform(F.split(text, "\n"), lambda line: let(_general(line), lambda g: _place(g, depth)))
 
 
-def _length_class(text: Column) -> Column:
-    """One of 64 classes by the length of the text, in steps of about 5 %."""
-    return F.pmod(F.floor(F.log(F.char_length(text) + F.lit(1.0)) / 0.05), F.lit(64))
+def _bands(text: Column, bands: int = 8, width: int = 6) -> Column:
+    """Hashes of samples of the text's three-word runs.  Near copies agree on at least one of
+    them; texts that only share some lines hardly ever do.  A text too short for a sample of
+    ``width`` runs has none."""
+    runs = let(F.split(text, " "), lambda w: F.array_distinct(
+        F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))))
+    lowest = F.slice(F.sort_array(runs), 1, 4 * bands * width)
+
+    def sample(low: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: let(
+            F.slice(F.filter(low, lambda h: F.pmod(h, F.lit(bands)) == b), 1, width),
+            lambda part: F.when(F.size(part) == width, F.xxhash64(b, part))))
+
+    return F.array_compact(let(lowest, sample))
+
+
+def near_copies(texts: DataFrame) -> DataFrame:
+    """(key, source) for texts with near copies: ``source`` is the same for all of a group.
+    ``texts`` has columns ``key`` and ``bands``."""
+    banded = texts.select("key", F.explode("bands").alias("band")).distinct()
+    shared = banded.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    links = staged(banded.join(shared, "band").where("key > low").select(F.col("key").alias("a"), F.col("low").alias("b")).distinct())
+    if links.isEmpty():
+        return links.select(F.col("a").alias("key"), F.col("b").alias("source"))
+    return components(links).select(F.col("node").alias("key"), F.col("root").alias("source")).distinct()
 
 
 def templates(lines: DataFrame, depth: int, similarity: float) -> DataFrame:
@@ -69,7 +92,7 @@ def recurring_lines(rows: DataFrame, parsed: DataFrame, min_docs: int, depth: in
     ``parsed`` each text's ``source`` and distinct ``places`` of lines.
 
     Copies of a document share all their lines without those being boilerplate, so a template
-    recurs only if it occurs in texts of ``min_docs`` clearly different lengths (``source``)."""
+    recurs only if it occurs in texts of ``min_docs`` different sources."""
     seen = staged(parsed.select("source", F.inline("places")).where("line is not null").distinct())
     by_line = staged(seen.groupBy("line", "leaf").agg(F.count("*").alias("docs"), F.min("source").alias("low"), F.max("source").alias("high")))
     # Lines that differ in words, not only in numbers, are compared within their leaf.
@@ -93,15 +116,17 @@ def drop_recurring_lines(docs: DataFrame, text_col: str = "text", min_docs: int
 
     A line is parsed into its number of tokens and its first ``depth`` tokens; tokens with a
     digit count as variable fields.  Lines of one leaf that agree in about ``similarity`` of
-    their other tokens share a template.  Templates found in documents of ``min_docs`` clearly
-    different lengths are dropped everywhere; copies of one document are left to near-duplicate
-    detection.  Blank lines, null texts and texts without recurring lines stay as they are.
+    their other tokens share a template.  Templates found in ``min_docs`` different documents are
+    dropped everywhere.  Copies and near copies count as one document, and are left to
+    near-duplicate detection; of texts under about 100 words, only exact copies do.  Blank lines, null texts and texts without recurring lines stay as they are.
     ``count_col`` names a column to add with the number of removed lines."""
     rows = packed(docs, text_col)
     keyed = rows.withColumn("key", text_key(F.col("text")))
-    parsed = staged(keyed.select("key", _length_class(F.col("text")).alias("source"),
+    parsed = staged(keyed.select("key", _bands(F.col("text")).alias("bands"),
                                  F.array_distinct(_parsed(F.col("text"), depth)).alias("places")))
-    recurring = staged(recurring_lines(rows, parsed, min_docs, depth, similarity))
+    copies = staged(near_copies(parsed), BROADCAST_BYTES)
+    sources = parsed.join(copies, "key", "left").select(F.coalesce("source", "key").alias("source"), "places")
+    recurring = staged(recurring_lines(rows, sources, min_docs, depth, similarity))
     found = (parsed.select("key", F.inline("places")).join(recurring, "line").groupBy("key")
              .agg(F.collect_set("line").alias("drop")))
     joined = keyed.join(staged(found, BROADCAST_BYTES), "key", "left")
