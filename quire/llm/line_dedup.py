@@ -96,18 +96,20 @@ def recurring_lines(rows: DataFrame, parsed: DataFrame, min_docs: int, depth: in
     seen = staged(parsed.select("source", F.inline("places")).where("line is not null").distinct())
     by_line = staged(seen.groupBy("line", "leaf").agg(F.count("*").alias("docs"), F.min("source").alias("low"), F.max("source").alias("high")))
     # Lines that differ in words, not only in numbers, are compared within their leaf.
-    leaves = staged(by_line.where(F.col("docs") < min_docs).groupBy("leaf").agg(F.sum("docs").alias("docs"), F.count("*").alias("lines"), F.min("low").alias("low"), F.max("high").alias("high"))
-                    .where((F.col("docs") >= min_docs) & (F.col("lines") >= min_docs) & (F.col("low") < F.col("high"))).select("leaf"), BROADCAST_BYTES)
+    leaves = staged(by_line.groupBy("leaf").agg(F.sum("docs").alias("docs"), F.count("*").alias("lines"), F.min("low").alias("low"), F.max("high").alias("high"))
+                    .where((F.col("docs") >= min_docs) & (F.col("lines") > 1) & (F.col("low") < F.col("high"))).select("leaf"), BROADCAST_BYTES)
     general = rows.select(F.explode(F.transform(F.split("text", "\n"), _general)).alias("general")).where("general <> ''")
     in_leaf = (general.select("general", _place(F.col("general"), depth).alias("p")).select("general", "p.*")
                .join(leaves, "leaf").groupBy("leaf", "line").agg(F.first("general").alias("general"))
-               .join(by_line.where(F.col("docs") < min_docs).select("leaf", "line", "docs"), ["leaf", "line"]))
+               .join(by_line.select("leaf", "line", "docs"), ["leaf", "line"]))
     possible = staged(templates(staged(in_leaf.select("leaf", "line", "docs", F.split("general", " ").alias("tokens"))), depth, similarity))
     template = ["leaf", "size", "template"]
-    joint = (possible.join(seen, ["leaf", "line"]).select(*template, "source").distinct().groupBy(*template)
+    often, rare = possible.where(F.col("docs") >= min_docs), possible.where(F.col("docs") < min_docs)
+    joint = (rare.join(seen, ["leaf", "line"]).select(*template, "source").distinct().groupBy(*template)
              .agg(F.count("*").alias("n")).where(F.col("n") >= min_docs))
+    recurring = often.select(*template).unionByName(joint.select(*template)).distinct()
     exact = by_line.where(F.col("docs") >= min_docs)
-    return exact.select("line").unionByName(possible.join(joint, template).select("line")).distinct()
+    return exact.select("line").unionByName(rare.join(recurring, template).select("line")).distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, text_col: str = "text", min_docs: int = 5, depth: int = 3,
