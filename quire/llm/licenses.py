@@ -1,12 +1,14 @@
 """Licence notices in text, by similarity to templates.
 
-A passage (a line, or a whole text) is compared with a template by the Dice coefficient of their
-word bigrams.  The coefficient bounds how far the sizes of two similar passages can differ, so
-most templates are ruled out by size alone.
+Passages of a text's word sequence, across line breaks, are compared with a template by the Dice
+coefficient of their word bigrams.  The coefficient bounds how far the sizes of two similar
+passages can differ and how many bigrams they share, so most texts are ruled out at once.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +28,33 @@ TEMPLATES = [
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("proprietary", "All rights reserved."),
 ]
 
 
 def bigrams(text: Column) -> Column:
-    """Distinct pairs of neighbouring words; lower case, letters, digits and inner dots only."""
+    """Hashes of the pairs of neighbouring words, in order; lower case, letters, digits and inner
+    dots only."""
     clean = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?![0-9])", " "))
-    return let(F.split(clean, " +"), lambda w: F.array_distinct(
-        F.transform(F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))), lambda x, i: F.concat_ws(" ", F.get(w, i), x))))
+    return let(F.split(clean, " +"), lambda w: F.transform(
+        F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))), lambda x, i: F.xxhash64(F.get(w, i), x)))
+
+
+def best_passage(grams: Column, template: Column) -> Column:
+    """The highest similarity of ``template`` with a passage of ``grams``.  The best passage starts
+    and ends with bigrams of the template."""
+    wanted, least = template["grams"], template["least"]
+
+    def from_start(passage: Column) -> Column:
+        ends = F.filter(F.sequence(least, F.size(passage)), lambda n: F.array_contains(wanted, F.get(passage, n - 1)))
+        scores = F.transform(ends, lambda n: let(F.array_distinct(F.slice(passage, 1, n)), lambda g: (
+            2.0 * F.size(F.array_intersect(g, wanted)) / (F.size(g) + template["size"]))))
+        return F.when(F.size(F.array_intersect(passage, wanted)) >= least, F.array_max(scores))
+
+    starts = F.filter(F.sequence(F.lit(1), F.size(grams)), lambda i: F.array_contains(wanted, F.get(grams, i - 1)))
+    return F.array_max(F.transform(starts, lambda i: let(F.slice(grams, i, template["most"]), from_start)))
 
 
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None, text_col: str = "text",
@@ -43,31 +62,30 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     """Columns ``row`` (the input row) and ``licenses``: an array of (license, similarity), the
     best similarity of each licence found, by name.
 
-    Every line is compared with every template of possible size, and so is the text as a whole;
-    pairs with a Dice coefficient of ``threshold`` or more count.  Templates of fewer than two
+    Every passage is compared with every template of possible size, wherever it starts and
+    however its lines are wrapped; a Dice coefficient of ``threshold`` or more counts.  Templates of fewer than two
     words are ignored; null and empty texts have no licences."""
     spark = docs.sparkSession
     known = spark.createDataFrame(TEMPLATES if templates is None else templates, "license string, text string")
-    listed = known.select("license", bigrams(F.col("text")).alias("grams")).where(F.size("grams") > 0).collect()
+    listed = known.select("license", F.array_distinct(bigrams(F.col("text"))).alias("grams")).where(F.size("grams") > 0).collect()
     rows = packed(docs, text_col)
     empty = F.array().cast("array<struct<license:string,similarity:double>>")
     if not listed:
         return rows.select("row", empty.alias("licenses"))
-    most = int(max(len(t["grams"]) for t in listed) * (2 - threshold) / threshold)
-    stored = F.array(*[F.struct(F.lit(t["license"]).alias("license"), F.lit(len(t["grams"])).alias("size"),
-                                F.array(*map(F.lit, t["grams"])).alias("grams")) for t in listed])
+    # A similar passage has at least this share of the template's bigrams, and at most the inverse of it in size.
+    share = threshold / (2 - threshold)
+    stored = F.array(*[F.struct(
+        F.lit(t["license"]).alias("license"), F.lit(len(t["grams"])).alias("size"), F.lit(math.ceil(len(t["grams"]) * share - 1e-9)).alias("least"),
+        F.lit(math.floor(len(t["grams"]) / share + 1e-9)).alias("most"), F.array(*map(F.lit, t["grams"])).alias("grams")) for t in listed])
+    every = F.array(*map(F.lit, sorted({g for t in listed for g in t["grams"]})))
 
     def compare(grams: Column) -> Column:
-        size = F.size(grams)
-        possible = F.filter(stored, lambda t: F.least(t["size"], size) * 2 >= (t["size"] + size) * threshold)
-        scored = F.transform(possible, lambda t: F.struct(
-            t["license"].alias("license"), (2.0 * F.size(F.array_intersect(grams, t["grams"])) / (t["size"] + size)).alias("similarity")))
+        possible = let(F.array_intersect(grams, every), lambda known: F.filter(
+            stored, lambda t: F.size(F.array_intersect(known, t["grams"])) >= t["least"]))
+        scored = F.transform(possible, lambda t: F.struct(t["license"].alias("license"), best_passage(grams, t).alias("similarity")))
         return F.filter(scored, lambda t: t["similarity"] >= threshold)
 
-    passages = F.array_distinct(F.concat(F.split("text", "\n"), F.array("text")))
-    # More words than any similar passage can have: no need to look at them.
-    short = F.filter(passages, lambda p: F.size(F.split(p, " ", most + 3)) <= most + 2)
-    found = F.flatten(F.transform(short, lambda p: let(bigrams(p), compare)))
+    found = let(bigrams(F.col("text")), compare)
 
     def best(all_found: Column) -> Column:
         names = F.array_sort(F.array_distinct(F.transform(all_found, lambda t: t["license"])))
