@@ -24,6 +24,18 @@ def test_questions_find_documents_and_grid_answers(spark):
         (1, 11, "lease.pdf", 2, "pays"), (2, 12, "loan.pdf", 7, "five per cent"), (3, None, None, None, None)}
 
 
+def test_all_evidence_is_cited(spark):
+    # A made-up chat turn for the test, answered twice in each of five documents.
+    messages = table(spark, "chat_messages", [{"message_id": 1, "chat_id": 1, "chat_user_id": 9, "role": "user", "text": "Any penalty?"}])
+    context = spark.createDataFrame([(1, f"doc-{i}", i, 10 + i, f"{i}.pdf") for i in range(5)],
+                                    "chat_id long, label string, document_id long, version_id long, filename string")
+    texts = spark.createDataFrame([(i, "[Page 1]\nA penalty.\n\n[Page 2]\nNo penalty.") for i in range(5)], "document_id long, text string")
+    tables = [table(spark, name, []) for name in ("reviews", "doc_catalog", "review_cells")]
+    got = answers.answer_questions(messages, context, texts, *tables).collect()
+    assert sorted((r.document_id, r.page_start) for r in got) == [(i, page) for i in range(5) for page in (1, 2)]
+    assert answers.answer_questions(messages, context, texts, *tables, passages=3).count() == 3
+
+
 def test_workflow_lists(spark):
     profiles = table(spark, "profiles", [{"user_id": 1, "email": "a@example.com", "display_name": " Ann "}, {"user_id": 2, "email": "b@example.com"}])
     shares = [{"shared_by_id": 1, "shared_with_email": "B@example.com", "allow_edit": True}]
