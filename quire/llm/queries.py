@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (bpe, decontaminate, licenses, line_dedup, quality, secrets, simhash, substrings,
+from . import (bpe, decontaminate, licenses, line_dedup, neighbours, quality, secrets, simhash, substrings,
                token_counts, toxicity)
 
 
@@ -104,3 +104,8 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: word statistics, the fixed limits' verdict, and whether it is kept."""
     return quality.judge(_read(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def find_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest rows of ``embeddings`` for one row in 20."""
+    return neighbours.nearest(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
