@@ -100,8 +100,26 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text
     before them; documents of which more than ``drop_share`` of the words are hit go as a
     whole.  All other rows stay as they are."""
     marked = mark(docs, benchmark, text_col, window).where(F.size("hit") <= F.col("n_words") * drop_share)
-    pieces = F.regexp_extract_all("text", F.lit(f"{GAP}*{ONE_WORD}"), F.lit(0))
-    left = F.filter(pieces, lambda _, i: ~F.array_contains("hit", i))
-    cleaned = F.concat(F.array_join(left, ""), F.regexp_extract("text", f"({GAP}*)$", 1))
-    text = F.when(F.size("hit") > 0, cleaned).otherwise(F.col("row").getField(text_col))
+    # Each piece is a word with what parts it from the word before.
+    pieces = F.regexp_extract_all("text", F.lit(f"\\G{GAP}*+{ONE_WORD}"), F.lit(0))
+
+    def without_hits(p: Column) -> Column:
+        end = F.substring(F.col("text"), F.char_length(F.array_join(p, "")) + 1, F.lit(2 ** 31 - 1))
+        return F.concat(let(F.sort_array("hit"), lambda hit: F.array_join(_outside(p, hit), "")), end)
+
+    text = F.when(F.size("hit") > 0, let(pieces, without_hits)).otherwise(F.col("row").getField(text_col))
     return marked.select(*[(text if c == text_col else F.col("row").getField(c)).alias(c) for c in docs.columns])
+
+
+def _outside(pieces: Column, hit: Column) -> Column:
+    """``pieces`` but for those at the sorted places ``hit``: slices between runs of places, so that
+    the work grows with the text and not with text times hits."""
+    firsts = F.filter(hit, lambda x, i: (i == 0) | (F.get(hit, i - 1) < x - 1))
+    lasts = F.filter(hit, lambda x, i: (i == F.size(hit) - 1) | (F.get(hit, i + 1) > x + 1))
+
+    def slices(bounds: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0)), F.transform(bounds["lasts"], lambda x: x + 1))
+        return F.flatten(F.transform(F.arrays_zip(starts.alias("from"), F.concat(bounds["firsts"], F.array(F.size(pieces))).alias("to")),
+                                     lambda b: F.slice(pieces, b["from"] + 1, b["to"] - b["from"])))
+
+    return let(F.struct(firsts.alias("firsts"), lasts.alias("lasts")), slices)

@@ -39,7 +39,7 @@ def _parsed(text: Column, depth: int) -> Column:
 def _bands(text: Column, bands: int = 8, width: int = 6) -> Column:
     """Hashes of samples of the text's three-word runs.  Near copies agree on at least one of
     them; texts that only share some lines hardly ever do.  A text too short for a sample of
-    ``width`` runs has none."""
+    ``width`` runs has none; see :func:`_short_samples`."""
     runs = let(F.split(text, " "), lambda w: F.array_distinct(
         F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))))
     lowest = F.slice(F.sort_array(runs), 1, 4 * bands * width)
@@ -52,12 +52,50 @@ def _bands(text: Column, bands: int = 8, width: int = 6) -> Column:
     return F.array_compact(let(lowest, sample))
 
 
+def _short_samples(text: Column, parts: int = 8, few: int = 20, many: int = 150) -> Column:
+    """Samples of a text of up to ``many`` distinct words, for near copies that :func:`_bands` is
+    too coarse for: ``exact``, one of which two near copies share, and ``parts``, of which they
+    share at least ``agree``.
+
+    With up to ``few`` words, near copies differ in one: ``exact`` has a hash of the words without
+    each of them.  Longer texts have their words dealt into parts.  At a similarity of 0.8 one word
+    in nine is changed, and each change spoils up to two parts."""
+    def deal(words: Column) -> Column:
+        return F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), lambda b: let(
+            F.filter(words, lambda h: F.pmod(h, F.lit(parts)) == b),
+            lambda part: F.when(F.size(part) > 0, F.xxhash64(b, part)))))
+
+    def without_one(words: Column) -> Column:
+        whole = F.aggregate(words, F.lit(0).cast("bigint"), lambda a, h: a.bitwiseXOR(h))
+        return let(whole, lambda w: F.concat(F.array(F.xxhash64(F.size(words), w)), F.transform(
+            words, lambda h: F.xxhash64(F.size(words) - 1, w.bitwiseXOR(h)))))
+
+    def samples(words: Column) -> Column:
+        n = F.size(words)
+        agree = F.greatest(F.floor(parts * F.pow(F.lit(1 - 1 / parts), 2 * n / 9)), F.lit(1))
+        return F.struct(F.when(n.between(9, few), without_one(words)).alias("exact"),
+                        F.when(n.between(few - 3, many), deal(words)).alias("parts"), agree.cast("int").alias("agree"))
+
+    words = F.sort_array(F.array_distinct(F.transform(F.split(text, "[ \n]+"), lambda w: F.xxhash64(w))))
+    # No need to split texts that are certainly longer.
+    return F.when(F.octet_length(text) < 32 * many, let(words, samples))
+
+
+def _links(texts: DataFrame, samples: str, agree: str) -> DataFrame:
+    """(a, b): texts that share at least ``agree`` of their ``samples`` with b, each sample standing
+    for a link to the least key that has it."""
+    dealt = texts.select("key", F.expr(agree).alias("agree"), F.explode(samples).alias("sample")).distinct()
+    shared = dealt.groupBy("sample").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    return (dealt.join(shared, "sample").where("key > low").groupBy(F.col("key").alias("a"), F.col("low").alias("b"), "agree")
+            .agg(F.count("*").alias("n")).where("n >= agree").select("a", "b"))
+
+
 def near_copies(texts: DataFrame) -> DataFrame:
     """(key, source) for texts with near copies: ``source`` is the same for all of a group.
-    ``texts`` has columns ``key`` and ``bands``."""
-    banded = texts.select("key", F.explode("bands").alias("band")).distinct()
-    shared = banded.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    links = staged(banded.join(shared, "band").where("key > low").select(F.col("key").alias("a"), F.col("low").alias("b")).distinct())
+    ``texts`` has columns ``key``, ``bands`` and ``short``."""
+    links = _links(texts, "bands", "1").unionByName(_links(texts, "short.exact", "1")).unionByName(
+        _links(texts, "short.parts", "short.agree"))
+    links = staged(links.distinct())
     if links.isEmpty():
         return links.select(F.col("a").alias("key"), F.col("b").alias("source"))
     return components(links).select(F.col("node").alias("key"), F.col("root").alias("source")).distinct()
@@ -120,11 +158,12 @@ def drop_recurring_lines(docs: DataFrame, text_col: str = "text", min_docs: int
     digit count as variable fields.  Lines of one leaf that agree in about ``similarity`` of
     their other tokens share a template.  Templates found in ``min_docs`` different documents are
     dropped everywhere.  Copies and near copies count as one document, and are left to
-    near-duplicate detection; of texts under about 100 words, only exact copies do.  Blank lines, null texts and texts without recurring lines stay as they are.
+    near-duplicate detection; short texts are near copies if they differ in few words.  Blank lines,
+    null texts and texts without recurring lines stay as they are.
     ``count_col`` names a column to add with the number of removed lines."""
     rows = packed(docs, text_col)
     keyed = rows.withColumn("key", text_key(F.col("text")))
-    parsed = staged(keyed.select("key", _bands(F.col("text")).alias("bands"),
+    parsed = staged(keyed.select("key", _bands(F.col("text")).alias("bands"), _short_samples(F.col("text")).alias("short"),
                                  F.array_distinct(_parsed(F.col("text"), depth)).alias("places")))
     copies = staged(near_copies(parsed), BROADCAST_BYTES)
     sources = parsed.join(copies, "key", "left").select(F.coalesce("source", "key").alias("source"), "places")

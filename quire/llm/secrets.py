@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from itertools import accumulate
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # Weak parts: (kind, role, pattern).
 WEAK = [
     ("login", "identifier", re.compile(r"""\b(?:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""", ASCII_ANY_CASE)),
-    ("opaque", "secret", re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[^A-Z\s]*[A-Z])[A-Za-z0-9+/_=-]{32,}")),
+    ("opaque", "secret", re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{32,}")),
     ("endpoint", "endpoint", re.compile(r"\b(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s\"'<>]+", ASCII_ANY_CASE)),
 ]
 KINDS = ["assign", "access", "hex", "login", "opaque", "endpoint"]
@@ -43,6 +44,20 @@ def direct_spans(text: str) -> list[Span]:
     return found + [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
 
 
+def weak_spans(text: str, strong: list[Span]) -> list[Span]:
+    """Matches of the weak patterns that touch no direct match.  An opaque secret holds a digit and
+    a capital letter."""
+    taken = sorted(strong)
+    starts, reach = [s[0] for s in taken], list(accumulate((s[1] for s in taken), max))
+
+    def free(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return not before or reach[before - 1] <= start
+
+    return [(m.start(), m.end(), kind) for kind, _, pattern in WEAK for m in pattern.finditer(text)
+            if free(*m.span()) and (kind != "opaque" or re.search("[0-9]", m[0]) and re.search("[A-Z]", m[0]))]
+
+
 def link(strong: list[Span], weak: list[Span], scope: int) -> list[Span]:
     """The weak spans whose complementary parts start within ``scope`` characters.
 
@@ -63,9 +78,7 @@ def credential_spans(text: str, scope: int) -> list[Span]:
     strong = direct_spans(text)
     weak = []
     if "://" in text or "=" in text or ":" in text:
-        taken = [(a, b) for a, b, _ in strong]
-        weak = [(m.start(), m.end(), kind) for kind, _, pattern in WEAK for m in pattern.finditer(text)
-                if not any(a < m.end() and m.start() < b for a, b in taken)]
+        weak = weak_spans(text, strong)
     return sorted(strong + link(strong, weak, scope), key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
