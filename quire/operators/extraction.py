@@ -4,9 +4,9 @@ Three interchangeable backends answer build_requests rows (review_id, document_i
 columns, formats, text):
 
 * ``replay_responses`` joins recorded model replies, for reruns and malformed-output tests;
-* ``rule_responses`` answers on the JVM with one regular expression per column format,
-  citing the page where the match sits; deterministic and cheap, it exercises the whole
-  pipeline without a model;
+* ``rule_responses`` answers on the JVM from the words of the question: the closest value of
+  the column's format, or the best passage, with the page it stands on; deterministic and
+  cheap, it needs no model;
 * ``callable_responses`` runs a user function over Arrow batches with ``mapInPandas``;
   a failing request becomes an error row instead of failing the task.
 
@@ -21,13 +21,13 @@ from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.operators.catalog import active_pointers
 from quire.operators.documents import version_texts
 from quire.operators.grid import latest_row_replies, review_columns
-from quire.operators.redline import quoted
+from quire.operators.passages import pages, passages, rank, stems
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -35,7 +35,7 @@ RESPONSE_SCHEMA = "review_id BIGINT, document_id BIGINT, response STRING, error
 
 _MONTH = "January|February|March|April|May|June|July|August|September|October|November|December"
 
-# One pattern per answer format; the first match in the document text answers the column.
+# One pattern per answer format with a fixed shape.
 FORMAT_PATTERNS = {
     "date": rf"(?i)\b\d{{1,2}} (?:{_MONTH}) \d{{4}}\b",
     "monetary_amount": r"\b[A-Z]{3} \d{1,3}(?:,\d{3})*(?:\.\d+)?\b",
@@ -43,6 +43,8 @@ FORMAT_PATTERNS = {
     "number": r"\b\d+(?:\.\d+)?\b",
     "currency": r"\b[A-Z]{3}(?= \d)",
 }
+# Characters around a value in which a question's words count, and where they count half.
+REACH, HALF_WAY = 160, 30.0
 
 
 def replay_responses(requests: DataFrame, replies: DataFrame) -> DataFrame:
@@ -51,60 +53,111 @@ def replay_responses(requests: DataFrame, replies: DataFrame) -> DataFrame:
     return requests.select("review_id", "document_id").join(latest, ["review_id", "document_id"], "left")
 
 
-def _pages_of(text) -> F.Column:
-    """(page, body) pairs of a request text: review-style PDF text is split at its
-    '## Page N' headings; text without headings (Word) is one body on page 1."""
-    bodies = F.split(text, r"(?m)^## Page \d+\n\n", -1)
-    numbers = F.regexp_extract_all(text, F.lit(r"(?m)^## Page (\d+)\n\n"), 1)
-    pairs = F.transform(bodies, lambda b, i: F.struct(
-        F.when(i == 0, F.lit(1)).otherwise(F.try_element_at(numbers, i).cast("int")).alias("page"), b.alias("body")))
-    return F.filter(pairs, lambda p: (F.size(numbers) == 0) | (p["body"] != ""))
-
-
-def rule_answers(questions: DataFrame) -> DataFrame:
-    """``questions`` (text, format, name, tags and any other columns) with ``text`` and ``tags``
-    replaced by the answer: summary, page, quote, flag and reasoning.
-
-    Formats with a fixed shape take the first match of their pattern.  A tag column takes its
-    first tag that the text mentions, any other column the first passage that holds the longest
-    word of its name.  Found answers are green and cite their page; else page and quote are null."""
-    fmt = F.col("format")
-    words = F.filter(F.split(F.lower(F.coalesce("name", F.lit(""))), r"[^a-z0-9]+"), lambda w: F.length(w) > 3)
-    longest = F.try_element_at(F.array_sort(F.transform(words, lambda w: F.struct((-F.length(w)).alias("l"), w.alias("w")))), F.lit(1))["w"]
-    tag = F.try_element_at(F.filter(F.coalesce("tags", F.array().cast("array<string>")),
-                                    lambda t: F.instr(F.lower("text"), F.lower(t)) > 0), F.lit(1))
-    asked = questions.withColumn("_tag", F.when(fmt == "tag", tag))
-    wanted = F.when(fmt == "tag", F.col("_tag")).otherwise(longest)
-    # A text never holds the null character, so a question without a word to look for finds nothing.
-    pattern = F.concat(F.lit("(?iu)[^.\\n]*"), quoted(F.coalesce(wanted, F.lit("\u0000"))), F.lit("[^.\\n]*"))
+def _beside(text: Column) -> Column:
+    """Text in which ' stem' finds the start of a word: lower-cased, a space for every other sign."""
+    return F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]", " "))
+
+
+def value_candidates(paged: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Every string of a wanted fixed format (``wanted``: key, format) on the pages of its text, with
+    the words before and after it and the sentence it stands in (``quote``)."""
+    pattern = F.lit(None).cast("string")
     for name, fixed in FORMAT_PATTERNS.items():
-        pattern = F.when(fmt == name, F.lit(fixed)).otherwise(pattern)
-    hits = F.filter(F.transform(_pages_of(F.col("text")), lambda p: F.struct(
-        p["page"].alias("page"), F.call_function("regexp_extract", p["body"], pattern, F.lit(0)).alias("m"))),
-        lambda h: h["m"] != "")
-    kept = [c for c in questions.columns if c not in ("text", "tags")]
-    hit = asked.select(*kept, "_tag", F.try_element_at(hits, F.lit(1)).alias("_hit"))
-    found, match, page = F.col("_hit").isNotNull(), F.col("_hit.m"), F.col("_hit.page")
-    quote = F.trim(match)
-    value = (F.when(fmt == "yes_no", F.lit("[[Yes]]")).when(fmt == "tag", F.concat(F.lit("[["), F.col("_tag"), F.lit("]]")))
-             .when(fmt == "currency", F.concat(F.lit("[["), match, F.lit("]]"))).otherwise(match))
-    cite = F.concat(F.lit(" [[page:"), page.cast("string"), F.lit("||quote:"), quote, F.lit("]]"))
-    return hit.select(
-        *kept, F.when(found, F.concat(value, cite)).when(fmt == "yes_no", "[[No]]").otherwise("Not found").alias("summary"),
-        page.alias("page"), quote.alias("quote"), F.when(found, "green").otherwise("grey").alias("flag"),
-        F.when(found, F.concat(F.lit("Matched on page "), page.cast("string"), F.lit("."))).otherwise("No match.").alias("reasoning"))
+        pattern = F.when(F.col("format") == name, fixed).otherwise(pattern)
+    searched = paged.join(wanted.where(F.col("format").isin(*FORMAT_PATTERNS)).distinct(), "key").select(
+        "key", "format", "page", F.call_function("regexp_extract_all", "body", pattern, F.lit(0)).alias("m"), F.split("body", pattern, -1).alias("p"))
+
+    def candidate(value: Column, i: Column) -> Column:
+        lead = F.concat(F.when(i > 0, F.concat(F.get("p", i - 1), F.get("m", i - 1))).otherwise(""), F.get("p", i))
+        return F.struct(i.alias("nth"), value.alias("value"), F.right(lead, F.lit(REACH)).alias("lead"),
+                        F.left(F.get("p", i + 1), F.lit(REACH)).alias("tail"))
+
+    found = searched.select("key", "format", "page", F.inline(F.transform("m", candidate)))
+    quote = F.concat(F.regexp_extract("lead", r"(?:[^.\n]|\.(?=\S))*+$", 0), "value", F.regexp_extract("tail", r"^(?:[^.\n]|\.(?=\S))*+", 0))
+    return found.select("key", "format", "page", "nth", "value", F.reverse(_beside(F.col("lead"))).alias("before"),
+                        _beside(F.col("tail")).alias("after"), F.trim(quote).alias("quote"))
+
+
+def nearest_values(asked: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For each question of a fixed format, the candidate closest to its words: every word adds the
+    more, the fewer characters lie between it and the value.  Ties go to the first candidate."""
+    def closeness(stem: Column) -> Column:
+        back = F.instr(F.col("before"), F.reverse(F.concat(F.lit(" "), stem)))
+        on = F.instr(F.col("after"), F.concat(F.lit(" "), stem))
+        # A label mostly stands before its value.
+        return F.greatest(F.when(back > 0, 1 / (1 + back / HALF_WAY)).otherwise(0.0), F.when(on > 0, 0.8 / (1 + on / HALF_WAY)).otherwise(0.0))
+
+    score = F.aggregate("words", F.lit(0.0), lambda total, stem: total + closeness(stem))
+    scored = asked.join(candidates, ["key", "format"]).withColumn("score", score)
+    best = F.max_by(F.struct("page", "quote", "value", "score"), F.struct("score", -F.col("page"), -F.col("nth")))
+    return scored.groupBy("key", "question").agg(best.alias("b")).select(
+        "key", "question", "b.page", "b.quote", "b.value", (F.col("b.score") > 0).alias("sure"))
+
+
+def best_tags(asked: DataFrame, listed: DataFrame) -> DataFrame:
+    """For each tag question, the tag named as a word in the passage that holds most of the
+    question's words, the first on ties."""
+    def named(tag: Column) -> Column:
+        return F.instr(_beside(F.col("passage")), F.rtrim(_beside(tag))) > 0
+
+    tags = F.filter("tags", lambda t: F.coalesce((F.trim(t) != "") & named(t), F.lit(False)))
+    shared = F.size(F.array_intersect("words", stems(F.col("passage"))))
+    found = asked.where("format = 'tag'").join(listed, "key").select(
+        "key", "question", "page", "nth", "passage", F.get(tags, 0).alias("value"), shared.alias("shared")).where("value is not null")
+    best = F.max_by(F.struct("page", F.col("passage").alias("quote"), "value", "shared"), F.struct("shared", -F.col("page"), -F.col("nth")))
+    return found.groupBy("key", "question").agg(best.alias("b")).select(
+        "key", "question", "b.page", "b.quote", "b.value", (F.col("b.shared") > 0).alias("sure"))
+
+
+def best_passages(asked: DataFrame, listed: DataFrame) -> DataFrame:
+    """For each question in free form, the passage that answers its words best.  It must hold at
+    least half of them."""
+    free = asked.where(F.col("format").isNull() | ~F.col("format").isin("tag", *FORMAT_PATTERNS))
+    ranked = rank(free.select("question", "key", "words"), listed).join(
+        free.select("question", "key", F.size("words").alias("n")), ["question", "key"]).where(F.col("matched") * 2 >= F.col("n"))
+    best = F.max_by(F.struct("page", "passage"), F.struct("score", -F.col("page"), -F.col("nth")))
+    return ranked.groupBy("key", "question").agg(best.alias("b")).select(
+        "key", "question", "b.page", F.col("b.passage").alias("quote"), F.col("b.passage").alias("value"), F.lit(True).alias("sure"))
+
+
+def rule_answers(asked: DataFrame, texts: DataFrame) -> DataFrame:
+    """One answer (``summary``, ``page``, ``quote``, ``flag``, ``reasoning``) per row of ``asked`` (``key``,
+    ``question``, ``name``, ``format``, ``tags``) from the text with the same ``key`` in ``texts``.
+
+    Dates, amounts and other fixed formats take the value closest to the words of the column's
+    name, tags the tag named beside them, and other columns the passage that holds them.  Answers
+    cite their page and are green; a value without any of the words near it is a guess (yellow).
+    Without a find, page and quote are null."""
+    worded = asked.withColumn("words", F.array_distinct(stems(F.coalesce("name", F.lit("")))))
+    paged = pages(texts)
+    listed = passages(paged)
+    fixed = nearest_values(worded.select("key", "question", "format", "words"), value_candidates(paged, asked.select("key", "format")))
+    found = fixed.unionByName(best_tags(worded, listed)).unionByName(best_passages(worded, listed))
+    answered = asked.join(found, ["key", "question"], "left")
+    fmt, value, page = F.col("format"), F.col("value"), F.col("page")
+    bracketed = F.concat(F.lit("[["), value, F.lit("]]"))
+    text = F.when(fmt == "yes_no", "[[Yes]]").when(fmt.isin("tag", "currency"), bracketed).otherwise(value)
+    # Brackets would end the citation.
+    cite = F.concat(F.lit(" [[page:"), page.cast("string"), F.lit("||quote:"), F.translate("quote", "[]", "()"), F.lit("]]"))
+    hit = page.isNotNull()
+    return answered.select(
+        *asked.columns, F.when(hit, F.concat(text, cite)).when(fmt == "yes_no", "[[No]]").otherwise("Not found").alias("summary"),
+        "page", "quote", F.when(hit & F.col("sure"), "green").when(hit, "yellow").otherwise("grey").alias("flag"),
+        F.when(hit & F.col("sure"), F.concat(F.lit("Matched on page "), page.cast("string"), F.lit(".")))
+        .when(hit, "First value of this format; the question's words are not near it.").otherwise("No match.").alias("reasoning"))
 
 
 def rule_responses(requests: DataFrame, reviews: DataFrame) -> DataFrame:
     """Answers of :func:`rule_answers` to every requested column, as a model would reply."""
     cols = review_columns(reviews).select("review_id", "column_index", "name", "tags").dropDuplicates(["review_id", "column_index"])
-    asked = requests.select("review_id", "document_id", "text",
-                            F.inline(F.arrays_zip(F.col("columns").alias("column_index"), F.col("formats").alias("format"))))
-    answers = rule_answers(asked.join(cols, ["review_id", "column_index"], "left"))
-    line = F.to_json(F.struct("column_index", "summary", "flag", "reasoning"))
-    return answers.groupBy("review_id", "document_id").agg(
-        F.array_join(F.array_sort(F.collect_list(F.struct("column_index", line.alias("line"))))["line"], "\n").alias("response")).withColumn(
-        "error", F.lit(None).cast("string"))
+    key = F.struct("review_id", "document_id").alias("key")
+    asked = requests.select("review_id", key, F.inline(F.arrays_zip(F.col("columns").alias("column_index"), F.col("formats").alias("format")))).join(
+        cols, ["review_id", "column_index"], "left").select("key", F.col("column_index").alias("question"), "name", "format", "tags")
+    line = F.to_json(F.struct(F.col("question").alias("column_index"), "summary", "flag", "reasoning"))
+    answers = rule_answers(asked, requests.select(key, "text"))
+    return answers.groupBy("key").agg(
+        F.array_join(F.array_sort(F.collect_list(F.struct("question", line.alias("line"))))["line"], "\n").alias("response")).select(
+        "key.*", "response", F.lit(None).cast("string").alias("error"))
 
 
 def template_runs(workflows: DataFrame, reviews: DataFrame, projects: DataFrame) -> DataFrame:
@@ -118,17 +171,19 @@ def run_templates(runs: DataFrame, catalog: DataFrame, versions: DataFrame, page
     """Answers of :func:`rule_answers` for every template run, document of its project and column.
 
     Documents without text get the answers of an empty one.  Only texts of documents in
-    projects with a run are put together, and texts are not shuffled after that."""
+    projects with a run are put together."""
     docs = catalog.join(runs.select("project_id"), "project_id", "left_semi")
     pointers = active_pointers(docs, versions)
     needed = pointers.select("version_id")
     texts = version_texts(page_texts.join(needed, "version_id", "left_semi"), doc_runs.join(needed, "version_id", "left_semi"), "review")
     one_text = texts.groupBy("version_id").agg(F.min_by("text", F.col("kind") != "pdf").alias("text"))
-    by_document = docs.select("project_id", "document_id").join(pointers, "document_id", "left").join(one_text, "version_id", "left")
+    by_document = pointers.join(one_text, "version_id").select(F.col("document_id").alias("key"), "text")
     columns = runs.select("project_id", "workflow_id", "title", F.inline("columns_config"))
-    asked = by_document.select("project_id", "document_id", F.coalesce("text", F.lit("")).alias("text")).join(columns, "project_id")
-    return rule_answers(asked).select("project_id", "workflow_id", "document_id", F.col("index").alias("column_index"), "title",
-                                      F.col("name").alias("column_name"), "summary", "page", "quote", "flag", "reasoning")
+    asked = docs.select("project_id", F.col("document_id").alias("key")).join(columns, "project_id").select(
+        "project_id", "workflow_id", "title", "key", F.struct("workflow_id", "index").alias("question"), "name", "format", "tags")
+    return rule_answers(asked, by_document).select(
+        "project_id", "workflow_id", F.col("key").alias("document_id"), F.col("question.index").alias("column_index"), "title",
+        F.col("name").alias("column_name"), "summary", "page", "quote", "flag", "reasoning")
 
 
 def callable_responses(requests: DataFrame, answer: Callable[[dict], str]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import conversations as conv
+from quire.session import cut_lineage
 from quire.sources.tables import Tables
 
 
@@ -91,5 +92,7 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     from quire.operators import answers
 
     t = Tables(spark, data_dir)
-    texts = conv.document_texts(t.doc_catalog, t.doc_versions, t.page_texts, t.doc_runs, "chat")
-    return answers.answer_questions(t.chat_messages, _context(t), texts, t.reviews, t.doc_catalog, t.review_cells)
+    # The context is used several times and takes many joins to build, so it is written once.
+    context = cut_lineage(_context(t))
+    texts = conv.document_texts(t.doc_catalog.join(context, "document_id", "left_semi"), t.doc_versions, t.page_texts, t.doc_runs, "chat")
+    return answers.answer_questions(t.chat_messages, context, texts, t.reviews, t.doc_catalog, t.review_cells)

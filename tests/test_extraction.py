@@ -47,3 +47,35 @@ def test_callable_backend_isolates_failures(requests_and_tables):
     out = extraction.callable_responses(reqs, answer).collect()
     assert len(out) == reqs.count()
     assert all((r.error is None) == (r.document_id % 2 == 0) for r in out)
+
+
+ASKED = "key long, question int, name string, format string, tags array<string>"
+
+
+def answers_of(spark, text, columns):
+    """Answers to (name, format, tags) about one text, in order."""
+    asked = spark.createDataFrame([(1, i, *c) for i, c in enumerate(columns)], ASKED)
+    found = extraction.rule_answers(asked, spark.createDataFrame([(1, text)], "key long, text string"))
+    return [(r.summary.split(" [[page")[0], r.page, r.flag) for r in found.orderBy("question").collect()]
+
+
+def test_answers_fit_their_question(spark):
+    text = ("## Page 1\n\nThis lease was signed on 5 May 2025. It expires on 30 June 2031, when the deposit of EUR 2,500 is "
+            "returned.\nThe yearly rent is EUR 18,000.50, due in advance.\n\n## Page 2\n\nNotice: 45 days. Risk level: High. "
+            "The tenant may assign the lease below market value. Courts of Bern govern this lease.")
+    assert answers_of(spark, text, [
+        ("Signing date", "date", None), ("Expiry date", "date", None), ("Deposit", "monetary_amount", None),
+        ("Rent amount", "monetary_amount", None), ("Notice period (days)", "number", None), ("Risk level", "tag", ["Low", "Medium", "High"]),
+        ("Governing courts", "text", None), ("Assignment", "yes_no", None), ("Insurance", "yes_no", None), ("Penalty rate", "percentage", None),
+        ("Completion", "date", None), (None, None, None)]) == [
+        ("5 May 2025", 1, "green"), ("30 June 2031", 1, "green"), ("EUR 2,500", 1, "green"), ("EUR 18,000.50", 1, "green"), ("45", 2, "green"),
+        ("[[High]]", 2, "green"), ("Courts of Bern govern this lease.", 2, "green"), ("[[Yes]]", 2, "green"), ("[[No]]", None, "grey"),
+        ("Not found", None, "grey"), ("5 May 2025", 1, "yellow"), ("Not found", None, "grey")]
+
+
+def test_odd_texts_end_no_job(spark):
+    columns = [("Signing date", "date", None), ("Anything else", "text", None)]
+    assert answers_of(spark, "## Page 99999999999\n\nSigned 1 May 2025", columns) == [("1 May 2025", 1, "green"), ("Not found", None, "grey")]
+    assert answers_of(spark, "", columns) == answers_of(spark, None, columns) == [("Not found", None, "grey")] * 2
+    long = "word " * 200_000 + "signed on 1 May 2025"
+    assert answers_of(spark, long, columns)[0] == ("1 May 2025", 1, "green")

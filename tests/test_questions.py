@@ -21,7 +21,7 @@ def test_questions_find_documents_and_grid_answers(spark):
                                            "content": '{"summary": "A penalty of 5% [[page:7||quote:five per cent]]"}'}])
     got = answers.answer_questions(messages, context, texts, table(spark, "reviews", [{"review_id": 5}]), catalog, cells)
     assert {(r.message_id, r.document_id, r.filename, r.page_start, r.quote) for r in got.collect()} == {
-        (1, 11, "lease.pdf", 2, "pays"), (2, 12, "loan.pdf", 7, "five per cent"), (3, None, None, None, None)}
+        (1, 11, "lease.pdf", 2, "The tenant pays rent."), (2, 12, "loan.pdf", 7, "five per cent"), (3, None, None, None, None)}
 
 
 def test_all_evidence_is_cited(spark):
@@ -33,7 +33,22 @@ def test_all_evidence_is_cited(spark):
     tables = [table(spark, name, []) for name in ("reviews", "doc_catalog", "review_cells")]
     got = answers.answer_questions(messages, context, texts, *tables).collect()
     assert sorted((r.document_id, r.page_start) for r in got) == [(i, page) for i in range(5) for page in (1, 2)]
-    assert answers.answer_questions(messages, context, texts, *tables, passages=3).count() == 3
+    assert answers.answer_questions(messages, context, texts, *tables, most=3).count() == 3
+
+
+def test_questions_of_several_words_find_the_right_passage(spark):
+    # Made-up chat turns and a made-up lease; every passage shares some word with a question.
+    messages = table(spark, "chat_messages", [
+        {"message_id": i, "chat_id": 1, "chat_user_id": 9, "role": "user", "text": q} for i, q in enumerate(
+            ["When does the tenant have to repair the roof?", "Who insures the building against fire?", "what is the", "Rent for the roof terrace?"])])
+    context = spark.createDataFrame([(1, "doc-0", 5, 50, "lease.pdf")], "chat_id long, label string, document_id long, version_id long, filename string")
+    text = ("[Page 1]\nThe tenant pays the rent monthly. The tenant repairs the windows.\n\n[Page 2]\nThe roof is repaired by the tenant every ten "
+            "years. The landlord insures the building against fire and flood.\n\n[Page 3]\nNo rent is due for the terrace on the roof.")
+    tables = [table(spark, name, []) for name in ("reviews", "doc_catalog", "review_cells")]
+    got = answers.answer_questions(messages, context, spark.createDataFrame([(5, text)], "document_id long, text string"), *tables, most=1).collect()
+    assert {(r.message_id, r.page_start, r.quote) for r in got} == {
+        (0, 2, "The roof is repaired by the tenant every ten years."), (1, 2, "The landlord insures the building against fire and flood."),
+        (2, None, None), (3, 3, "No rent is due for the terrace on the roof.")}
 
 
 def test_workflow_lists(spark):
