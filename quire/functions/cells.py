@@ -50,12 +50,15 @@ def variant_text(v: Column, path: str) -> Column:
 
 
 def strict_json(text) -> Column:
-    """The JSON value that makes up the whole of ``text``, else null.
+    """The JSON value that makes up the whole of ``text``, else null.  Of a repeated key the last
+    value counts, if the session allows repeated keys (see :func:`quire.session.allow_repeated_keys`).
 
     The parser ignores what follows the first value.  As the first of two array elements, a
-    value with anything behind it hides or moves the second."""
-    v = F.try_parse_json(F.concat(F.lit("["), col_of(text), F.lit(',"end"]')))
-    whole = (F.size(F.try_variant_get(v, "$", "array<variant>")) == 2) & (F.try_variant_get(v, "$[1]", "string") == "end")
+    value with anything behind it hides or moves the second: a digest of the text, which the
+    text itself cannot hold."""
+    mark = F.md5(col_of(text))
+    v = F.try_parse_json(F.concat(F.lit("["), col_of(text), F.lit(',"'), mark, F.lit('"]')))
+    whole = (F.size(F.try_variant_get(v, "$", "array<variant>")) == 2) & (F.try_variant_get(v, "$[1]", "string") == mark)
     return F.when(whole, F.try_variant_get(v, "$[0]", "variant"))
 
 

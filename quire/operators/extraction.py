@@ -28,6 +28,7 @@ from quire.operators.catalog import active_pointers
 from quire.operators.documents import version_texts
 from quire.operators.grid import latest_row_replies, review_columns
 from quire.operators.passages import pages, passages, rank, stems
+from quire.session import cut_lineage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -113,7 +114,9 @@ def best_passages(asked: DataFrame, listed: DataFrame) -> DataFrame:
     """For each question in free form, the passage that answers its words best.  It must hold at
     least half of them."""
     free = asked.where(F.col("format").isNull() | ~F.col("format").isin("tag", *FORMAT_PATTERNS))
-    ranked = rank(free.select("question", "key", "words"), listed).join(
+    # A line in capitals is a heading, not an answer.
+    sentences = listed.where((F.col("passage") != F.upper("passage")) | (F.col("passage") == F.lower("passage")))
+    ranked = rank(free.select("question", "key", "words"), sentences).join(
         free.select("question", "key", F.size("words").alias("n")), ["question", "key"]).where(F.col("matched") * 2 >= F.col("n"))
     best = F.max_by(F.struct("page", "passage"), F.struct("score", -F.col("page"), -F.col("nth")))
     return ranked.groupBy("key", "question").agg(best.alias("b")).select(
@@ -128,8 +131,9 @@ def rule_answers(asked: DataFrame, texts: DataFrame) -> DataFrame:
     name, tags the tag named beside them, and other columns the passage that holds them.  Answers
     cite their page and are green; a value without any of the words near it is a guess (yellow).
     Without a find, page and quote are null."""
+    # Requests and texts take many joins to build and are read several times.
+    asked, paged = cut_lineage(asked), cut_lineage(pages(texts))
     worded = asked.withColumn("words", F.array_distinct(stems(F.coalesce("name", F.lit("")))))
-    paged = pages(texts)
     listed = passages(paged)
     fixed = nearest_values(worded.select("key", "question", "format", "words"), value_candidates(paged, asked.select("key", "format")))
     found = fixed.unionByName(best_tags(worded, listed)).unionByName(best_passages(worded, listed))

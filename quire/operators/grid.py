@@ -79,6 +79,12 @@ def is_finished(status, content) -> F.Column:
     return (F.col(status) == F.lit("done")) & F.col(content).isNotNull() & (F.col(content) != F.lit(""))
 
 
+def finished_state(cells: DataFrame) -> DataFrame:
+    """Current cells for telling finished ones: the content is cut to one character before the
+    shuffle, as only its being there counts."""
+    return current_cells(cells.withColumn("content", F.left("content", F.lit(1))))
+
+
 def pending_pairs(grid_docs: DataFrame, columns: DataFrame, current: DataFrame) -> DataFrame:
     """Every (review, document, column) of the grid except those done with content, so
     errors and stuck cells retry.  Keeps the current cell's id when one exists."""
@@ -102,7 +108,7 @@ def latest_row_replies(replies: DataFrame) -> DataFrame:
     """The latest whole-row reply per (review, document), by received_at then reply_id."""
     latest = F.max(F.struct("received_at", "reply_id", "reply_text", "error")).alias("_r")
     return (
-        row_replies(replies)
+        replies.where(F.col("column_index").isNull())
         .groupBy("review_id", "document_id")
         .agg(latest)
         .select("review_id", "document_id", "_r.*")
@@ -146,17 +152,17 @@ def parse_grid_replies(replies: DataFrame, reviews: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- fill
 
 def fill_plan(reviews, cells, catalog, projects, profiles, replies):
-    """Shared front half of a fill: current cells, pending pairs and their parsed answers."""
-    current = current_cells(cells)
+    """Shared front half of a fill: pending pairs and their parsed answers."""
+    current = finished_state(cells)
     columns = review_columns(reviews)
     docs = fill_documents(reviews, cells, catalog, projects, profiles)
     pending = pending_pairs(docs, columns, current)
-    # Only replies for documents with pending work are parsed.
+    # Replies for documents without pending work are dropped before their text is shuffled.
     pending_docs = pending.select("review_id", "document_id").distinct()
-    latest = latest_row_replies(replies).join(pending_docs, ["review_id", "document_id"], "left_semi")
+    latest = latest_row_replies(replies.join(pending_docs, ["review_id", "document_id"], "left_semi"))
     lines = reply_lines(latest, ["review_id", "document_id"])
     answers = winning_lines(lines, pending, ["review_id", "document_id"])
-    return current, pending, answers
+    return pending, answers
 
 
 def merge_answers(pending: DataFrame, answers: DataFrame) -> DataFrame:
@@ -179,7 +185,7 @@ def fill_review_grid(reviews, cells, catalog, projects, profiles, replies) -> Da
     One row per pending pair: done with summary/flag/reasoning when the latest whole-row
     reply answered the column, else error with nulls.
     """
-    _, pending, answers = fill_plan(reviews, cells, catalog, projects, profiles, replies)
+    pending, answers = fill_plan(reviews, cells, catalog, projects, profiles, replies)
     return merge_answers(pending, answers).drop("current_cell_id")
 
 
@@ -188,7 +194,7 @@ def build_requests(reviews, cells, catalog, versions, projects, profiles, page_t
     """One extraction request per (review, document) with pending columns: the pending
     column indexes and formats in index order, and the active text cut at ``max_chars``
     (whole if None)."""
-    current = current_cells(cells)
+    current = finished_state(cells)
     columns = review_columns(reviews)
     docs = fill_documents(reviews, cells, catalog, projects, profiles)
     pending = pending_pairs(docs, columns, current)
@@ -264,7 +270,7 @@ def review_progress(reviews, cells, catalog) -> DataFrame:
     """Per review: documents, columns, expected, done, error and outstanding counts."""
     docs = listed_documents(reviews, cells, catalog)
     cols = review_columns(reviews).select("review_id", "column_index").distinct()
-    current = current_cells(cells)
+    current = finished_state(cells)
     n_docs = docs.groupBy("review_id").agg(F.count(F.lit(1)).alias("documents"))
     n_cols = cols.groupBy("review_id").agg(F.count(F.lit(1)).alias("columns"))
     cur = current.join(docs, ["review_id", "document_id"], "left_semi").join(cols, ["review_id", "column_index"], "left_semi")

@@ -52,7 +52,7 @@ def run_fill_review_grid(spark: SparkSession, data_dir: str, out_dir: str, as_of
     as_of = as_of or dt.datetime.now(dt.timezone.utc)
     ts = F.lit(as_of).cast("timestamp")
     t = Tables(spark, data_dir)
-    _, pending, answers = grid.fill_plan(t.reviews, t.review_cells, t.doc_catalog, t.projects, t.profiles, t.grid_replies)
+    pending, answers = grid.fill_plan(t.reviews, t.review_cells, t.doc_catalog, t.projects, t.profiles, t.grid_replies)
     pending = pending.withColumn("cell_id", F.coalesce("current_cell_id", new_cell_id()))
     updates = os.path.join(out_dir, "cell_updates")
     pending.select("cell_id", *CELL_KEY, F.lit("generating").alias("status"), F.lit(None).cast("string").alias("content"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import conversations, search
+from quire.session import cut_lineage
 from quire.sources.tables import Tables
 
 
@@ -25,6 +26,14 @@ def citation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.citation_audit(t.review_cells, t.doc_catalog, t.page_texts)
 
 
+def highlight_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of all quotes cited in chat answers and grid cells."""
+    t = Tables(spark, data_dir)
+    context = conversations.document_context(t.chat_messages, t.doc_catalog, t.doc_versions, t.folders)
+    quotes = cut_lineage(search.all_quotes(t.chat_messages, context, t.review_cells, t.doc_catalog))
+    return search.highlight_citations(quotes, t.page_texts, t.doc_runs)
+
+
 def typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return search.typed_values(t.reviews, t.review_cells)

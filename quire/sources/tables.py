@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.schemas import TABLE_SCHEMAS, WORKFLOW_SCHEMAS
+from quire.session import allow_repeated_keys
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,6 +39,7 @@ class Tables:
     """Lazy accessor for the tables of one data folder: ``t = Tables(spark, d); t.reviews``."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        allow_repeated_keys(spark)
         self.spark = spark
         self.data_dir = data_dir
         self._cache: dict[str, DataFrame] = {}
