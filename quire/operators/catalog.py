@@ -92,39 +92,36 @@ def export_documents(catalog: DataFrame, versions: DataFrame) -> DataFrame:
                     F.col("_v_storage_path").alias("storage_path"), name.alias("download_name"))
 
 
-def folder_paths(folders: DataFrame, max_depth: int | None = None) -> DataFrame:
-    """Root-to-leaf path of every folder, stopping at a missing parent or a cycle.
-
-    A frontier walk: each round moves every unfinished walk one level up with one equi-join
-    on (project, folder id); rounds = depth of the deepest chain.  The frontier is cut from
-    its lineage each round (shared checkpoint folder), so long chains keep short plans.
-    """
-    f = folders.select("folder_id", "project_id", "name", "parent_folder_id")
-    parents = f.select(F.col("folder_id").alias("_pid"), F.col("project_id").alias("_pproj"),
-                       F.col("name").alias("_pname"), F.col("parent_folder_id").alias("_pparent"))
-    state = f.select("folder_id", "project_id", F.col("folder_id").alias("top_id"), F.array("name").alias("names"),
-                     F.array("folder_id").alias("visited"), F.col("parent_folder_id").alias("next_id"))
-    finished = []
-    rounds = 0
+def folder_lines(folders: DataFrame) -> DataFrame:
+    """``folder_id``, ``project_id``, ``line`` (the folder, its parent and so on, as id and name) and
+    ``again``: the folder at which a cycle closes, null if the line ends at a root or a missing parent.
+
+    Pointer doubling: each round joins every line with the line of the folder it leads to, so
+    lines double in length and a chain of a thousand folders takes about ten rounds."""
+    one = F.array(F.struct(F.col("folder_id").alias("id"), "name"))
+    state = folders.select("folder_id", "project_id", one.alias("line"), F.col("parent_folder_id").alias("next_id"),
+                           F.lit(None).cast("bigint").alias("again"))
     while True:
-        j = state.join(parents, (F.col("next_id") == F.col("_pid")) & (F.col("project_id") == F.col("_pproj")), "left")
-        stop = F.col("_pid").isNull() | F.array_contains("visited", F.col("_pid"))
-        finished.append(j.where(stop).select("folder_id", "project_id", "top_id", "names"))
-        state = cut_lineage(j.where(~stop).select(
-            "folder_id", "project_id", F.col("_pid").alias("top_id"),
-            F.concat(F.array("_pname"), F.col("names")).alias("names"),
-            F.concat("visited", F.array("_pid")).alias("visited"), F.col("_pparent").alias("next_id"),
-        ))
-        rounds += 1
-        if (max_depth is not None and rounds >= max_depth) or state.isEmpty():
-            break
-    if max_depth is not None:
-        finished.append(state.select("folder_id", "project_id", "top_id", "names"))
-    out = finished[0]
-    for part in finished[1:]:
-        out = out.unionByName(part)
-    return out.select("folder_id", "project_id", F.array_join("names", " / ").alias("path"),
-                      F.size("names").cast("int").alias("depth"), "top_id")
+        above = state.select(F.col("folder_id").alias("next_id"), "project_id", F.col("line").alias("above"),
+                             F.col("next_id").alias("beyond"), F.col("again").alias("closes"))
+        joined = state.join(above, ["next_id", "project_id"], "left")
+        # The first folder above that the line holds already.
+        meets = F.when(F.arrays_overlap("line.id", "above.id"), F.get(F.filter("above.id", lambda x: F.array_contains("line.id", x)), 0))
+        new = F.when(F.col("meets").isNull(), F.col("above")).otherwise(
+            F.slice("above", F.lit(1), F.array_position("above.id", F.col("meets")).cast("int") - 1))
+        state = cut_lineage(joined.withColumn("meets", meets).select(
+            "folder_id", "project_id", F.when(F.col("above").isNull(), F.col("line")).otherwise(F.concat("line", new)).alias("line"),
+            F.when(F.col("meets").isNull(), F.col("beyond")).alias("next_id"), F.coalesce("again", "meets", "closes").alias("again")))
+        if state.where("next_id is not null").isEmpty():
+            return state.drop("next_id")
+
+
+def folder_paths(folders: DataFrame) -> DataFrame:
+    """Root-to-leaf path of every folder, stopping at a missing parent or a cycle."""
+    top_first = F.reverse("line")
+    return folder_lines(folders).select(
+        "folder_id", "project_id", F.array_join(top_first["name"], " / ").alias("path"), F.size("line").alias("depth"),
+        F.get(top_first, 0)["id"].alias("top_id"))
 
 
 def search_catalog(projects: DataFrame, profiles: DataFrame, term: str = "review") -> DataFrame:
@@ -252,31 +249,17 @@ def rename_documents(catalog: DataFrame, versions: DataFrame, renames: DataFrame
 
 
 def folder_chains(folders: DataFrame) -> DataFrame:
-    """(folder_id, ancestor_id) for every folder and each folder on its walk to the top
-    (itself included), with the same stopping rules as folder_paths."""
-    f = folders.select("folder_id", "project_id", "parent_folder_id")
-    parents = f.select(F.col("folder_id").alias("_pid"), F.col("project_id").alias("_pproj"),
-                       F.col("parent_folder_id").alias("_pparent"))
-    state = f.select("folder_id", "project_id", F.array("folder_id").alias("visited"), F.col("parent_folder_id").alias("next_id"))
-    finished = []
-    while True:
-        j = state.join(parents, (F.col("next_id") == F.col("_pid")) & (F.col("project_id") == F.col("_pproj")), "left")
-        stop = F.col("_pid").isNull() | F.array_contains("visited", F.col("_pid"))
-        finished.append(j.where(stop).select("folder_id", "visited"))
-        state = cut_lineage(j.where(~stop).select("folder_id", "project_id", F.concat("visited", F.array("_pid")).alias("visited"),
-                                                  F.col("_pparent").alias("next_id")))
-        if state.isEmpty():
-            break
-    out = finished[0]
-    for part in finished[1:]:
-        out = out.unionByName(part)
-    return out.select("folder_id", F.explode("visited").alias("ancestor_id"))
+    """(folder_id, ancestor_id) for every folder and each folder above it, itself included."""
+    return folder_lines(folders).select("folder_id", F.explode("line.id").alias("ancestor_id"))
 
 
 def move_items(folders: DataFrame, catalog: DataFrame, moves: DataFrame) -> DataFrame:
     """Validate moves (item_kind 'folder' or 'document', item_id, target_folder_id): the
     target must be in the item's project; a folder cannot move into itself or its subtree.
-    A null target is the project root."""
+    A null target is the project root.
+
+    Moves of one batch take effect together.  Where several, each fine alone, would close a cycle,
+    the move of the folder with the highest id in it is refused, until the folders form a forest."""
     fproj = folders.select(F.col("folder_id").alias("target_folder_id"), F.col("project_id").alias("_tproj"))
     items = (moves.where(F.col("item_kind") == "folder").join(
         folders.select(F.col("folder_id").alias("item_id"), F.col("project_id").alias("_proj")), "item_id", "left")
@@ -288,7 +271,22 @@ def move_items(folders: DataFrame, catalog: DataFrame, moves: DataFrame) -> Data
     other = F.col("target_folder_id").isNotNull() & ~F.coalesce(F.col("_tproj") == F.col("_proj"), F.lit(False))
     cycle = (F.col("item_kind") == "folder") & F.col("_under").isNotNull()
     reason = F.when(cycle, "cycle").when(other, "other_project")
-    return j.select("item_kind", "item_id", "target_folder_id", reason.isNull().alias("accepted"), reason.alias("reason"))
+    judged = cut_lineage(j.select("item_kind", "item_id", "target_folder_id", reason.isNull().alias("accepted"), reason.alias("reason")))
+    while True:
+        moved = judged.where("accepted and item_kind = 'folder'").select(F.col("item_id").alias("folder_id"))
+        if moved.isEmpty():
+            return judged
+        after, _ = apply_project_moves(folders, catalog.limit(0), judged)
+        # A folder on a cycle has the whole cycle as its line.  Cycles without a move were there before.
+        on_cycle = folder_lines(after).where("again = folder_id").join(moved, "folder_id", "left_semi")
+        refused = on_cycle.groupBy(F.array_min("line.id").alias("cycle")).agg(F.max("folder_id").alias("item_id"))
+        refused = cut_lineage(refused.select(F.lit("folder").alias("item_kind"), "item_id", F.lit(True).alias("_closes")))
+        if refused.isEmpty():
+            return judged
+        closes = F.col("_closes").isNotNull()
+        judged = cut_lineage(judged.join(refused, ["item_kind", "item_id"], "left").select(
+            "item_kind", "item_id", "target_folder_id", (F.col("accepted") & ~closes).alias("accepted"),
+            F.when(closes, "cycle").otherwise(F.col("reason")).alias("reason")))
 
 
 def apply_project_moves(folders: DataFrame, catalog: DataFrame, results: DataFrame):

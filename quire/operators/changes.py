@@ -6,9 +6,10 @@ one and show the other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.functions.text import ws_trim
 from quire.operators.catalog import folder_chains
 
 DOCUMENT_TABLES = ["doc_catalog", "folders", "doc_versions", "page_texts", "doc_runs", "edit_requests", "review_cells"]
@@ -104,3 +105,52 @@ def owned_items(messages: DataFrame, reviews: DataFrame, cells: DataFrame, profi
     people = profiles.select(F.lit("profile").alias("kind"), F.col("user_id").alias("id"), F.col("user_id").alias("owner_id"),
                              F.col("display_name").alias("title"), F.lit(0).cast("bigint").alias("children"))
     return _chat_headers(messages).select(F.lit("chat").alias("kind"), "id", "owner_id", "title", "children").unionByName(revs).unionByName(people)
+
+
+def _address(email: Column) -> Column:
+    return F.lower(ws_trim(email))
+
+
+def apply_workflow_changes(workflows: DataFrame, profiles: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply ``requests``, at most one per workflow, to the workflows: ``op`` 'edit' sets ``title`` and
+    ``practice`` where given, 'delete' removes the workflow, 'share' gives everyone in ``emails`` the
+    right ``allow_edit``.  Whoever asks is named by ``requested_by`` (a user) or ``requested_email``.
+
+    Owners may do everything, people with an editing share may edit.  Built-ins and workflows
+    without an owner refuse all changes.  Sharing again with an address changes its right; a list
+    that names the owner is refused whole.  Applying a batch twice gives the same table.
+
+    Returns (workflows, refused)."""
+    owners = profiles.select(F.col("user_id").alias("owner_id"), _address(F.col("email")).alias("_owner_email"))
+    asked = requests.select("workflow_id", "op", "requested_by", _address(F.col("requested_email")).alias("_by"), F.col("title").alias("_title"),
+                            F.col("practice").alias("_practice"), F.array_distinct(F.transform("emails", _address)).alias("_emails"), "allow_edit", "at")
+    j = workflows.join(owners, "owner_id", "left").join(asked, "workflow_id", "left")
+    is_owner = F.coalesce(F.col("requested_by") == F.col("owner_id"), F.lit(False)) | F.coalesce(F.col("_by") == F.col("_owner_email"), F.lit(False))
+    may_edit = F.coalesce(F.exists("shares", lambda s: (_address(s["shared_with_email"]) == F.col("_by")) & F.coalesce(s["allow_edit"], F.lit(False))), F.lit(False))
+    with_owner = F.coalesce((F.col("op") == "share") & F.array_contains("_emails", F.col("_owner_email")), F.lit(False))
+    open_ = F.col("owner_id").isNotNull() & ~F.coalesce("is_system", F.lit(False))
+    allowed = F.col("op").isNotNull() & open_ & ~with_owner & (is_owner | ((F.col("op") == "edit") & may_edit))
+    judged = j.withColumn("_ok", allowed)
+
+    def applies(op: str) -> Column:
+        return F.col("_ok") & (F.col("op") == op)
+
+    present = F.transform("shares", lambda s: _address(s["shared_with_email"]))
+    updated = F.transform("shares", lambda s: F.when(F.array_contains("_emails", _address(s["shared_with_email"])), s.withField("allow_edit", F.col("allow_edit")))
+                          .otherwise(s))
+    added = F.transform(F.array_except("_emails", present), lambda e: F.struct(
+        F.col("owner_id").alias("shared_by_id"), e.alias("shared_with_email"), F.col("allow_edit").alias("allow_edit"), F.col("at").alias("created_at")))
+    changed = {"title": F.when(applies("edit"), F.coalesce("_title", "title")).otherwise(F.col("title")),
+               "practice": F.when(applies("edit"), F.coalesce("_practice", "practice")).otherwise(F.col("practice")),
+               "shares": F.when(applies("share"), F.concat(updated, added)).otherwise(F.col("shares"))}
+    merged = judged.where(~F.coalesce(applies("delete"), F.lit(False))).select(*[changed.get(c, F.col(c)).alias(c) for c in workflows.columns])
+    return merged, judged.where(F.col("op").isNotNull() & ~F.col("_ok")).select("workflow_id", "op", "requested_by", F.col("_by").alias("requested_email"))
+
+
+def workflow_rights(workflows: DataFrame) -> DataFrame:
+    """Every workflow with the addresses that may edit it and those that may only use it."""
+    def people(edit: bool) -> Column:
+        wanted = F.filter("shares", lambda s: F.coalesce(s["allow_edit"], F.lit(False)) == F.lit(edit))
+        return F.array_sort(F.array_distinct(F.transform(wanted, lambda s: _address(s["shared_with_email"]))))
+
+    return workflows.select("workflow_id", "owner_id", "title", "practice", people(True).alias("editors"), people(False).alias("viewers"))

@@ -24,9 +24,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.functions.cells import current_cells, decode_content, strip_citations
+from quire.functions.text import ws_trim
 from quire.operators.catalog import active_pointers
 from quire.operators.documents import version_texts
-from quire.operators.grid import latest_row_replies, review_columns
+from quire.operators.grid import fill_documents, latest_row_replies, review_columns
 from quire.operators.passages import pages, passages, rank, stems
 from quire.session import cut_lineage
 
@@ -190,6 +192,28 @@ def run_templates(runs: DataFrame, catalog: DataFrame, versions: DataFrame, page
         F.col("name").alias("column_name"), "summary", "page", "quote", "flag", "reasoning")
 
 
+def refresh_outdated_answers(reviews: DataFrame, cells: DataFrame, catalog: DataFrame, versions: DataFrame, projects: DataFrame,
+                             profiles: DataFrame, page_texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """Finished cells older than the active version of their document, with their old answer, the
+    answer of :func:`rule_answers` from the new text, and whether they differ.  ``content`` is the
+    new answer as a cell stores it.  Both summaries are without inline citations."""
+    active = active_pointers(catalog, versions).join(versions.select("version_id", F.col("created_at").alias("since")), "version_id")
+    columns = review_columns(reviews).dropDuplicates(["review_id", "column_index"]).select("review_id", "column_index", "name", "format", "tags")
+    grid_docs = fill_documents(reviews, cells, catalog, projects, profiles)
+    outdated = cut_lineage(current_cells(cells).where("status = 'done'").join(active, "document_id").where("since > created_at")
+                           .join(columns, ["review_id", "column_index"]).join(grid_docs, ["review_id", "document_id"], "left_semi"))
+    needed = outdated.select("version_id")
+    texts = version_texts(page_texts.join(needed, "version_id", "left_semi"), runs.join(needed, "version_id", "left_semi"), "review")
+    by_version = texts.groupBy(F.col("version_id").alias("key")).agg(F.min_by("text", F.col("kind") != "pdf").alias("text"))
+    old = ws_trim(strip_citations(decode_content("content")["summary"]))
+    asked = outdated.select("document_id", old.alias("old_summary"), F.col("version_id").alias("key"),
+                            F.struct("review_id", "document_id", "column_index").alias("question"), "name", "format", "tags")
+    new = ws_trim(strip_citations("summary"))
+    return rule_answers(asked, by_version).select(
+        "question.*", "old_summary", new.alias("new_summary"), "page", (~new.eqNullSafe(F.col("old_summary"))).alias("changed"),
+        F.to_json(F.struct("summary", "flag", "reasoning")).alias("content"))
+
+
 def callable_responses(requests: DataFrame, answer: Callable[[dict], str]) -> DataFrame:
     """Run ``answer(request_dict) -> response text`` over Arrow batches; exceptions become
     per-request errors.  Parallelism (and so concurrency against a model service) follows

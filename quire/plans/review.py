@@ -98,3 +98,12 @@ def run_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     runs = extraction.template_runs(t.workflows, t.reviews, t.projects)
     return extraction.run_templates(runs, t.doc_catalog, t.doc_versions, t.page_texts, t.doc_runs).drop("flag", "reasoning")
+
+
+def refresh_outdated_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished answers older than their document's active version, answered again."""
+    from quire.operators import extraction
+
+    t = Tables(spark, data_dir)
+    return extraction.refresh_outdated_answers(t.reviews, t.review_cells, t.doc_catalog, t.doc_versions, t.projects, t.profiles,
+                                               t.page_texts, t.doc_runs).drop("content")

@@ -41,3 +41,8 @@ def typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.fuzzy_join(Tables(spark, data_dir).doc_catalog)
+
+
+def find_conflicting_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return search.find_conflicting_answers(t.reviews, t.review_cells)

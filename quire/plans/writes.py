@@ -13,9 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.cells import CELL_KEY
+from quire.functions.cells import CELL_KEY, current_cells
 from quire.operators import access, catalog, changes, conversations, extraction, grid
 from quire.plans.fill_job import merge_cells, new_cell_id
+from quire.session import cut_lineage
 from quire.sources import uploads as upload_ops
 from quire.sources.tables import Tables, write_table
 
@@ -89,11 +90,17 @@ def apply_project_changes(spark: SparkSession, data_dir: str, changes: DataFrame
 
 
 def ingest_uploads(spark: SparkSession, uploads: DataFrame, out_dir: str, storage_root: str) -> DataFrame:
-    """Catalog rows and version 1 for accepted uploads; rejected uploads with their reason."""
+    """Catalog rows and version 1 for accepted uploads; rejected uploads with their reason.
+
+    Documents are first written as ``processing`` (``catalog_updates/step=processing``), then, once
+    their versions are stored, as ``ready`` or ``error`` to the catalog."""
     results = upload_ops.ingest_uploads(uploads)
     cat, versions, rejected = upload_ops.admitted_rows(uploads, results, storage_root)
-    write_table(cat, out_dir, "doc_catalog")
+    admitted = os.path.join(out_dir, "catalog_updates", "step=processing")
+    cat.write.parquet(admitted)
     write_table(versions, out_dir, "doc_versions")
+    stored = spark.read.parquet(os.path.join(out_dir, "doc_versions.parquet"))
+    write_table(upload_ops.processed(spark.read.parquet(admitted), stored), out_dir, "doc_catalog")
     rejected.write.parquet(os.path.join(out_dir, "_rejected.parquet"))
     return results
 
@@ -242,3 +249,41 @@ def run_templates(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.da
         F.array().cast("array<string>").alias("shared_with"), ts.alias("created_at"), ts.alias("updated_at"))
     write_table(t.reviews.unionByName(reviews), out_dir, "reviews")
     return reviews
+
+
+def refresh_outdated_answers(spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Cells with outdated answers replaced by new ones; all other cells as they are.  Returns what changed."""
+    t = Tables(spark, data_dir)
+    fresh = cut_lineage(extraction.refresh_outdated_answers(t.reviews, t.review_cells, t.doc_catalog, t.doc_versions, t.projects, t.profiles,
+                                                            t.page_texts, t.doc_runs))
+    # The current row of a cell takes the new answer and its time; older rows of the key stay.
+    current = current_cells(t.review_cells).select("cell_id", *CELL_KEY).join(fresh.select(*CELL_KEY, F.col("content").alias("_new")), CELL_KEY)
+    cells = t.review_cells.join(current.select("cell_id", "_new"), "cell_id", "left").withColumns({
+        "created_at": F.when(F.col("_new").isNotNull(), _now(as_of)).otherwise(F.col("created_at")), "content": F.coalesce("_new", "content")})
+    write_table(cells.select(*t.review_cells.columns), out_dir, "review_cells")
+    return fresh.drop("content")
+
+
+def apply_workflow_changes(spark: SparkSession, data_dir: str, requests: DataFrame, out_dir: str) -> DataFrame:
+    """Workflows after the requested changes, and reviews without links to deleted ones; returns
+    the refused changes."""
+    t = Tables(spark, data_dir)
+    merged, refused = changes.apply_workflow_changes(t.workflows, t.profiles, requests)
+    write_table(merged, out_dir, "workflows")
+    left = spark.read.parquet(os.path.join(out_dir, "workflows.parquet")).select("workflow_id")
+    deleted = t.workflows.select("workflow_id").join(left, "workflow_id", "left_anti").withColumn("_gone", F.lit(True))
+    reviews = t.reviews.join(deleted, "workflow_id", "left").withColumn("workflow_id", F.when(F.col("_gone").isNull(), F.col("workflow_id")))
+    write_table(reviews.select(*t.reviews.columns), out_dir, "reviews")
+    write_table(refused, out_dir, "_refused")
+    return spark.read.parquet(os.path.join(out_dir, "_refused.parquet"))
+
+
+def move_items(spark: SparkSession, data_dir: str, moves: DataFrame, out_dir: str) -> DataFrame:
+    """Folders and catalog with the accepted moves carried out; returns the verdict on every move."""
+    t = Tables(spark, data_dir)
+    judged = catalog.move_items(t.folders, t.doc_catalog, moves)
+    folders, documents = catalog.apply_project_moves(t.folders, t.doc_catalog, judged)
+    write_table(folders, out_dir, "folders")
+    write_table(documents, out_dir, "doc_catalog")
+    write_table(judged, out_dir, "_moves")
+    return spark.read.parquet(os.path.join(out_dir, "_moves.parquet"))

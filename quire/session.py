@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library relies on: UTC timestamps, adaptive execution (runtime
@@ -34,19 +36,19 @@ def build_session(app_name: str = "quire", master: str | None = None, conf: dict
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, if any."""
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.  A local session
+    without one, as in tests, is given a scratch folder."""
     d = spark.conf.get("spark.checkpoint.dir", None)
-    if d:
-        sc = spark.sparkContext
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(d)
+    if not d and spark.sparkContext.master.startswith("local"):
+        d = tempfile.mkdtemp(prefix="quire-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", d)
+    if d and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(d)
     return d
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so that iterative plans stay short
-    and lost executors do not replay the whole history.  Without a configured folder the
-    plan is returned as is (lineage then replays from the sources)."""
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    and lost executors do not replay the whole history.  A cluster without that folder gets
+    the plan as it is (lineage then replays from the sources)."""
+    return df.checkpoint(eager=True) if checkpoint_dir(df.sparkSession) else df

@@ -29,14 +29,15 @@ def ingest_uploads(uploads: DataFrame) -> DataFrame:
 
 def admitted_rows(uploads: DataFrame, results: DataFrame, storage_root: str):
     """Catalog and version rows for accepted uploads (ids are hashes of the upload id, so a
-    retried job writes the same rows) and the rejected uploads with their reason."""
+    retried job writes the same rows) and the rejected uploads with their reason.  Documents
+    start as ``processing``; see :func:`processed`."""
     j = uploads.join(results, "upload_id")
     ok = j.where("accepted")
     doc_id = F.abs(F.xxhash64(F.lit("document"), "upload_id"))
     ver_id = F.abs(F.xxhash64(F.lit("version"), "upload_id"))
     catalog = ok.select(
         doc_id.alias("document_id"), "project_id", "owner_id", F.lit(None).cast("long").alias("folder_id"), "filename",
-        "file_type", "size_bytes", F.lit(None).cast("int").alias("page_count"), F.lit("ready").alias("status"),
+        "file_type", "size_bytes", F.lit(None).cast("int").alias("page_count"), F.lit("processing").alias("status"),
         ver_id.alias("current_version_id"), F.col("uploaded_at").alias("created_at"), F.col("uploaded_at").alias("updated_at"))
     versions = ok.select(
         ver_id.alias("version_id"), doc_id.alias("document_id"),
@@ -45,3 +46,12 @@ def admitted_rows(uploads: DataFrame, results: DataFrame, storage_root: str):
         F.lit(1).alias("version_number"), F.lit(None).cast("string").alias("display_name"), F.col("uploaded_at").alias("created_at"))
     rejected = j.where(~F.col("accepted")).select("upload_id", "filename", "size_bytes", "reject_reason")
     return catalog, versions, rejected
+
+
+def processed(catalog: DataFrame, versions: DataFrame) -> DataFrame:
+    """``catalog`` with every document in process settled: ready if its first version is stored and
+    its file is not empty, else error."""
+    stored = catalog.join(versions.select("document_id").distinct().withColumn("_stored", F.lit(True)), "document_id", "left")
+    fine = F.col("_stored").isNotNull() & (F.col("size_bytes") > 0)
+    settled = F.when(F.col("status") != "processing", F.col("status")).when(fine, "ready").otherwise("error")
+    return stored.withColumn("status", settled).select(*catalog.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.cells import CELL_KEY
-from quire.streaming.common import latest_by_batch, new_run_dir, read_log, run_to_log, stream_table
+from quire.streaming.common import new_run_dir, read_latest, run_to_log, stream_table
 
 STATE_SCHEMA = ("review_id BIGINT, document_id BIGINT, column_index INT, status STRING, content STRING, "
                 "cell_id BIGINT, updated_at TIMESTAMP")
@@ -27,13 +27,13 @@ def run_cell_state(spark: SparkSession, data_dir: str, run_dir: str, max_files_p
     """Process every cell write available now; state and log live under ``run_dir`` so a
     later call with the same folder resumes where this one stopped."""
     q = run_to_log(cell_state(stream_table(spark, data_dir, "review_cells", max_files_per_trigger)),
-                   os.path.join(run_dir, "log"), os.path.join(run_dir, "checkpoint"))
+                   os.path.join(run_dir, "log"), os.path.join(run_dir, "checkpoint"), key=CELL_KEY)
     q.awaitTermination()
     return q
 
 
 def read_cell_state(spark: SparkSession, run_dir: str) -> DataFrame:
-    return latest_by_batch(read_log(spark, os.path.join(run_dir, "log"), STATE_SCHEMA), CELL_KEY)
+    return read_latest(spark, os.path.join(run_dir, "log"), STATE_SCHEMA, CELL_KEY)
 
 
 def stream_cell_state(spark: SparkSession, data_dir: str) -> DataFrame:

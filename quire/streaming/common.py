@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quire.schemas import TABLE_SCHEMAS
-from quire.sources.tables import is_folder, table_path
+from quire.sources.tables import is_folder, matching_paths, table_path
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -49,24 +51,67 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def log_writer(log_dir: str):
+# Batches after which the state so far is gathered into a snapshot.
+SNAPSHOT_EVERY = 20
+
+
+def log_writer(log_dir: str, key: list[str] | None = None, every: int = SNAPSHOT_EVERY):
     """foreachBatch function appending each micro-batch to ``log_dir/batch_id=N`` (replaced
-    whole on replay, so each batch lands exactly once)."""
+    whole on replay, so each batch lands exactly once).
+
+    With ``key``, the latest row of every key is written to a snapshot after every so many batches,
+    so that :func:`read_latest` never reads more than those and the batches since."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
+        if key and (batch_id + 1) % every == 0:
+            # A folder of its own for each attempt; one that a stop cut short has no success marker.
+            path = os.path.join(f"{log_dir}-snapshots", f"upto={batch_id}", uuid.uuid4().hex)
+            read_latest(batch.sparkSession, log_dir, batch.schema, key).write.parquet(path)
 
     return write
 
 
 def run_to_log(df: DataFrame, log_dir: str, checkpoint: str, output_mode: str = "update",
-               available_now: bool = True) -> StreamingQuery:
-    writer = (df.writeStream.outputMode(output_mode).foreachBatch(log_writer(log_dir))
-              .option("checkpointLocation", checkpoint))
+               available_now: bool = True, key: list[str] | None = None, also: Callable[[SparkSession, int], None] | None = None) -> StreamingQuery:
+    """Start a stream that logs every micro-batch; ``also`` runs after a batch is in the log."""
+    log = log_writer(log_dir, key)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log(batch, batch_id)
+        if also:
+            also(batch.sparkSession, batch_id)
+
+    writer = df.writeStream.outputMode(output_mode).foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def _number(path: str, name: str) -> int:
+    return int(re.search(rf"{name}=(\d+)", path)[1])
+
+
+def log_parts(spark: SparkSession, log_dir: str) -> tuple[str | None, int, list[str]]:
+    """The newest finished snapshot of a log, the last batch in it, and the batches since."""
+    done = [os.path.dirname(p) for p in matching_paths(spark, os.path.join(f"{log_dir}-snapshots", "upto=*", "*", "_SUCCESS"))]
+    snapshot = max(done, key=lambda p: _number(p, "upto"), default=None)
+    last = _number(snapshot, "upto") if snapshot else -1
+    batches = [p for p in matching_paths(spark, os.path.join(log_dir, "batch_id=*")) if _number(p, "batch_id") > last]
+    return snapshot, last, batches
+
+
+def read_latest(spark: SparkSession, log_dir: str, schema, key: list[str]) -> DataFrame:
+    """The last written row of every key, from the newest snapshot and the batches since."""
+    snapshot, last, batches = log_parts(spark, log_dir)
+    log = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0))
+    if snapshot:
+        log = log.unionByName(spark.read.schema(schema).parquet(snapshot).withColumn("batch_id", F.lit(last)))
+    if batches:
+        rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*batches)
+        log = log.unionByName(rows.withColumn("batch_id", F.regexp_extract(F.input_file_name(), r"batch_id=(\d+)", 1).cast("int")))
+    return latest_by_batch(log, key)
+
+
 def read_log(spark: SparkSession, log_dir: str, schema: str) -> DataFrame:
     """All logged rows with their batch_id (an empty frame before the first batch)."""
     if not is_folder(spark, log_dir):

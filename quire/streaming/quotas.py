@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.streaming.common import latest_by_batch, new_run_dir, read_log, run_to_log, stream_table
+from quire.streaming.common import new_run_dir, read_latest, run_to_log, stream_table
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,7 @@ DEFAULT_LIMITS = (
 )
 
 COUNT_SCHEMA = "user_id BIGINT, limit_name STRING, window_start TIMESTAMP, window_end TIMESTAMP, requests BIGINT"
+WINDOW_KEY = ["user_id", "limit_name", "window_start"]
 
 
 def request_log(catalog: DataFrame, messages: DataFrame) -> DataFrame:
@@ -66,14 +67,13 @@ def breaches(counts: DataFrame, limits=DEFAULT_LIMITS) -> DataFrame:
 
 def run_quotas(spark: SparkSession, data_dir: str, run_dir: str, limits=DEFAULT_LIMITS):
     log = request_log(stream_table(spark, data_dir, "doc_catalog"), stream_table(spark, data_dir, "chat_messages"))
-    q = run_to_log(window_counts(log, limits), os.path.join(run_dir, "log"), os.path.join(run_dir, "checkpoint"))
+    q = run_to_log(window_counts(log, limits), os.path.join(run_dir, "log"), os.path.join(run_dir, "checkpoint"), key=WINDOW_KEY)
     q.awaitTermination()
     return q
 
 
 def read_quota_breaches(spark: SparkSession, run_dir: str, limits=DEFAULT_LIMITS) -> DataFrame:
-    counts = latest_by_batch(read_log(spark, os.path.join(run_dir, "log"), COUNT_SCHEMA),
-                             ["user_id", "limit_name", "window_start"])
+    counts = read_latest(spark, os.path.join(run_dir, "log"), COUNT_SCHEMA, WINDOW_KEY)
     return breaches(counts, limits).select("user_id", "limit_name", "window_start", "window_end", "requests")
 
 

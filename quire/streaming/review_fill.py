@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from quire.functions.cells import strict_json
 from quire.functions.cells import CELL_KEY, answer_fields, number_column_index
 from quire.functions.text import ws_trim
 from quire.operators import grid
-from quire.sources.tables import Tables, matching_paths
-from quire.streaming.common import latest_by_batch, new_run_dir, read_log, run_to_log, stream_table
+from quire.sources.tables import Tables, is_folder, matching_paths
+from quire.streaming.common import new_run_dir, read_latest, run_to_log, stream_table
 
 RESULT_SCHEMA = ("review_id BIGINT, document_id BIGINT, column_index INT, status STRING, summary STRING, "
                  "flag STRING, reasoning STRING")
@@ -78,16 +79,37 @@ def starting_state(spark: SparkSession, data_dir: str, run_dir: str) -> DataFram
     return spark.read.parquet(path)
 
 
+def cells_writer(run_dir: str) -> Callable[[SparkSession, int], None]:
+    """Appends a micro-batch's changes to the run's part of the cells table, as rows of that table.
+    Cells are stored as written and the latest row of a key counts, so appending is enough."""
+
+    def write(spark: SparkSession, batch_id: int) -> None:
+        changed = spark.read.schema(RESULT_SCHEMA).parquet(os.path.join(run_dir, "log", f"batch_id={batch_id}"))
+        content = F.when(F.col("status") == "done", F.to_json(F.struct("summary", "flag", "reasoning")))
+        cell_id = -(F.abs(F.xxhash64(*CELL_KEY, F.lit(run_dir), F.lit(batch_id))) + 1)
+        changed.select(cell_id.alias("cell_id"), *CELL_KEY, content.alias("content"), "status", F.current_timestamp().alias("created_at")).write.mode(
+            "overwrite").parquet(os.path.join(run_dir, "review_cells", f"batch_id={batch_id}"))
+
+    return write
+
+
 def run_review_fill(spark: SparkSession, data_dir: str, run_dir: str, max_files_per_trigger: int | None = None):
     replies = stream_table(spark, data_dir, "grid_replies", max_files_per_trigger)
     q = run_to_log(fill_state(reply_answers(replies, starting_state(spark, data_dir, run_dir))), os.path.join(run_dir, "log"),
-                   os.path.join(run_dir, "checkpoint"))
+                   os.path.join(run_dir, "checkpoint"), key=CELL_KEY, also=cells_writer(run_dir))
     q.awaitTermination()
     return q
 
 
 def read_review_fill(spark: SparkSession, run_dir: str) -> DataFrame:
-    return latest_by_batch(read_log(spark, os.path.join(run_dir, "log"), RESULT_SCHEMA), CELL_KEY)
+    return read_latest(spark, os.path.join(run_dir, "log"), RESULT_SCHEMA, CELL_KEY)
+
+
+def read_cells(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
+    """The cells table with everything the stream has written to it."""
+    stored = Tables(spark, data_dir).review_cells
+    written = os.path.join(run_dir, "review_cells")
+    return stored.unionByName(spark.read.schema(stored.schema).parquet(written).select(*stored.columns)) if is_folder(spark, written) else stored
 
 
 def stream_review_fill(spark: SparkSession, data_dir: str) -> DataFrame:

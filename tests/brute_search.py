@@ -98,3 +98,20 @@ def dice(a: str, b: str) -> float:
     gb = Counter(cb[i:i + 2] for i in range(len(cb) - 1))
     inter = sum((ga & gb).values())
     return 2.0 * inter / (sum(ga.values()) + sum(gb.values()))
+
+
+def highlights(quote: str, cited: int, pages: dict[int, str]):
+    """(segment, page, start, end, full match) of each part of a quote that its page holds."""
+    parts = [x for x in map(letters, re.split(r"\.\.\.|…", quote)) if x]
+    found, status = audit(quote, cited, pages)
+    if status == "missing":
+        return []
+    places = [i for i, ch in enumerate(pages[found]) if re.match("[a-zA-Z0-9]", ch)]
+    norm = letters(pages[found])
+    out = []
+    for i, part in enumerate(parts):
+        at = norm.find(part[:30])
+        if at >= 0:
+            end = min(at + len(part), len(norm))
+            out.append((i, found, places[at], places[end - 1] + 1, norm[at:end] == part))
+    return out

@@ -139,6 +139,14 @@ def test_only_whole_json_is_decoded(spark):
     assert [r[0] for r in df.select(decode_content("t")["summary"]).collect()] == ["a", *texts[1:6], None]
 
 
+def test_repeated_keys_and_hidden_ends_in_json(spark):
+    from quire.functions.cells import decode_content
+
+    # Made-up cell contents: a key given twice, and text that closes the object and goes on.
+    df = spark.createDataFrame([('{"summary":"a","summary":"b"}',), ('{"summary":"a"},"end"] x',)], "t string")
+    assert [r[0] for r in df.select(decode_content("t")["summary"]).collect()] == ["b", '{"summary":"a"},"end"] x']
+
+
 def test_large_numbers_in_answers(spark):
     # Made-up assistant answer with numbers that no page or marker can have.
     text = 'See [12345678901]. <CITATIONS>[{"ref":1,"doc_id":"d","page":"99999999999","quote":"w"}]</CITATIONS>'

@@ -4,7 +4,9 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from quire.operators import conversations, search
+from quire.operators import conversations, documents, search
+from quire.operators.grid import review_columns
+from quire.schemas import TABLE_SCHEMAS
 from quire.sources.tables import Tables
 from tests import brute_search as brute
 
@@ -96,3 +98,48 @@ def test_fuzzy_join_odd_names(spark):
                                  (6, 7, "nacht"), (7, 8, "night.pdf")], "document_id long, owner_id long, filename string")
     got = {(r.left_id, r.right_id): r.score for r in search.fuzzy_join(cat).collect()}
     assert got == {(1, 2): 1.0, (3, 4): 1.0}
+
+
+@pytest.mark.parametrize("which", ["sf01_dir", "odd_dir"])
+def test_highlights_match_brute_force(spark, request, which):
+    t = Tables(spark, request.getfixturevalue(which))
+    context = conversations.document_context(t.chat_messages, t.doc_catalog, t.doc_versions, t.folders)
+    quotes = search.all_quotes(t.chat_messages, context, t.review_cells, t.doc_catalog)
+    pages: dict = {}
+    for r in t.page_texts.collect():
+        pages.setdefault(r.version_id, {})[r.page] = r.text
+    pages = {r.version_id: {1: r.text} for r in documents.accepted_text(t.doc_runs).collect()} | pages
+    want = {(q.source, q.source_id, q.ordinal, h[0], q.document_id, q.version_id, *h[1:]) for q in quotes.collect()
+            for h in brute.highlights(q.quote, q.cited_page, pages.get(q.version_id, {}))}
+    got = [tuple(r) for r in search.highlight_citations(quotes, t.page_texts, t.doc_runs).select(
+        "source", "source_id", "ordinal", "segment", "document_id", "version_id", "page", "start", "end", "full_match").collect()]
+    assert len(got) == len(set(got)) and set(got) == want and {r[0] for r in got} == {"answer", "cell"}
+
+
+def test_golden_highlights(spark):
+    # A made-up page: the second part of the quote stands there only with its beginning.
+    page = "\U0001f600 The fee is EUR 5,000,\npayable each month after the first invoice."
+    quotes = spark.createDataFrame([("cell", 1, 0, 7, 70, 9, "the FEE is eur 5.000 … payable each month after the first invasion")],
+                                   "source string, source_id long, ordinal int, document_id long, version_id long, cited_page int, quote string")
+    pages = spark.createDataFrame([(70, 2, page), (70, 2, page), (70, 3, "The fee is EUR 5000")], "version_id long, page int, text string")
+    runs = spark.createDataFrame([], TABLE_SCHEMAS["doc_runs"])
+    got = search.highlight_citations(quotes, pages, runs).orderBy("segment").collect()
+    assert [(r.segment, r.page, page[r.start:r.end], r.full_match) for r in got] == [
+        (0, 2, "The fee is EUR 5,000", True), (1, 2, "payable each month after the first invoice", False)]
+
+
+@pytest.mark.parametrize("which", ["sf01_dir", "odd_dir"])
+def test_conflicts_match_brute_force(spark, request, which):
+    t = Tables(spark, request.getfixturevalue(which))
+    names = {(r.review_id, r.column_index): brute.trim(r.name).lower() for r in review_columns(t.reviews).collect()}
+    groups: dict = {}
+    for r in search.typed_values(t.reviews, t.review_cells).collect():
+        value = (r.flag_value, r.text_value and r.text_value.lower(), r.codes and tuple(sorted(set(r.codes))), r.number_value, r.date_value, r.date_end)
+        if r.format not in (None, "text", "bulleted_list") and any(v is not None for v in value):
+            key = (r.document_id, r.format, names[r.review_id, r.column_index])
+            groups.setdefault(key, []).append((r.review_id, r.column_index, value))
+    want = {(review, d, column, question, f, len(g), sum(v == value for *_, v in g))
+            for (d, f, question), g in groups.items() if len({v for *_, v in g}) > 1 for review, column, value in g}
+    got = search.find_conflicting_answers(t.reviews, t.review_cells).select(
+        "review_id", "document_id", "column_index", "question", "format", "answers", "same").collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quire.functions.cells import current_cells
 from quire.operators import grid
 from quire.sources.tables import Tables
-from quire.streaming import cell_state, quotas, review_fill
+from quire.streaming import cell_state, common, quotas, review_fill
 from tests.compare import rows_of
 
 TABLES = ["profiles", "projects", "doc_catalog", "reviews", "review_cells", "grid_replies", "chat_messages"]
@@ -100,6 +100,25 @@ def test_review_fill_restart(spark, sf01_dir, data_copy, scratch_dir):
     got = review_fill.read_review_fill(spark, run)
     want = brute_review_fill(spark, sf01_dir)
     assert rows_of(got.toPandas(), got.columns) == rows_of(want, got.columns)
+    # The cells table has every result once, whatever the stops, and its other cells as before.
+    table = review_fill.read_cells(spark, "file://" + sf01_dir, run)
+    now = {tuple(r)[:4] for r in current_cells(table).select("review_id", "document_id", "column_index", "status").collect()}
+    assert {tuple(r)[:4] for r in got.collect()} <= now
+    assert table.count() == table.select("cell_id").distinct().count()
+
+
+def test_reading_a_log_does_not_grow_with_its_batches(spark, scratch_dir):
+    log = os.path.join(scratch_dir, "log")
+    write = common.log_writer(log, ["k"], every=4)
+    for n in range(11):
+        write(spark.createDataFrame([(n % 3, n), (100 + n, n)], "k int, v int"), n)
+    # A snapshot that a stop cut short is passed over, and a replayed batch changes nothing.
+    os.makedirs(os.path.join(f"{log}-snapshots", "upto=9", "0"))
+    write(spark.createDataFrame([(7 % 3, 7), (107, 7)], "k int, v int"), 7)
+    snapshot, last, batches = common.log_parts(spark, log)
+    assert snapshot and last == 7 and len(batches) == 3
+    got = {r.k: r.v for r in common.read_latest(spark, log, "k int, v int", ["k"]).collect()}
+    assert got == {0: 9, 1: 10, 2: 8} | {100 + n: n for n in range(11)}
 
 
 def test_quota_breaches_equal_batch(spark, sf01_dir):

@@ -1,8 +1,10 @@
+import datetime as dt
 import json
 import os
 
 from pyspark.sql import functions as F
 
+from quire.operators import extraction
 from quire.plans import writes
 from quire.schemas import TABLE_SCHEMAS, WORKFLOW_SCHEMAS
 from quire.sources.tables import Tables, read_table, write_table
@@ -145,4 +147,31 @@ def test_templates_answer_whole_projects(spark, scratch_dir):
     assert (new.owner_id, new.title, new.document_ids, new.workflow_id) == (9, "T", [1, 2], None)
     got = {(r.document_id, r.column_index): (r.review_id, r.status, json.loads(r.content)["summary"]) for r in read_table(spark, out, "review_cells").collect()}
     assert got == {(d, c): (new.review_id, "done", s) for d, c, s in (
-        (1, 0, "3 May 2025 [[page:2||quote:3 May 2025]]"), (1, 4, "[[Swiss]] [[page:2||quote:Under Swiss law]]"), (2, 0, "Not found"), (2, 4, "Not found"))}
+        (1, 0, "3 May 2025 [[page:2||quote:From 3 May 2025]]"), (1, 4, "[[Swiss]] [[page:2||quote:Under Swiss law.]]"), (2, 0, "Not found"), (2, 4, "Not found"))}
+
+
+def test_uploads_are_processed_before_they_are_ready(spark, scratch_dir):
+    uploads = spark.createDataFrame([(1, 9, None, "a.PDF", 10), (2, 9, None, "b.docx", 0), (3, 9, None, "c.txt", 10)],
+                                    "upload_id long, owner_id long, project_id long, filename string, size_bytes long").selectExpr(
+        "*", "timestamp'2026-01-01' as uploaded_at")
+    writes.ingest_uploads(spark, uploads, scratch_dir + "/out", "/store")
+    first = spark.read.parquet(scratch_dir + "/out/catalog_updates/step=processing")
+    assert {(r.filename, r.status) for r in first.collect()} == {("a.PDF", "processing"), ("b.docx", "processing")}
+    assert {(r.filename, r.status) for r in spark.read.parquet(scratch_dir + "/out/doc_catalog.parquet").collect()} == {("a.PDF", "ready"), ("b.docx", "error")}
+    assert [r.reject_reason for r in spark.read.parquet(scratch_dir + "/out/_rejected.parquet").collect()] == ["unsupported_type"]
+
+
+def test_moves_and_refreshed_answers_are_written(spark, sf01_dir, scratch_dir):
+    t = Tables(spark, sf01_dir)
+    folder = t.folders.where("project_id is not null").orderBy("folder_id").first()
+    moves = t.doc_catalog.where(F.col("project_id") == folder.project_id).select(
+        F.lit("document").alias("item_kind"), F.col("document_id").alias("item_id"), F.lit(folder.folder_id).alias("target_folder_id"))
+    assert all(r.accepted for r in writes.move_items(spark, sf01_dir, moves, scratch_dir + "/moves").collect())
+    moved = spark.read.parquet(scratch_dir + "/moves/doc_catalog.parquet").where(F.col("project_id") == folder.project_id)
+    assert {r.folder_id for r in moved.select("folder_id").distinct().collect()} <= {folder.folder_id}
+    fresh = writes.refresh_outdated_answers(spark, sf01_dir, scratch_dir + "/fresh", dt.datetime(2028, 1, 1, tzinfo=dt.timezone.utc))
+    table = spark.read.parquet(scratch_dir + "/fresh/review_cells.parquet")
+    assert table.count() == t.review_cells.count()
+    new = table.join(t.review_cells.select("cell_id", F.col("created_at").alias("old")), "cell_id").where("created_at <> old")
+    assert new.count() == fresh.count() > 0
+    assert extraction.refresh_outdated_answers(t.reviews, table, t.doc_catalog, t.doc_versions, t.projects, t.profiles, t.page_texts, t.doc_runs).isEmpty()
