@@ -76,9 +76,9 @@ def _short_samples(text: Column, parts: int = 8, few: int = 20, many: int = 150)
         return F.struct(F.when(n.between(9, few), without_one(words)).alias("exact"),
                         F.when(n.between(few - 3, many), deal(words)).alias("parts"), agree.cast("int").alias("agree"))
 
-    words = F.sort_array(F.array_distinct(F.transform(F.split(text, "[ \n]+"), lambda w: F.xxhash64(w))))
-    # No need to split texts that are certainly longer.
-    return F.when(F.octet_length(text) < 32 * many, let(words, samples))
+    words = F.sort_array(F.array_distinct(F.transform(F.split(F.translate(text, "\n", " "), " "), lambda w: F.xxhash64(w))))
+    # Longer texts have enough word runs for samples of those.
+    return F.when(F.octet_length(text) < 8 * many, let(words, samples))
 
 
 def _links(texts: DataFrame, samples: str, agree: str) -> DataFrame:
