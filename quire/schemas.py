@@ -85,6 +85,19 @@ WORKFLOW_SCHEMAS: dict[str, str] = {
     "message_workflows": "message_id BIGINT, workflow_id BIGINT, title STRING",
 }
 
+SECTION_STRUCT = (
+    "STRUCT<heading: STRING, level: INT, content: STRING, page_break: BOOLEAN, "
+    "table: STRUCT<headers: ARRAY<STRING>, rows: ARRAY<ARRAY<STRING>>>>"
+)
+
+# Documents that the assistant drafts, as requested.
+DRAFT_SCHEMAS: dict[str, str] = {
+    "drafts": (
+        f"draft_id BIGINT, owner_id BIGINT, project_id BIGINT, title STRING, sections ARRAY<{SECTION_STRUCT}>, "
+        "requested_at TIMESTAMP"
+    ),
+}
+
 # Closed vocabularies of the service, checked by the validation job.
 DOCUMENT_STATUSES = ("pending", "processing", "ready", "error")
 VERSION_SOURCES = ("upload", "user_upload", "assistant_edit", "user_accept", "user_reject", "generated")

@@ -5,7 +5,7 @@ part): plain runs, tracked insertions (``w:ins``) and deletions (``w:del``) with
 formatting codes (b, i, u, sz=N, font=NAME) as run properties, and opaque runs as tabs.
 ``docx_to_runs`` reads Word files back into run rows, walking body paragraphs including
 those inside tables and content controls; a file that cannot be read becomes an error row.
-Both run per version inside Arrow-batched grouped maps: a group is one document.
+Spark's string functions build the XML; Python only packs and unpacks the archives.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.functions.word_xml import paragraph_xml, run_xml
 from quire.operators.documents import distinct_runs
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,7 +29,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 W = "http://schemas.openxmlformats.org/wordprocessingml/2006/main"
 _Q = "{" + W + "}"
 
-DOCX_SCHEMA = "document_id BIGINT, version_id BIGINT, filename STRING, size_bytes BIGINT, docx BINARY"
 RUNS_SCHEMA = ("document_id BIGINT, version_id BIGINT, para_idx INT, run_idx INT, kind STRING, w_id STRING, props STRING, "
                "text STRING, error STRING")
 
@@ -46,58 +46,29 @@ _RELS = (
     'Target="word/document.xml"/></Relationships>')
 
 
-def _esc(s: str) -> str:
-    return s.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;").replace('"', "&quot;")
-
-
-def _rpr(props) -> str:
-    if not isinstance(props, str) or not props:
-        return ""
-    out = []
-    for tok in props.split(";"):
-        if tok in ("b", "i"):
-            out.append(f"<w:{tok}/>")
-        elif tok == "u":
-            out.append('<w:u w:val="single"/>')
-        elif tok.startswith("sz="):
-            out.append(f'<w:sz w:val="{_esc(tok[3:])}"/>')
-        elif tok.startswith("font="):
-            f = _esc(tok[5:])
-            out.append(f'<w:rFonts w:ascii="{f}" w:hAnsi="{f}"/>')
-        elif tok:
-            out.append(f'<w:lang w:val="{_esc(tok)}"/>')  # unknown codes ride along unchanged
-    return "<w:rPr>" + "".join(out) + "</w:rPr>"
-
-
-def _run_xml(kind: str, w_id, props, text) -> str:
-    rpr = _rpr(props)
-    if kind == "opaque":
-        return f"<w:r>{rpr}<w:tab/></w:r>"
-    tag = "w:delText" if kind == "del" else "w:t"
-    # A run without text keeps no text element, so null stays distinct from ''.
-    t = "" if not isinstance(text, str) else f'<{tag} xml:space="preserve">{_esc(text)}</{tag}>'
-    body = f"<w:r>{rpr}{t}</w:r>"
-    if kind in ("ins", "del"):
-        ident = f' w:id="{_esc(str(w_id))}"' if isinstance(w_id, str) else ""
-        return f'<w:{kind}{ident} w:author="quire">{body}</w:{kind}>'
-    return body
-
-
-def render_docx(runs: pd.DataFrame) -> bytes:
-    """One Word file from the run rows of one version."""
-    paras = []
-    for _, p in runs.sort_values(["para_idx", "run_idx"]).groupby("para_idx", sort=True):
-        paras.append("<w:p>" + "".join(_run_xml(r.kind, r.w_id, r.props, r.text) for r in p.itertuples(index=False)) + "</w:p>")
-    doc = (f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><w:document xmlns:w="{W}"><w:body>'
-           + "".join(paras) + "</w:body></w:document>")
+def _pack(body: str) -> bytes:
+    """A Word file (a zip archive) around the XML of its document body."""
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         z.writestr("[Content_Types].xml", _CONTENT_TYPES)
         z.writestr("_rels/.rels", _RELS)
-        z.writestr("word/document.xml", doc.encode("utf-8"))
+        z.writestr("word/document.xml", f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><w:document xmlns:w="{W}">'
+                                        f"<w:body>{body}</w:body></w:document>")
     return buf.getvalue()
 
 
+def pack_files(blocks: DataFrame, order: list[str]) -> DataFrame:
+    """(version_id, docx): one Word file per version from the XML of its blocks (column ``xml``),
+    sorted by the columns ``order``."""
+    def pack(batches):
+        for pdf in batches:
+            yield pd.DataFrame({"version_id": pdf["version_id"], "docx": pdf["body"].map(_pack)})
+
+    rows = F.array_sort(F.collect_list(F.struct(*order, "xml")))
+    bodies = blocks.groupBy("version_id").agg(F.array_join(F.transform(rows, lambda b: b["xml"]), "").alias("body"))
+    return bodies.mapInPandas(pack, "version_id BIGINT, docx BINARY")
+
+
 def _props_of(rpr) -> str:
     if rpr is None:
         return ""
@@ -166,17 +137,16 @@ def parse_docx(data: bytes):
 
 def write_docx(runs: DataFrame, versions: DataFrame) -> DataFrame:
     """One Word file per version present in ``runs`` (binary column ``docx``)."""
-    r = distinct_runs(runs).select("document_id", "version_id", "para_idx", "run_idx", "kind", "w_id", "props", "text")
-
-    def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        data = render_docx(pdf)
-        return pd.DataFrame({"document_id": [pdf["document_id"].iloc[0]], "version_id": [pdf["version_id"].iloc[0]],
-                             "filename": [None], "size_bytes": [len(data)], "docx": [data]})
-
-    files = r.groupBy("version_id").applyInPandas(build, DOCX_SCHEMA)
-    names = versions.select("version_id", F.regexp_extract("storage_path", r"([^/]+)$", 1).alias("_name"))
-    return files.join(names, "version_id", "left").select("document_id", "version_id", F.col("_name").alias("filename"),
-                                                          "size_bytes", "docx")
+    # Partitioned by version once, which serves both groupings.
+    r = distinct_runs(runs).repartition("version_id").select(
+        "document_id", "version_id", "para_idx", "run_idx", run_xml("kind", "w_id", "props", "text").alias("xml"))
+    in_order = F.array_sort(F.collect_list(F.struct("run_idx", "xml")))
+    paragraphs = r.groupBy("version_id", "para_idx").agg(
+        paragraph_xml(F.array_join(F.transform(in_order, lambda x: x["xml"]), "")).alias("xml"))
+    owners = runs.groupBy("version_id").agg(F.min("document_id").alias("document_id"))
+    names = versions.select("version_id", F.regexp_extract("storage_path", r"([^/]+)$", 1).alias("filename"))
+    return pack_files(paragraphs, ["para_idx"]).join(owners, "version_id").join(names, "version_id", "left").select(
+        "document_id", "version_id", "filename", F.length("docx").cast("long").alias("size_bytes"), "docx")
 
 
 def docx_to_runs(files: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.schemas import TABLE_SCHEMAS, WORKFLOW_SCHEMAS
+from quire.schemas import DRAFT_SCHEMAS, TABLE_SCHEMAS, WORKFLOW_SCHEMAS
 from quire.session import allow_repeated_keys
 
 
@@ -30,7 +30,7 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table with its declared schema (no inference, column pruning intact)."""
-    schema = TABLE_SCHEMAS.get(name) or WORKFLOW_SCHEMAS.get(name)
+    schema = (TABLE_SCHEMAS | WORKFLOW_SCHEMAS | DRAFT_SCHEMAS).get(name)
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(table_path(data_dir, name))
 
