@@ -7,6 +7,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,30 +56,39 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 SNAPSHOT_EVERY = 20
 
 
-def log_writer(log_dir: str, key: list[str] | None = None, every: int = SNAPSHOT_EVERY):
+# Turns logged rows, with their batch_id, into the state that they amount to.
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def log_writer(log_dir: str, key: list[str] | None = None, every: int = SNAPSHOT_EVERY, merge: Merge | None = None):
     """foreachBatch function appending each micro-batch to ``log_dir/batch_id=N`` (replaced
     whole on replay, so each batch lands exactly once).
 
-    With ``key``, the latest row of every key is written to a snapshot after every so many batches,
-    so that :func:`read_latest` never reads more than those and the batches since."""
+    With ``key`` (the latest row of every key) or ``merge``, the state so far is written to a snapshot
+    after every so many batches, so that :func:`read_latest` and :func:`read_merged` never read more
+    than that and the batches since."""
+    if key and not merge:
+        merge = partial(latest_by_batch, key=key)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
-        if key and (batch_id + 1) % every == 0:
+        if merge and (batch_id + 1) % every == 0:
             # A folder of its own for each attempt; one that a stop cut short has no success marker.
             path = os.path.join(f"{log_dir}-snapshots", f"upto={batch_id}", uuid.uuid4().hex)
-            read_latest(batch.sparkSession, log_dir, batch.schema, key).write.parquet(path)
+            read_merged(batch.sparkSession, log_dir, batch.schema, merge).write.parquet(path)
 
     return write
 
 
 def run_to_log(df: DataFrame, log_dir: str, checkpoint: str, output_mode: str = "update",
-               available_now: bool = True, key: list[str] | None = None, also: Callable[[SparkSession, int], None] | None = None) -> StreamingQuery:
-    """Start a stream that logs every micro-batch; ``also`` runs after a batch is in the log."""
-    log = log_writer(log_dir, key)
+               available_now: bool = True, key: list[str] | None = None, also: Callable[[SparkSession, int], None] | None = None,
+               reduce: Callable[[DataFrame], DataFrame] | None = None, merge: Merge | None = None) -> StreamingQuery:
+    """Start a stream that logs every micro-batch, shortened by ``reduce`` if given; ``also`` runs
+    after a batch is in the log.  ``key`` and ``merge``: see :func:`log_writer`."""
+    log = log_writer(log_dir, key, merge=merge)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        log(batch, batch_id)
+        log(reduce(batch) if reduce else batch, batch_id)
         if also:
             also(batch.sparkSession, batch_id)
 
@@ -102,6 +112,11 @@ def log_parts(spark: SparkSession, log_dir: str) -> tuple[str | None, int, list[
 
 def read_latest(spark: SparkSession, log_dir: str, schema, key: list[str]) -> DataFrame:
     """The last written row of every key, from the newest snapshot and the batches since."""
+    return read_merged(spark, log_dir, schema, partial(latest_by_batch, key=key))
+
+
+def read_merged(spark: SparkSession, log_dir: str, schema, merge: Merge) -> DataFrame:
+    """What the newest snapshot and the batches since amount to."""
     snapshot, last, batches = log_parts(spark, log_dir)
     log = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0))
     if snapshot:
@@ -109,7 +124,7 @@ def read_latest(spark: SparkSession, log_dir: str, schema, key: list[str]) -> Da
     if batches:
         rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*batches)
         log = log.unionByName(rows.withColumn("batch_id", F.regexp_extract(F.input_file_name(), r"batch_id=(\d+)", 1).cast("int")))
-    return latest_by_batch(log, key)
+    return merge(log)
 
 
 def read_log(spark: SparkSession, log_dir: str, schema: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 The log is derived from the service tables: an upload per catalog row, a chat request per
 user message, a chat creation per chat.  Each request is fanned out to the limits it counts
-toward and counted per (user, limit, window) in the stream state; no watermark is set, so
-late requests are still counted.
+toward and counted per (user, limit, window) within its micro-batch.  These partial counts go to
+the log and are added up when it is read or compacted, so the stream needs no state store, however
+long it runs, and a request counts however late it comes.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.streaming.common import new_run_dir, read_latest, run_to_log, stream_table
+from quire.streaming.common import new_run_dir, read_merged, run_to_log, stream_table
 
 
 @dataclass(frozen=True)
@@ -34,30 +35,43 @@ DEFAULT_LIMITS = (
     Limit("upload", ("upload",), 50, 3600),
 )
 
-COUNT_SCHEMA = "user_id BIGINT, limit_name STRING, window_start TIMESTAMP, window_end TIMESTAMP, requests BIGINT"
-WINDOW_KEY = ["user_id", "limit_name", "window_start"]
+WINDOW = ["user_id", "limit_name", "window_start", "window_end"]
+COUNT_SCHEMA = "new_chat BIGINT, user_id BIGINT, limit_name STRING, window_start TIMESTAMP, window_end TIMESTAMP, requests BIGINT"
 
 
 def request_log(catalog: DataFrame, messages: DataFrame) -> DataFrame:
-    """(user_id, ts, kind) requests: uploads, chat messages, chat creations (one per chat)."""
-    uploads = catalog.select(F.col("owner_id").alias("user_id"), F.col("created_at").alias("ts"), F.lit("upload").alias("kind"))
+    """(user_id, ts, kind, new_chat) requests: uploads, chat messages and chat creations.  Every message
+    tells of the creation of its chat, so these rows repeat; ``new_chat`` says which are the same."""
+    none = F.lit(None).cast("long").alias("new_chat")
+    uploads = catalog.select(F.col("owner_id").alias("user_id"), F.col("created_at").alias("ts"), F.lit("upload").alias("kind"), none)
     chats = messages.where(F.col("role") == "user").select(
-        F.col("chat_user_id").alias("user_id"), F.col("created_at").alias("ts"), F.lit("chat").alias("kind"))
-    created = messages.select("chat_id", "chat_user_id", "chat_created_at").dropDuplicates(["chat_id"]).select(
-        F.col("chat_user_id").alias("user_id"), F.col("chat_created_at").alias("ts"), F.lit("chat_create").alias("kind"))
+        F.col("chat_user_id").alias("user_id"), F.col("created_at").alias("ts"), F.lit("chat").alias("kind"), none)
+    created = messages.select(F.col("chat_user_id").alias("user_id"), F.col("chat_created_at").alias("ts"),
+                              F.lit("chat_create").alias("kind"), F.col("chat_id").alias("new_chat"))
     return uploads.unionByName(chats).unionByName(created)
 
 
-def window_counts(requests: DataFrame, limits=DEFAULT_LIMITS) -> DataFrame:
-    """Requests per (user, limit, epoch-aligned tumbling window)."""
+def add_counts(counts: DataFrame) -> DataFrame:
+    """Partial counts added up; a chat's creation stays one request."""
+    total = F.when(F.col("new_chat").isNull(), F.sum("requests")).otherwise(1).alias("requests")
+    return counts.groupBy("new_chat", *WINDOW).agg(total)
+
+
+def partial_counts(requests: DataFrame, limits=DEFAULT_LIMITS) -> DataFrame:
+    """Requests per (user, limit, epoch-aligned tumbling window), with a row of its own for each new chat."""
     spec = F.array(*[F.struct(F.lit(l.name).alias("name"), F.array(*[F.lit(k) for k in l.kinds]).alias("kinds"),
                               F.lit(l.window_seconds).alias("secs")) for l in limits])
-    r = requests.select("user_id", "ts", F.explode(F.filter(spec, lambda s: F.array_contains(s["kinds"], F.col("kind")))).alias("l"))
+    r = requests.select("new_chat", "user_id", "ts",
+                        F.explode(F.filter(spec, lambda s: F.array_contains(s["kinds"], F.col("kind")))).alias("l"))
     secs = F.col("l.secs").cast("long")
     start = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / secs) * secs)
-    r = r.select("user_id", F.col("l.name").alias("limit_name"), start.alias("window_start"),
-                 (start + F.make_dt_interval(secs=secs)).alias("window_end"))
-    return r.groupBy("user_id", "limit_name", "window_start", "window_end").agg(F.count(F.lit(1)).alias("requests"))
+    return add_counts(r.select("new_chat", "user_id", F.col("l.name").alias("limit_name"), start.alias("window_start"),
+                               (start + F.make_dt_interval(secs=secs)).alias("window_end"), F.lit(1).cast("long").alias("requests")))
+
+
+def window_counts(counts: DataFrame) -> DataFrame:
+    """Requests per (user, limit, window) from partial counts of any number of batches."""
+    return add_counts(counts).groupBy(*WINDOW).agg(F.sum("requests").alias("requests"))
 
 
 def breaches(counts: DataFrame, limits=DEFAULT_LIMITS) -> DataFrame:
@@ -65,16 +79,17 @@ def breaches(counts: DataFrame, limits=DEFAULT_LIMITS) -> DataFrame:
     return counts.where(F.col("requests") > F.element_at(caps, F.col("limit_name")))
 
 
-def run_quotas(spark: SparkSession, data_dir: str, run_dir: str, limits=DEFAULT_LIMITS):
-    log = request_log(stream_table(spark, data_dir, "doc_catalog"), stream_table(spark, data_dir, "chat_messages"))
-    q = run_to_log(window_counts(log, limits), os.path.join(run_dir, "log"), os.path.join(run_dir, "checkpoint"), key=WINDOW_KEY)
+def run_quotas(spark: SparkSession, data_dir: str, run_dir: str, limits=DEFAULT_LIMITS, max_files_per_trigger: int | None = None):
+    log = request_log(*[stream_table(spark, data_dir, name, max_files_per_trigger) for name in ("doc_catalog", "chat_messages")])
+    q = run_to_log(log, os.path.join(run_dir, "log"), os.path.join(run_dir, "checkpoint"), output_mode="append",
+                   reduce=lambda batch: partial_counts(batch, limits), merge=add_counts)
     q.awaitTermination()
     return q
 
 
 def read_quota_breaches(spark: SparkSession, run_dir: str, limits=DEFAULT_LIMITS) -> DataFrame:
-    counts = read_latest(spark, os.path.join(run_dir, "log"), COUNT_SCHEMA, WINDOW_KEY)
-    return breaches(counts, limits).select("user_id", "limit_name", "window_start", "window_end", "requests")
+    counts = read_merged(spark, os.path.join(run_dir, "log"), COUNT_SCHEMA, window_counts)
+    return breaches(counts, limits).select(*WINDOW, "requests")
 
 
 def stream_quota_breaches(spark: SparkSession, data_dir: str) -> DataFrame:

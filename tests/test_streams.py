@@ -3,6 +3,7 @@ must equal their batch twins."""
 
 import os
 import shutil
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -121,13 +122,30 @@ def test_reading_a_log_does_not_grow_with_its_batches(spark, scratch_dir):
     assert got == {0: 9, 1: 10, 2: 8} | {100 + n: n for n in range(11)}
 
 
-def test_quota_breaches_equal_batch(spark, sf01_dir):
-    t = Tables(spark, sf01_dir)
+def test_quota_breaches_across_late_files_and_a_restart(spark, sf01_dir, data_copy, scratch_dir, monkeypatch):
+    monkeypatch.setattr(common.log_writer, "__defaults__", (None, 2, None))  # a snapshot after every second batch
     low = (quotas.Limit("general", ("upload", "chat", "chat_create"), 3, 900), quotas.Limit("chat", ("chat",), 1, 900),
            quotas.Limit("chat_create", ("chat_create",), 1, 900), quotas.Limit("upload", ("upload",), 2, 3600))
-    run = quotas.new_run_dir(spark, "quota-test")
-    quotas.run_quotas(spark, sf01_dir, run, low)
-    got = quotas.read_quota_breaches(spark, run, low)
-    want = quotas.breaches(quotas.window_counts(quotas.request_log(t.doc_catalog, t.chat_messages), low), low)
-    assert got.count() > 0
-    assert rows_of(got.toPandas(), got.columns) == rows_of(want.toPandas(), got.columns)
+    data = os.path.join(scratch_dir, "requests")
+    os.makedirs(data)
+    moves = [split_copy(spark, sf01_dir, data, name, 5, 3) for name in ("doc_catalog", "chat_messages")]
+    run = os.path.join(scratch_dir, "run")
+    quotas.run_quotas(spark, data, run, low, max_files_per_trigger=1)
+    for move in moves:
+        add_rest(*move)
+    quotas.run_quotas(spark, data, run, low, max_files_per_trigger=1)
+    assert len(os.listdir(os.path.join(run, "log-snapshots"))) == 2
+    assert not os.path.exists(os.path.join(run, "checkpoint", "state"))
+    got = quotas.read_quota_breaches(spark, run, low).toPandas()
+
+    # The same limits counted in plain Python.
+    t = Tables(spark, sf01_dir)
+    seen = [(r.owner_id, "upload", r.created_at) for r in t.doc_catalog.collect()]
+    messages = t.chat_messages.collect()
+    seen += [(r.chat_user_id, "chat", r.created_at) for r in messages if r.role == "user"]
+    seen += [(user, "chat_create", at) for _, user, at in {(r.chat_id, r.chat_user_id, r.chat_created_at) for r in messages}]
+    counts = Counter((user, limit.name, int(at.timestamp()) // limit.window_seconds * limit.window_seconds)
+                     for user, kind, at in seen for limit in low if kind in limit.kinds)
+    caps = {limit.name: limit.max_requests for limit in low}
+    want = {k: n for k, n in counts.items() if n > caps[k[1]]}
+    assert want and {(r.user_id, r.limit_name, int(r.window_start.timestamp())): r.requests for r in got.itertuples()} == want
