@@ -4,7 +4,8 @@ Deltas (message_id, seq, text, n_deltas) may arrive in any order.  A grouped sta
 message holds the pieces seen so far; when all ``n_deltas`` are there the turn is emitted
 once and its state dropped.  Everything from the first citation tag on is hidden, even
 when the tag is split across deltas, because the cut is made on the assembled text.
-With a continuous trigger, turns that stop receiving deltas can be expired.
+Turns that stop receiving deltas expire.  The time of arrival serves as event time for this: it
+moves on with each new delta only, so a run over the available input still comes to its end.
 """
 
 from __future__ import annotations
@@ -30,16 +31,17 @@ TURN_SCHEMA = "message_id BIGINT, visible_text STRING, has_citations BOOLEAN, n_
 STATE_SCHEMA = "pieces STRING, n_deltas INT"
 
 
-def _make_fold(expire_after: str | None):
+def _make_fold(expire_seconds: int):
     def fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        pieces, total = ({}, None)
+        pieces, total, last = ({}, None, 0)
         if state.exists:
             raw, total = state.get
             pieces = json.loads(raw)
         for pdf in batches:
+            last = max(last, int(pdf["arrived_ms"].max()))
             for seq, text, n in zip(pdf["seq"], pdf["text"], pdf["n_deltas"]):
                 pieces[str(int(seq))] = "" if text is None else text
                 total = int(n)
@@ -51,26 +53,24 @@ def _make_fold(expire_after: str | None):
                                 "has_citations": [cut >= 0], "n_deltas": [total]})
         else:
             state.update((json.dumps(pieces), total))
-            if expire_after:
-                state.setTimeoutDuration(expire_after)
+            state.setTimeoutTimestamp(last + expire_seconds * 1000)
 
     return fold
 
 
-def assemble_turns(deltas: DataFrame, expire_after: str | None = None) -> DataFrame:
+def assemble_turns(deltas: DataFrame, expire_seconds: int = 86_400) -> DataFrame:
     """Per message, hold pieces until all have arrived, then emit the turn once.
 
-    ``expire_after`` (e.g. "1 hour") drops turns that stop receiving deltas; it needs a
-    continuous trigger, since an available-now run ends when the input is drained.
-    """
-    timeout = GroupStateTimeout.ProcessingTimeTimeout if expire_after else GroupStateTimeout.NoTimeout
-    return deltas.groupBy("message_id").applyInPandasWithState(
-        _make_fold(expire_after), TURN_SCHEMA, STATE_SCHEMA, "append", timeout)
+    A turn without a new delta for ``expire_seconds`` is dropped by the next batch that comes later."""
+    arrived = deltas.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", "0 seconds")
+    return arrived.withColumn("arrived_ms", F.unix_millis("arrived")).groupBy("message_id").applyInPandasWithState(
+        _make_fold(expire_seconds), TURN_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def run_assemble_turns(spark: SparkSession, deltas_dir: str, run_dir: str, max_files_per_trigger: int | None = None):
+def run_assemble_turns(spark: SparkSession, deltas_dir: str, run_dir: str, max_files_per_trigger: int | None = None,
+                       expire_seconds: int = 86_400):
     deltas = stream_path(spark, deltas_dir, DELTA_SCHEMA, max_files_per_trigger)
-    q = run_to_log(assemble_turns(deltas), os.path.join(run_dir, "log"), os.path.join(run_dir, "checkpoint"),
+    q = run_to_log(assemble_turns(deltas, expire_seconds), os.path.join(run_dir, "log"), os.path.join(run_dir, "checkpoint"),
                    output_mode="append")
     q.awaitTermination()
     return q

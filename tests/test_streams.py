@@ -3,6 +3,7 @@ must equal their batch twins."""
 
 import os
 import shutil
+import time
 from collections import Counter
 
 import pandas as pd
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from quire.functions.cells import current_cells
 from quire.operators import grid
 from quire.sources.tables import Tables
-from quire.streaming import cell_state, common, quotas, review_fill
+from quire.streaming import cell_state, common, quotas, review_fill, turns
 from tests.compare import rows_of
 
 TABLES = ["profiles", "projects", "doc_catalog", "reviews", "review_cells", "grid_replies", "chat_messages"]
@@ -149,3 +150,23 @@ def test_quota_breaches_across_late_files_and_a_restart(spark, sf01_dir, data_co
     caps = {limit.name: limit.max_requests for limit in low}
     want = {k: n for k, n in counts.items() if n > caps[k[1]]}
     assert want and {(r.user_id, r.limit_name, int(r.window_start.timestamp())): r.requests for r in got.itertuples()} == want
+
+
+def test_abandoned_turns_expire(spark, scratch_dir):
+    # Made-up deltas for the test: turn 1 is never finished, turn 2 is finished in the second run.
+    deltas, run = os.path.join(scratch_dir, "deltas"), os.path.join(scratch_dir, "run")
+
+    def arrive(*rows):
+        spark.createDataFrame(rows, turns.DELTA_SCHEMA).coalesce(1).write.mode("append").parquet(deltas)
+        progress = turns.run_assemble_turns(spark, deltas, run, expire_seconds=expire).lastProgress
+        return progress["stateOperators"][0]["numRowsTotal"]
+
+    expire = 3600
+    assert arrive((1, 0, "lost", 2), (2, 1, "ATIONS>[]", 2)) == 2
+    assert arrive((2, 0, "Yes.<CIT", 2), (3, 0, None, 2)) == 2
+    expire = 1
+    assert arrive((3, 1, "late", 2), (4, 0, "open", 2), (1, 2, "lost", 4)) == 2
+    time.sleep(2)
+    assert arrive((5, 0, "done", 1)) == 0
+    assert sorted((r.message_id, r.visible_text, r.has_citations) for r in turns.read_turns(spark, run).collect()) == [
+        (2, "Yes.", True), (3, "late", False), (5, "done", False)]
