@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -143,3 +144,18 @@ def test_conflicts_match_brute_force(spark, request, which):
     got = search.find_conflicting_answers(t.reviews, t.review_cells).select(
         "review_id", "document_id", "column_index", "question", "format", "answers", "same").collect()
     assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_similar_names_of_very_different_lengths(spark):
+    # Lengths on both sides of each class border, compared pair by pair in plain Python.
+    names = ["ab" * n for n in range(1, 14)] + ["ab" * n + "xyz"[: n % 4] for n in range(2, 14)] + ["abcdefghij" * n for n in (1, 2, 3)]
+    rows = [(1, i, name) for i, name in enumerate(names)]
+
+    def dice(a, b):
+        x, y = (Counter(zip(s, s[1:])) for s in (a, b))
+        return 1.0 if a == b else 2 * (x & y).total() / (x.total() + y.total())
+
+    for threshold in (0.5, 0.7, 1.0):
+        got = search.fuzzy_join(spark.createDataFrame(rows, "owner_id long, document_id long, filename string"), threshold)
+        want = {(i, j) for _, i, a in rows for _, j, b in rows if i < j and dice(a, b) >= threshold}
+        assert {(r.left_id, r.right_id) for r in got.collect()} == want
