@@ -39,15 +39,14 @@ def _sketch(tokens: list[str]) -> tuple[int, int]:
     return tuple(min(xxhash.xxh64_intdigest(g, seed) for g in grams) >> 1 for seed in (1, 2))
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_labels: int = 40_000, max_features: int = 50_000,
-        min_z: float = 3.3, prior: float = 0.5) -> dict[str, float]:
+def fit(docs: DataFrame, labels: DataFrame, max_labels: int = 40_000, min_z: float = 3.3, prior: float = 0.5) -> dict[str, float]:
     """Log-odds of the features that mark toxic text, and under ``""`` the (negative) log-odds
     of any other word.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (rows with a
     null in either are left out).  At most ``max_labels`` labelled rows are used, chosen by a
-    hash of their id; this sample and the ``max_features`` strongest features bound what is
-    broadcast and collected.  Near copies of a text count once, so that words of one copied
+    hash of their id; the sample bounds what is broadcast and, through its words, the features
+    collected.  Near copies of a text count once, so that words of one copied
     document do not pass for signs of toxicity.  Counts are of documents, with a Dirichlet
     prior of ``prior`` documents per feature and class; features below ``min_z`` standard errors
     are left out."""
@@ -74,8 +73,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labels: int = 40_000, max_featur
     total_t, total_c = float(total_t or 0) + 1, float(total_c or 0) + 1
     odds = F.log((F.col("t") + prior) / total_t) - F.log((F.col("c") + prior) / total_c)
     error = F.sqrt(1 / (F.col("t") + prior) + 1 / (F.col("c") + prior))
-    strong = (by_feature.select("feature", "t", "c", odds.alias("odds"), (odds / error).alias("z")).where(F.col("z") >= min_z)
-              .orderBy(F.desc("z"), "feature").limit(max_features).collect())
+    strong = (by_feature.select("feature", "t", "c", odds.alias("odds"), (odds / error).alias("z")).where(F.col("z") >= min_z).collect())
     model = {r["feature"]: r["odds"] for r in strong}
     marked_t = sum(r["t"] for r in strong if not r["feature"].endswith("-")) / total_t
     marked_c = sum(r["c"] for r in strong if not r["feature"].endswith("-")) / total_c
