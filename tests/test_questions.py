@@ -36,6 +36,19 @@ def test_all_evidence_is_cited(spark):
     assert answers.answer_questions(messages, context, texts, *tables, most=3).count() == 3
 
 
+def test_long_answers_are_returned_once(spark):
+    # Made-up chat turns for the test: two chats share a list of forty documents, a third has only one of them.
+    messages = table(spark, "chat_messages", [{"message_id": i, "chat_id": i, "chat_user_id": 9, "role": "user", "text": "Any penalty?"} for i in (1, 2, 3)])
+    context = spark.createDataFrame([(chat, f"doc-{i}", i, 100 + i, f"{i}.pdf") for chat in (1, 2) for i in range(40)] + [(3, "doc-0", 7, 107, "7.pdf")],
+                                    "chat_id long, label string, document_id long, version_id long, filename string")
+    texts = spark.createDataFrame([(i, "[Page 1]\nA penalty.") for i in range(40)], "document_id long, text string")
+    got = answers.answer_questions(messages, context, texts, *[table(spark, name, []) for name in ("reviews", "doc_catalog", "review_cells")]).collect()
+    assert sorted((r.message_id, r.document_id) for r in got) == [(chat, i) for chat in (1, 2) for i in range(40)] + [(3, 7)]
+    told = {r.message_id: r.answer for r in got if r.answer is not None}
+    assert len(told) == len([r for r in got if r.answer is not None]) == 3 and all(a.count("A penalty.") == 2 * n for a, n in zip(
+        (told[1], told[2], told[3]), (40, 40, 1)))
+
+
 def test_questions_of_several_words_find_the_right_passage(spark):
     # Made-up chat turns and a made-up lease; every passage shares some word with a question.
     messages = table(spark, "chat_messages", [
