@@ -159,3 +159,13 @@ def test_similar_names_of_very_different_lengths(spark):
         got = search.fuzzy_join(spark.createDataFrame(rows, "owner_id long, document_id long, filename string"), threshold)
         want = {(i, j) for _, i, a in rows for _, j, b in rows if i < j and dice(a, b) >= threshold}
         assert {(r.left_id, r.right_id) for r in got.collect()} == want
+
+
+def test_similar_names_meet_across_blocks(spark):
+    # Made-up names of one owner, in many blocks and in one; only names are shuffled, never candidate pairs.
+    rows = [(1, i, f"{'Lease' if i % 3 else 'Loan'} {i % 7} {chr(97 + i % 5) * 4}.pdf") for i in range(90)]
+    catalog = spark.createDataFrame(rows, "owner_id long, document_id long, filename string")
+    split, whole = ([tuple(r) for r in search.fuzzy_join(catalog, block_names=n).collect()] for n in (8, 1000))
+    assert len(split) == len(set(split)) and sorted(split) == sorted(whole)
+    assert {(a, b): round(s, 9) for _, a, b, s in split} == {
+        (i, j): round(brute.dice(x, y), 9) for (_, i, x), (_, j, y) in combinations(rows, 2) if brute.dice(x, y) >= 0.7}
