@@ -15,6 +15,7 @@ import re
 import sys
 import xml.etree.ElementTree as ET
 import zipfile
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -60,9 +61,11 @@ def _pack(body: str) -> bytes:
 def pack_files(blocks: DataFrame, order: list[str]) -> DataFrame:
     """(version_id, docx): one Word file per version from the XML of its blocks (column ``xml``),
     sorted by the columns ``order``."""
-    def pack(batches):
+    def pack(batches, most=500):
         for pdf in batches:
-            yield pd.DataFrame({"version_id": pdf["version_id"], "docx": pdf["body"].map(_pack)})
+            for at in range(0, len(pdf), most):  # files in small frames, however long the batch
+                part = pdf.iloc[at:at + most]
+                yield pd.DataFrame({"version_id": part["version_id"], "docx": part["body"].map(_pack)})
 
     rows = F.array_sort(F.collect_list(F.struct(*order, "xml")))
     bodies = blocks.groupBy("version_id").agg(F.array_join(F.transform(rows, lambda b: b["xml"]), "").alias("body"))
@@ -149,21 +152,29 @@ def write_docx(runs: DataFrame, versions: DataFrame) -> DataFrame:
         "document_id", "version_id", "filename", F.length("docx").cast("long").alias("size_bytes"), "docx")
 
 
+def run_frames(batches: Iterable[pd.DataFrame], most: int = 5000) -> Iterator[pd.DataFrame]:
+    """Run rows of batches of Word files, in frames of ``most`` rows at most, so that memory does not
+    grow with the number of files in a batch."""
+    names = ["document_id", "version_id", "para_idx", "run_idx", "kind", "w_id", "props", "text", "error"]
+    rows = []
+    for pdf in batches:
+        for d, v, data in zip(pdf["document_id"], pdf["version_id"], pdf["docx"]):
+            try:
+                found = [(d, v, *run, None) for run in parse_docx(bytes(data))]
+            except Exception as exc:  # a bad file becomes an error row, the others go on
+                found = [(d, v, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}")]
+            rows += found
+            while len(rows) >= most:
+                yield pd.DataFrame(rows[:most], columns=names)
+                rows = rows[most:]
+    if rows:
+        yield pd.DataFrame(rows, columns=names)
+
+
 def docx_to_runs(files: DataFrame) -> DataFrame:
     """Run rows of Word files (document_id, version_id, docx); unreadable files give one
     row with ``error`` set."""
-    def parse(batches):
-        for pdf in batches:
-            rows = []
-            for d, v, data in zip(pdf["document_id"], pdf["version_id"], pdf["docx"]):
-                try:
-                    rows += [(d, v, pi, ri, k, w, pr, t, None) for pi, ri, k, w, pr, t in parse_docx(bytes(data))]
-                except Exception as exc:  # a bad file becomes an error row, the others go on
-                    rows.append((d, v, None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(rows, columns=["document_id", "version_id", "para_idx", "run_idx", "kind", "w_id", "props",
-                                              "text", "error"])
-
-    return files.select("document_id", "version_id", "docx").mapInPandas(parse, RUNS_SCHEMA)
+    return files.select("document_id", "version_id", "docx").mapInPandas(run_frames, RUNS_SCHEMA)
 
 
 _STORAGE_IDS = r"(\d+)/(\d+)\.docx$"

@@ -1,5 +1,6 @@
 import os
 
+import pandas as pd
 import pytest
 
 from quire.operators.documents import distinct_runs
@@ -24,3 +25,10 @@ def test_bad_file_is_an_error_row(spark):
     files = spark.createDataFrame([(1, 2, bytearray(b"not a zip"))], "document_id long, version_id long, docx binary")
     rows = docx.docx_to_runs(files).collect()
     assert len(rows) == 1 and rows[0].error and rows[0].kind is None
+
+
+def test_runs_of_many_files_come_in_small_frames():
+    file = docx._pack("<w:p>" + "<w:r><w:t>a</w:t></w:r>" * 30 + "</w:p>")
+    batch = pd.DataFrame({"document_id": range(50), "version_id": range(50), "docx": [file] * 50})
+    sizes = [len(frame) for frame in docx.run_frames([batch, batch], most=400)]
+    assert max(sizes) <= 400 and sum(sizes) == 3000
