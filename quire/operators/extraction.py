@@ -76,7 +76,9 @@ def value_candidates(paged: DataFrame, wanted: DataFrame) -> DataFrame:
                         F.left(F.get("p", i + 1), F.lit(REACH)).alias("tail"))
 
     found = searched.select("key", "format", "page", F.inline(F.transform("m", candidate)))
-    quote = F.concat(F.regexp_extract("lead", r"(?:[^.\n]|\.(?=\S))*+$", 0), "value", F.regexp_extract("tail", r"^(?:[^.\n]|\.(?=\S))*+", 0))
+    # What follows the last sentence end of the lead; the greedy start finds it in one pass.
+    opening = F.regexp_replace(F.regexp_replace("lead", r"(?<!\r)\n\z", ""), r"(?s)^.*(?:\n|\.(?!\S))", "")
+    quote = F.concat(opening, "value", F.regexp_extract("tail", r"^(?:[^.\n]|\.(?=\S))*+", 0))
     return found.select("key", "format", "page", "nth", "value", F.reverse(_beside(F.col("lead"))).alias("before"),
                         _beside(F.col("tail")).alias("after"), F.trim(quote).alias("quote"))
 
@@ -100,13 +102,13 @@ def nearest_values(asked: DataFrame, candidates: DataFrame) -> DataFrame:
 def best_tags(asked: DataFrame, listed: DataFrame) -> DataFrame:
     """For each tag question, the tag named as a word in the passage that holds most of the
     question's words, the first on ties."""
-    def named(tag: Column) -> Column:
-        return F.instr(_beside(F.col("passage")), F.rtrim(_beside(tag))) > 0
-
-    tags = F.filter("tags", lambda t: F.coalesce((F.trim(t) != "") & named(t), F.lit(False)))
-    shared = F.size(F.array_intersect("words", stems(F.col("passage"))))
-    found = asked.where("format = 'tag'").join(listed, "key").select(
-        "key", "question", "page", "nth", "passage", F.get(tags, 0).alias("value"), shared.alias("shared")).where("value is not null")
+    # Words of passages and tags are taken before the join, once each.
+    named = F.transform(F.filter("tags", lambda t: F.trim(t) != ""), lambda t: F.struct(t.alias("tag"), F.rtrim(_beside(t)).alias("sought")))
+    questions = asked.where("format = 'tag'").select("key", "question", "words", named.alias("named"))
+    worded = listed.select("key", "page", "nth", "passage", _beside(F.col("passage")).alias("beside"), stems(F.col("passage")).alias("held"))
+    first = F.get(F.filter("named", lambda t: F.instr(F.col("beside"), t["sought"]) > 0), 0)["tag"]
+    found = questions.join(worded, "key").withColumn("value", first).where("value is not null").select(
+        "key", "question", "page", "nth", "passage", "value", F.size(F.array_intersect("words", "held")).alias("shared"))
     best = F.max_by(F.struct("page", F.col("passage").alias("quote"), "value", "shared"), F.struct("shared", -F.col("page"), -F.col("nth")))
     return found.groupBy("key", "question").agg(best.alias("b")).select(
         "key", "question", "b.page", "b.quote", "b.value", (F.col("b.shared") > 0).alias("sure"))
@@ -133,8 +135,9 @@ def rule_answers(asked: DataFrame, texts: DataFrame) -> DataFrame:
     name, tags the tag named beside them, and other columns the passage that holds them.  Answers
     cite their page and are green; a value without any of the words near it is a guess (yellow).
     Without a find, page and quote are null."""
-    # Requests and texts take many joins to build and are read several times.
-    asked, paged = cut_lineage(asked), cut_lineage(pages(texts))
+    # Requests and texts take many joins to build and are read several times.  The questions come
+    # from small tables, in one partition or few, and are dealt out for the work that follows.
+    asked, paged = cut_lineage(asked.repartition("key", "question")), cut_lineage(pages(texts))
     worded = asked.withColumn("words", F.array_distinct(stems(F.coalesce("name", F.lit("")))))
     listed = passages(paged)
     fixed = nearest_values(worded.select("key", "question", "format", "words"), value_candidates(paged, asked.select("key", "format")))

@@ -79,3 +79,13 @@ def test_odd_texts_end_no_job(spark):
     assert answers_of(spark, "", columns) == answers_of(spark, None, columns) == [("Not found", None, "grey")] * 2
     long = "word " * 200_000 + "signed on 1 May 2025"
     assert answers_of(spark, long, columns)[0] == ("1 May 2025", 1, "green")
+
+
+def test_questions_of_one_partition_are_dealt_out(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(extraction, "cut_lineage", lambda df: kept.append(df) or df)
+    asked = spark.createDataFrame([(1, 0, "Rent", "tag", ["Net", "Gross"])], "key long, question long, name string, format string, tags array<string>")
+    texts = spark.createDataFrame([(1, "The deposit is gross.\nThe rent is net of tax.")], "key long, text string")
+    answer = extraction.rule_answers(asked.coalesce(1), texts).first()
+    assert (answer.quote, answer.summary.split(" ")[0]) == ("The rent is net of tax.", "[[Net]]")
+    assert "RepartitionByExpression [key" in kept[0]._jdf.queryExecution().toString()
