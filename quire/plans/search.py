@@ -29,7 +29,7 @@ def citation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def highlight_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places of all quotes cited in chat answers and grid cells."""
     t = Tables(spark, data_dir)
-    context = conversations.document_context(t.chat_messages, t.doc_catalog, t.doc_versions, t.folders)
+    context = conversations.document_context(t.chat_messages, t.doc_catalog, t.doc_versions, t.folders, search.cited_labels(t.chat_messages))
     quotes = cut_lineage(search.all_quotes(t.chat_messages, context, t.review_cells, t.doc_catalog))
     return search.highlight_citations(quotes, t.page_texts, t.doc_runs)
 
